@@ -1,0 +1,20 @@
+"""DuckDB SQL stating what some queries return, used to test them.
+
+Each query's SQL lives in ``sql/<query>.sql`` beside this module and reads the stored
+tables as views named after them (``sensor_messages``, ``enriched_archive``,
+``aggregated_archive``, ``sites``).
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def _load() -> dict[str, str]:
+    folder = resources.files("sensorlake.plans") / "sql"
+    if not folder.is_dir():
+        return {}
+    return {item.name[: -len(".sql")]: item.read_text() for item in folder.iterdir() if item.name.endswith(".sql")}
+
+
+ORACLES: dict[str, str] = _load()
