@@ -225,13 +225,18 @@ def _finite(c: str) -> Column:
     return F.col(c).isNotNull() & ~F.isnan(c)
 
 
+def pearson(x: str, y: str) -> Column:
+    """Pearson correlation as an aggregate; NULL (not an error) when a variance is zero."""
+    return F.try_divide(F.covar_samp(x, y), F.sqrt(F.var_samp(x) * F.var_samp(y)))
+
+
 def site_weather_pollutant_correlation(aggregated: DataFrame) -> DataFrame:
     rows = aggregated.where(_finite("avg_CO") & _finite("avg_temperature"))
     return (
         rows.groupBy("lat", "lon")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.corr("avg_CO", "avg_temperature").alias("_r"),
+            pearson("avg_CO", "avg_temperature").alias("_r"),
             F.var_samp("avg_CO").alias("_vx"),
             F.var_samp("avg_temperature").alias("_vy"),
         )
@@ -293,18 +298,24 @@ def pollutant_factor_impact(enriched: DataFrame) -> DataFrame:
     ).where(F.col("pm").isNotNull() & F.col("x").isNotNull())
     fits = pairs.groupBy("factor").agg(
         F.count(F.lit(1)).alias("n"),
-        F.regr_slope("pm", "x").alias("_slope"),
-        F.regr_intercept("pm", "x").alias("_intercept"),
-        F.regr_r2("pm", "x").alias("_r2"),
-        F.var_samp("x").alias("_vx"),
+        F.covar_pop("pm", "x").alias("_cxy"),
+        F.var_pop("x").alias("_vx"),
+        F.var_pop("pm").alias("_vy"),
+        F.avg("x").alias("_mx"),
+        F.avg("pm").alias("_my"),
+    )
+    # Ordinary least squares from the moments; a constant PM2.5 is fitted exactly (r2 = 1).
+    slope = F.try_divide(F.col("_cxy"), F.col("_vx"))
+    r2 = F.when(F.col("_vy") == 0, F.lit(1.0)).otherwise(
+        F.try_divide(F.col("_cxy") * F.col("_cxy"), F.col("_vx") * F.col("_vy"))
     )
     ok = (F.col("n") >= 2) & (F.col("_vx") > 0)
     return fits.select(
         "factor",
         "n",
-        F.when(ok, F.col("_slope")).alias("slope"),
-        F.when(ok, F.col("_intercept")).alias("intercept"),
-        F.when(ok, F.col("_r2")).alias("r2"),
+        F.when(ok, slope).alias("slope"),
+        F.when(ok, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
+        F.when(ok, r2).alias("r2"),
     )
 
 
