@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 # JSON number grammar, used to accept readings sent as numeric strings such as "12.9".
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-_NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 ENVELOPE_STRINGS = ("Timestamp", "SensorId", "SensorType", "Status")
 ENVELOPE_OBJECTS = ("Readings", "Location")
@@ -41,27 +40,38 @@ def payload_text(records: DataFrame, *keep: str) -> DataFrame:
     return records.select(*keep, F.col("value").cast("string").alias("message"))
 
 
+_NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+
+
 def _classify_entries(map_col: Column) -> Column:
-    """Map of name -> struct(kind, num, text) for a MAP<STRING, VARIANT>."""
+    """Map of name -> struct(kind, num, text) for a MAP<STRING, VARIANT>.
 
-    def entry(_k: Column, x: Column) -> Column:
-        kind_name = F.schema_of_variant(x)
-        as_text = F.try_variant_get(x, "$", "string")
-        is_string = kind_name == "STRING"
-        numeric_string = is_string & as_text.rlike(JSON_NUMBER)
+    A first pass reads each value's JSON type and its text once; the second pass derives
+    the kind and the number from those.
+    """
+    typed = F.transform_values(
+        map_col,
+        lambda _k, x: F.struct(
+            F.schema_of_variant(x).alias("type"),
+            F.try_variant_get(x, "$", "string").alias("str"),
+            x.alias("v"),
+        ),
+    )
+
+    def entry(_k: Column, c: Column) -> Column:
+        kind_name, as_text = c["type"], c["str"]
+        is_number = kind_name.isin(*_NUMERIC_TYPES) | kind_name.startswith("DECIMAL")
+        numeric_string = (kind_name == "STRING") & as_text.rlike(JSON_NUMBER)
         kind = (
             F.when(kind_name == "VOID", F.lit(_NULL))
-            .when(kind_name.rlike(_NUMERIC_VARIANT) | numeric_string, F.lit(_NUMBER))
+            .when(is_number | numeric_string, F.lit(_NUMBER))
             .otherwise(F.lit(_OTHER))
         )
-        num = (
-            F.when(numeric_string, as_text.try_cast("double"))
-            .when(kind_name.rlike(_NUMERIC_VARIANT), F.try_variant_get(x, "$", "double"))
-        )
-        text = F.when(is_string, as_text).otherwise(F.to_json(x))
+        num = F.when(is_number, F.try_variant_get(c["v"], "$", "double")).when(numeric_string, as_text.try_cast("double"))
+        text = F.when(kind_name == "STRING", as_text).when(~is_number & (kind_name != "VOID"), F.to_json(c["v"]))
         return F.struct(kind.alias("kind"), num.alias("num"), text.alias("text"))
 
-    return F.transform_values(map_col, entry)
+    return F.transform_values(typed, entry)
 
 
 def _fields(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from sensorlake.functions import time as event_time
 from sensorlake.operators import analytics, correlate, decode, dedupe, enrich, feed, quality
 from sensorlake.sources import topic
-from sensorlake.sources.tables import read_table
+from sensorlake.sources.tables import read_table, spread
 
 MESSAGES = "sensor_messages"
 KEYS = ("partition", "offset")
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, MESSAGES)
+    """The landed topic records, spread over at least one partition per core for decoding."""
+    return spread(read_table(spark, data_dir, MESSAGES))
 
 
 def decoded(spark: SparkSession, data_dir: str, mode: str = "typed") -> DataFrame:

@@ -25,7 +25,13 @@ MESSAGES = "sensor_messages"
 
 
 def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return topic.read_topic_stream(spark, path=table_path(data_dir, MESSAGES), max_files_per_trigger=max_files_per_trigger)
+    """The landed topic table read as a stream, decoded with one partition per core at least."""
+    return topic.read_topic_stream(
+        spark,
+        path=table_path(data_dir, MESSAGES),
+        max_files_per_trigger=max_files_per_trigger,
+        min_partitions=spark.sparkContext.defaultParallelism,
+    )
 
 
 def _bounded(df: DataFrame, work: str, name: str = "out") -> DataFrame:
@@ -81,10 +87,11 @@ def stream_resume(spark: SparkSession, data_dir: str, files: int = 8, stop_after
     landed = f"{work}/topic"
     topic.land_records(topic.read_topic(spark, path=table_path(data_dir, MESSAGES)), landed, files)
     paths = SensorStreamPaths(f"{work}/enriched", f"{work}/aggregated", f"{work}/checkpoints")
-    source = topic.read_topic_stream(spark, path=landed, max_files_per_trigger=1)
+    parallelism = spark.sparkContext.defaultParallelism
+    source = topic.read_topic_stream(spark, path=landed, max_files_per_trigger=1, min_partitions=parallelism)
     queries = job.start_sensor_stream(source, paths, Trigger(available_now=False, interval="1 second"))
     job.stop_after_batches(queries, stop_after)
-    source = topic.read_topic_stream(spark, path=landed, max_files_per_trigger=1)
+    source = topic.read_topic_stream(spark, path=landed, max_files_per_trigger=1, min_partitions=parallelism)
     job.await_queries(job.start_sensor_stream(source, paths, Trigger(available_now=True)))
     return spark.read.parquet(paths.enriched)
 
@@ -169,7 +176,9 @@ def stream_late_rows(spark: SparkSession, data_dir: str, files: int = 24) -> Dat
     landed = f"{work}/topic"
     records = topic.read_topic(spark, path=table_path(data_dir, MESSAGES))
     topic.land_records(records, landed, files, order_by=("timestamp", "partition", "offset"))
-    source = topic.read_topic_stream(spark, path=landed, max_files_per_trigger=1)
+    source = topic.read_topic_stream(
+        spark, path=landed, max_files_per_trigger=1, min_partitions=spark.sparkContext.defaultParallelism
+    )
     averages = job.site_window_averages_stream(job.enriched_stream(source))
     query = job.append_parquet(averages, f"{work}/aggregated", f"{work}/checkpoints", Trigger())
     job.await_queries([query])

@@ -83,3 +83,18 @@ def compact_to_named_file(spark: SparkSession, source: str, target_file: str, wo
 def write_partitioned_by_date(df: DataFrame, path: str, date_col: str = "event_date") -> None:
     """Write a table partitioned by a date column; NULL dates get their own partition."""
     df.write.mode("overwrite").partitionBy(date_col).parquet(path)
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Give a CPU-heavy stage at least one partition per core.
+
+    A scan yields one partition per file split, and a Parquet file cannot be split below
+    a row group, so a small table of costly rows (such as JSON messages) can land in a
+    single task. Below ``partitions`` (default: the cluster's default parallelism) the
+    rows are spread round-robin; a scan that already has enough splits is left alone,
+    so large inputs pay no extra shuffle.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -24,11 +24,14 @@ def read_topic_stream(
     path: str | None = None,
     max_records_per_trigger: int | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to the topic from its earliest record.
 
     ``max_records_per_trigger`` caps a Kafka micro-batch; ``max_files_per_trigger`` caps a
-    file-backed one.
+    file-backed one. ``min_partitions`` gives each micro-batch at least that many
+    partitions for decoding: Kafka splits its offset ranges, a file-backed topic (whose
+    files cannot be split below a row group) spreads records round-robin.
     """
     if brokers:
         reader = (
@@ -39,13 +42,16 @@ def read_topic_stream(
         )
         if max_records_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_records_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return reader.load()
     if path is None:
         raise ValueError("give either brokers or the path of a file-backed topic")
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(spark, path))
+    records = reader.parquet(stream_path(spark, path))
+    return records.repartition(min_partitions) if min_partitions else records
 
 
 def stream_path(spark: SparkSession, path: str) -> str:

@@ -6,6 +6,11 @@ One topic stream feeds two separately checkpointed Parquet tables:
 * ``aggregated``: per-site average CO and temperature in sliding 2-minute windows where
   both sensor types reported, each window written once when the watermark closes it.
 
+Decoding JSON is the costliest step per record, so it happens once: the aggregated query
+streams the enriched table's committed files (the file sink's log makes them visible
+exactly once) instead of decoding the topic again in each of its two branches. The
+aggregate is therefore always consistent with what the enriched table holds.
+
 Each sensor type keeps its own watermark; the aggregation follows the slower of the two
 (Spark's default ``min`` policy for several watermarks), so one type lagging behind does
 not make the other type's rows late. A single shared watermark would drop the lagging
@@ -20,10 +25,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators import correlate, decode, enrich
-from sensorlake.schema import AIR, WATERMARK_DELAY, WEATHER
+from sensorlake.schema import AIR, ENRICHED_SCHEMA, TEXT_READINGS_TYPE, WATERMARK_DELAY, WEATHER
 
 
 def enriched_stream(records: DataFrame, mode: str = "typed", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -81,18 +87,41 @@ class SensorStreamPaths:
     checkpoints: str
 
 
+ENRICHED_STREAM_SCHEMA = T.StructType([*ENRICHED_SCHEMA.fields, T.StructField("TextReadings", TEXT_READINGS_TYPE)])
+
+
+def read_enriched_stream(spark, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The enriched table as a stream of its committed files."""
+    reader = spark.readStream.schema(ENRICHED_STREAM_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
+
+
 def start_sensor_stream(
     records: DataFrame,
     paths: SensorStreamPaths,
     trigger: Trigger = Trigger(),
     delay: str = WATERMARK_DELAY,
 ) -> list[StreamingQuery]:
-    """Start both outputs of the main job on a stream of topic records."""
-    enriched = enriched_stream(records)
-    return [
-        append_parquet(enriched, paths.enriched, f"{paths.checkpoints}/enriched", trigger),
-        append_parquet(site_window_averages_stream(enriched, delay), paths.aggregated, f"{paths.checkpoints}/aggregated", trigger),
-    ]
+    """Start both outputs of the main job on a stream of topic records.
+
+    In a bounded run the aggregate starts once the enriched run has caught up, so it sees
+    every record of the run; otherwise both run side by side.
+    """
+    enriched = append_parquet(enriched_stream(records), paths.enriched, f"{paths.checkpoints}/enriched", trigger)
+    if trigger.available_now:
+        await_queries([enriched])
+    source = read_enriched_stream(records.sparkSession, paths.enriched)
+    try:
+        aggregated = append_parquet(
+            site_window_averages_stream(source, delay), paths.aggregated, f"{paths.checkpoints}/aggregated", trigger
+        )
+    except Exception:
+        if enriched.isActive:
+            enriched.stop()
+        raise
+    return [enriched, aggregated]
 
 
 def await_queries(queries: Iterable[StreamingQuery], poll_seconds: float = 0.5) -> None:

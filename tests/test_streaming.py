@@ -144,3 +144,13 @@ def test_stream_windowed_stats_are_closed_batch_windows(spark, data_root):
         F.col("window_start") + F.expr("INTERVAL 5 MINUTES") <= F.lit(latest)
     )
     assert normalize(streams.stream_windowed_reading_stats(spark, data_dir).collect()) == normalize(batch.collect())
+
+
+def test_main_job_outputs_agree(spark, data_root):
+    """The aggregated output of the main job equals the standalone streaming aggregate."""
+    data_dir = f"{data_root}/sf0.001"
+    run = streams.run_dir(spark, "main_job_test")
+    paths = job.SensorStreamPaths(f"{run}/enriched", f"{run}/aggregated", f"{run}/checkpoints")
+    job.await_queries(job.start_sensor_stream(streams.topic_stream(spark, data_dir), paths))
+    aggregated = spark.read.parquet(paths.aggregated)
+    assert normalize(aggregated.collect()) == normalize(streams.stream_site_window_averages(spark, data_dir).collect())
