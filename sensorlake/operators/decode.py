@@ -87,10 +87,7 @@ def _fields(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     docs = records.select(*keep, *raw, F.explode(F.array(wrapped)).alias("_doc"))
     doc = F.col("_doc")
     first = F.try_variant_get(doc, "$[0]", "variant")
-    parts = [
-        (first.isNotNull() & F.try_variant_get(doc, "$[1]", "variant").isNull()).alias("_single"),
-        F.schema_of_variant(first).alias("_kind"),
-    ]
+    parts = [(first.isNotNull() & F.try_variant_get(doc, "$[1]", "variant").isNull()).alias("_single")]
     for name in ENVELOPE_STRINGS:
         node = F.try_variant_get(doc, f"$[0].{name}", "variant")
         parts.append((F.schema_of_variant(node) == "STRING").alias(f"_{name}_ok"))
@@ -167,7 +164,8 @@ def invalid_messages(records: DataFrame, keep: tuple[str, ...] = ("partition", "
     reason = (
         F.when(F.col("value").isNull() | (F.length("value") == 0), "null_or_empty")
         .when(~F.col("_single"), "not_json")
-        .when(~F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False)), "not_object")
+        # A record holding exactly one JSON value holds an object when its text opens with '{'.
+        .when(~F.col("value").cast("string").rlike(r"^[ \t\n\r]*\{"), "not_object")
         .when(~_envelope_ok(), "bad_envelope")
     )
     raw = [] if "value" in keep else ["value"]
