@@ -54,15 +54,22 @@ def console_stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode.decode_messages(topic_stream(spark, data_dir), keep=("partition", "offset"))
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{printed}/batch={batch_id}")
-        rows = batch.sparkSession.read.parquet(f"{printed}/batch={batch_id}")
-        print(f"-------- batch {batch_id} --------")
-        rows.show(rows.count(), truncate=False)
+        target = f"{printed}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(target)
+        print_rows(batch.sparkSession.read.parquet(target), f"batch {batch_id}")
 
     job.await_queries([job.run_batches(decoded, show, f"{work}/checkpoints", Trigger())])
     return spark.read.parquet(printed).drop("batch")
 
 
+def print_rows(df: DataFrame, title: str) -> None:
+    """Print every row in full, one partition at a time, so the driver never holds the whole batch."""
+    print(f"-------- {title} --------")
+    print(" | ".join(df.columns))
+    for row in df.toLocalIterator():
+        print(" | ".join("NULL" if v is None else str(v) for v in row))
+
+
 def sensor_stream_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job as a bounded run: returns the final enriched table."""
     work = run_dir(spark, "sensor_stream_run")

@@ -1,13 +1,15 @@
 """Dropping producer re-sends from a stream.
 
 A record is dropped when an earlier record with a byte-identical payload arrived at most
-``horizon`` before it (records ordered by arrival, partition, offset). Payloads are
-spread over a fixed number of hash buckets and each bucket is one group of
-``applyInPandasWithState``: a call handles all payloads of its bucket in a micro-batch
-with vectorised pandas, and the bucket's state maps each recently seen payload to its
-latest arrival. Entries older than the arrival-time watermark minus the horizon can no
-longer drop anything and are pruned, so state stays proportional to the payloads of the
-last ``horizon`` of traffic.
+``horizon`` before it (records ordered by arrival, partition, offset). A payload is
+identified by its SHA-256 digest, so state and Python memory hold 32 bytes per payload
+however long the message. Digests are spread over a fixed number of hash buckets and each
+bucket is one group of ``applyInPandasWithState``: a call handles all payloads of its
+bucket in a micro-batch with vectorised pandas, and the bucket's state maps each recently
+seen digest to its latest arrival. Entries older than the arrival-time watermark minus the
+horizon can no longer drop anything and are pruned, so state stays proportional to the
+payloads of the last ``horizon`` of traffic; a micro-batch's size (and so a bucket's) is
+bounded by the source's per-trigger limit.
 """
 
 from __future__ import annotations
@@ -49,14 +51,14 @@ def _keeper(horizon_us: int):
             frames = list(batches)
             rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
             rows = rows.drop_duplicates(["partition", "offset"])
-            rows["value"] = rows["value"].map(bytes)
-            rows = rows.sort_values(["value", "arrival_us", "partition", "offset"], kind="stable")
-            previous = rows.groupby("value", sort=False)["arrival_us"].shift(1)
-            from_state = rows["value"].map(known)
+            rows["digest"] = rows["digest"].map(bytes)
+            rows = rows.sort_values(["digest", "arrival_us", "partition", "offset"], kind="stable")
+            previous = rows.groupby("digest", sort=False)["arrival_us"].shift(1)
+            from_state = rows["digest"].map(known)
             previous = previous.fillna(from_state)
             gap = rows["arrival_us"] - previous
             kept = rows[previous.isna() | (gap > horizon_us)]
-            latest = rows.groupby("value", sort=False)["arrival_us"].max()
+            latest = rows.groupby("digest", sort=False)["arrival_us"].max()
             for payload, arrival_us in latest.items():
                 known[payload] = max(int(arrival_us), known.get(payload, int(arrival_us)))
             if len(kept):
@@ -80,9 +82,10 @@ def drop_resends(
     ``decoded`` needs ``value``, ``arrival``, ``partition``, ``offset``, ``SensorId`` and
     ``Timestamp``; ``horizon`` and ``horizon_seconds`` state the same duration.
     """
+    digest = F.unhex(F.sha2(F.col("value"), 256))
     rows = decoded.select(
-        F.pmod(F.xxhash64("value"), F.lit(buckets)).alias("bucket"),
-        "value",
+        F.pmod(F.xxhash64(digest), F.lit(buckets)).alias("bucket"),
+        digest.alias("digest"),
         "arrival",
         F.unix_micros("arrival").alias("arrival_us"),
         "partition",
