@@ -410,3 +410,39 @@ def top_sensors_by_messages(decoded: DataFrame, n: int = 10) -> DataFrame:
     top = counts.orderBy(F.col("messages").desc(), F.col("SensorId").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("messages").desc(), F.col("SensorId").asc()))
     return top.select(rank.alias("rank"), "SensorId", "messages")
+
+
+def site_error_rate(enriched: DataFrame, sites: DataFrame) -> DataFrame:
+    """Share of readings whose recomputed status is ERROR, per matched site and UTC day.
+
+    Set next to ``sensor_error_rate`` it tells a faulty site (many sensors failing there)
+    from a faulty sensor.
+    """
+    rows = known_types(enriched.where(F.col("timestamp").isNotNull())).withColumn("_status", sensor_status())
+    matched = site_match(rows, sites, "inner")
+    return (
+        matched.groupBy("site_id", utc_date("timestamp").alias("day"))
+        .agg(
+            F.first("site_code").alias("site_code"),
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("_status") == "ERROR").alias("errors"),
+        )
+        .withColumn("error_rate", F.col("errors") / F.col("messages"))
+    )
+
+
+def sensor_reporting_gaps(enriched: DataFrame, minutes: int = 10) -> DataFrame:
+    """Silences longer than ``minutes`` between consecutive timed readings of each sensor.
+
+    One row per gap: the sensor, the last reading time before it, the next reading time and
+    the gap's length in minutes.
+    """
+    times = enriched.where(F.col("timestamp").isNotNull()).select("SensorId", "timestamp").distinct()
+    with_prev = latest_earlier(times, "SensorId", "timestamp", F.lit(True), "_prev")
+    gap = (F.unix_micros("timestamp") - F.col("_prev.t")) / 60_000_000
+    return with_prev.where(gap > minutes).select(
+        "SensorId",
+        F.timestamp_micros(F.col("_prev.t")).alias("gap_start"),
+        F.col("timestamp").alias("gap_end"),
+        gap.alias("gap_minutes"),
+    )

@@ -144,3 +144,13 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_archive(spark, data_dir).limit(50)
 
 
+
+
+def site_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of ERROR statuses (recomputed) per site and UTC day."""
+    return analytics.site_error_rate(enriched_archive(spark, data_dir), sites(spark, data_dir))
+
+
+def sensor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of more than ten minutes between consecutive readings of each sensor."""
+    return analytics.sensor_reporting_gaps(enriched_archive(spark, data_dir))
