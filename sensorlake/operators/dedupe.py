@@ -20,6 +20,16 @@ def dedupe_deliveries(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(list(TOPIC_POSITION))
 
 
+def payload_digest(value: str = "value"):
+    """SHA-256 of a payload: the identity of a message for de-duplication.
+
+    Grouping on the 32-byte digest instead of the payload keeps messages of any length out
+    of the shuffle and the aggregation buffers; equal digests mean equal payloads short of
+    a SHA-256 collision.
+    """
+    return F.unhex(F.sha2(F.col(value), 256))
+
+
 def dedupe_messages(decoded: DataFrame) -> DataFrame:
     """One row per distinct payload among accepted records, keeping the earliest arrival.
 
@@ -30,7 +40,7 @@ def dedupe_messages(decoded: DataFrame) -> DataFrame:
         F.struct("arrival", "partition", "offset", "SensorId", "SensorType", "Timestamp")
     ).alias("_first")
     return (
-        decoded.groupBy("value")
+        decoded.groupBy(payload_digest().alias("_digest"))
         .agg(first, F.count(F.lit(1)).alias("copies"))
         .select("_first.partition", "_first.offset", "_first.arrival", "_first.SensorId", "_first.SensorType", "_first.Timestamp", "copies")
     )

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sensorlake.operators.dedupe import payload_digest
+
 KEPT_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -82,7 +84,7 @@ def drop_resends(
     ``decoded`` needs ``value``, ``arrival``, ``partition``, ``offset``, ``SensorId`` and
     ``Timestamp``; ``horizon`` and ``horizon_seconds`` state the same duration.
     """
-    digest = F.unhex(F.sha2(F.col("value"), 256))
+    digest = payload_digest()
     rows = decoded.select(
         F.pmod(F.xxhash64(digest), F.lit(buckets)).alias("bucket"),
         digest.alias("digest"),
