@@ -31,7 +31,7 @@ def int_reading(value: Column) -> Column:
 
 
 def int_reading_strict(value: Column) -> Column:
-    """Double to INT as the original job did: NaN gives 0, out-of-range values are clamped."""
+    """Double to INT under the legacy rules: NaN gives 0, out-of-range values are clamped."""
     return (
         F.when(F.isnan(value), F.lit(0))
         .when(value >= _INT_MAX, F.lit(_INT_MAX))

@@ -1,7 +1,7 @@
 """Per-site, per-window correlation of air-quality and weather readings.
 
-The original job joined the two sensor types on (window, site) and averaged over the
-pairs. With m air rows and n weather rows in a group every CO value repeats n times and
+Joining the two sensor types on (window, site) and averaging over the pairs is the
+naive form. With m air rows and n weather rows in a group every CO value repeats n times and
 every temperature m times, so the pair averages equal the per-side averages. The
 operators here therefore aggregate once, with conditional averages, and keep groups where
 both types occurred: one shuffle, linear work, and partial aggregation absorbs hot sites.

@@ -14,7 +14,7 @@ Two modes:
 * ``typed`` keeps every accepted message. A reading that is a JSON number, or a string
   holding one, becomes a double; JSON null becomes NULL; any other reading (such as the
   compass text ``"NE"``) moves to ``TextReadings``. Non-numeric coordinates become NULL.
-* ``strict`` reproduces the original job: any entry of ``Readings`` or ``Location`` that
+* ``strict`` applies the legacy rules: any entry of ``Readings`` or ``Location`` that
   is neither numeric nor null rejects the whole message, and null entries become NaN.
 """
 

@@ -38,7 +38,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_messages_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict decoding, as the original job: non-numeric entries reject, nulls become NaN."""
+    """Strict (legacy) decoding: a non-numeric entry rejects the message, nulls become NaN."""
     return decoded(spark, data_dir, "strict")
 
 
@@ -53,7 +53,7 @@ def enrich_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_messages_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original sixteen-column enriched layout with its NaN and zero handling."""
+    """The legacy sixteen-column enriched layout with its NaN and zero handling."""
     return enriched(spark, data_dir, "strict", keep=())
 
 
@@ -90,7 +90,7 @@ def site_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_window_averages_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship on strictly decoded messages, reproducing the original job's output."""
+    """The flagship on strictly decoded messages, as the legacy pipeline computed it."""
     return correlate.site_window_averages(correlate.windowed_sides(enriched(spark, data_dir, "strict", keep=())))
 
 

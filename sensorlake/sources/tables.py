@@ -80,9 +80,13 @@ def compact_to_named_file(spark: SparkSession, source: str, target_file: str, wo
     return spark.read.parquet(target_file)
 
 
-def write_partitioned_by_date(df: DataFrame, path: str, date_col: str = "event_date") -> None:
-    """Write a table partitioned by a date column; NULL dates get their own partition."""
-    df.write.mode("overwrite").partitionBy(date_col).parquet(path)
+def write_partitioned_by_date(df: DataFrame, path: str, date_col: str = "event_date", mode: str = "errorifexists") -> None:
+    """Write a table partitioned by a date column; NULL dates get their own partition.
+
+    Readers that filter on the date column only open the matching folders. ``mode`` is
+    Spark's save mode; by default an existing table is left alone and the write fails.
+    """
+    df.write.mode(mode).partitionBy(date_col).parquet(path)
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -4,16 +4,16 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from reference_decoder import decode as reference_decode
+from python_decoder import decode as python_decode
 from sensorlake.functions.readings import site_coordinate
 from sensorlake.plans import archive, messages
 
 
-def _reference_rows(spark, data_dir):
+def _python_rows(spark, data_dir):
     records = spark.read.parquet(f"{data_dir}/sensor_messages.parquet").select("partition", "offset", "value", "timestamp").collect()
     out = []
     for r in records:
-        rec, _ = reference_decode(r.value)
+        rec, _ = python_decode(r.value)
         if rec is not None:
             out.append((r, rec))
     return out
@@ -78,22 +78,22 @@ def test_forecast_beats_persistence(spark, data_root, folder):
     assert sum(errors) / len(errors) <= sum(persistence_errors) / len(persistence_errors)
 
 
-def test_top_sensors_and_type_counts_match_reference(spark, data_root):
+def test_top_sensors_and_type_counts_match_python_rules(spark, data_root):
     data_dir = f"{data_root}/odd"
-    ref = _reference_rows(spark, data_dir)
-    by_sensor = Counter(rec["SensorId"] for _, rec in ref)
+    rows = _python_rows(spark, data_dir)
+    by_sensor = Counter(rec["SensorId"] for _, rec in rows)
     expected_top = sorted(by_sensor.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
     got_top = [(r.SensorId, r.messages) for r in sorted(messages.top_sensors_by_messages(spark, data_dir).collect(), key=lambda r: r.rank)]
     assert got_top == expected_top
     assert {r.SensorType: r.messages for r in messages.sensor_type_counts(spark, data_dir).collect()} == dict(
-        Counter(rec["SensorType"] for _, rec in ref)
+        Counter(rec["SensorType"] for _, rec in rows)
     )
 
 
-def test_dedupe_messages_match_reference(spark, data_root):
+def test_dedupe_messages_match_python_rules(spark, data_root):
     data_dir = f"{data_root}/odd"
     groups = defaultdict(list)
-    for r, rec in _reference_rows(spark, data_dir):
+    for r, rec in _python_rows(spark, data_dir):
         groups[bytes(r.value)].append((r.timestamp, r.partition, r.offset, rec))
     expected = set()
     for copies in groups.values():
@@ -103,11 +103,11 @@ def test_dedupe_messages_match_reference(spark, data_root):
     assert got == expected
 
 
-def test_threshold_alerts_match_reference(spark, data_root):
+def test_threshold_alerts_match_python_rules(spark, data_root):
     data_dir = f"{data_root}/odd"
     limits = {"PM2_5": 120, "PM10": 350, "ozone": 175, "CO": 35, "NO2": 100}
     expected = Counter()
-    for r, rec in _reference_rows(spark, data_dir):
+    for r, rec in _python_rows(spark, data_dir):
         if rec["SensorType"] != "air_quality":
             continue
         for name, limit in limits.items():
@@ -118,13 +118,13 @@ def test_threshold_alerts_match_reference(spark, data_root):
     assert got == expected
 
 
-def test_reading_completeness_match_reference(spark, data_root):
+def test_reading_completeness_match_python_rules(spark, data_root):
     data_dir = f"{data_root}/odd"
     expected = {
         ("weather", n): [0, 0] for n in ("humidity", "precipitation", "pressure", "temperature", "wind_direction", "wind_speed")
     }
     expected.update({("air_quality", n): [0, 0] for n in ("CO", "NO2", "PM10", "PM2_5", "ozone")})
-    for _, rec in _reference_rows(spark, data_dir):
+    for _, rec in _python_rows(spark, data_dir):
         for (t, name), counts in expected.items():
             if rec["SensorType"] != t:
                 continue
@@ -146,12 +146,12 @@ def test_format_sensor_id_counts(spark, data_root):
             assert len(r.canonical_id.split("_")[-1]) >= 4
 
 
-def test_delivery_lag_stats_match_reference(spark, data_root):
+def test_delivery_lag_stats_match_python_rules(spark, data_root):
     data_dir = f"{data_root}/odd"
     from sensorlake.functions.time import parse_event_time
 
     times = spark.createDataFrame(
-        [(r.partition, r.timestamp, rec["Timestamp"]) for r, rec in _reference_rows(spark, data_dir)],
+        [(r.partition, r.timestamp, rec["Timestamp"]) for r, rec in _python_rows(spark, data_dir)],
         "partition int, arrival timestamp, raw string",
     ).select("partition", "arrival", parse_event_time("raw").alias("t")).where(F.col("t").isNotNull()).collect()
     expected = defaultdict(list)
@@ -166,7 +166,7 @@ def test_delivery_lag_stats_match_reference(spark, data_root):
         assert abs(got[p].max_lag_seconds - max(lags)) < 1e-6 and abs(got[p].min_lag_seconds - min(lags)) < 1e-6
 
 
-def test_historical_baseline_alerts_match_reference(spark, data_root):
+def test_historical_baseline_alerts_match_python_rules(spark, data_root):
     data_dir = f"{data_root}/odd"
     import statistics
 

@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from reference_decoder import decode as reference_decode
+from python_decoder import decode as python_decode
 from sensorlake.operators import decode, enrich
 from sensorlake.plans import messages
 
@@ -98,13 +98,13 @@ def _norm_map(m):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("strict", [False, True])
-def test_decode_matches_reference_decoder(spark, data_root, folder, strict):
+def test_decode_matches_python_decoder(spark, data_root, folder, strict):
     """Whole-table check against a plain-Python statement of the same rules."""
     data_dir = f"{data_root}/{folder}"
     records = spark.read.parquet(f"{data_dir}/sensor_messages.parquet").select("partition", "offset", "value").collect()
     expected, reasons = [], {}
     for r in records:
-        rec, why = reference_decode(r.value, strict)
+        rec, why = python_decode(r.value, strict)
         if rec is None:
             if why != "strict":
                 reasons[(r.partition, r.offset)] = why

@@ -4,7 +4,7 @@ import pytest
 
 from compare import diff, duckdb_rows, normalize
 from sensorlake.plans import archive, messages, storage, streams
-from sensorlake.plans.reference_sql import ORACLES
+from sensorlake.plans.expected_sql import ORACLES
 
 MODULES = (messages, archive, storage, streams)
 
@@ -19,7 +19,7 @@ def _query(name):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_expected_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     expected = normalize(duckdb_rows(data_dir, ORACLES[name]))
     actual = normalize(_query(name)(spark, data_dir).collect())

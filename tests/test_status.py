@@ -84,16 +84,16 @@ def test_sensor_status_other_types(spark):
     assert got == [None, "SAFE"]
 
 
-def test_status_totals_match_reference(spark, data_root):
-    """Status per message recomputed in plain Python from the reference decoder."""
-    from reference_decoder import decode as reference_decode
+def test_status_totals_match_python_rules(spark, data_root):
+    """Status per message recomputed in plain Python from the plain-Python decoder."""
+    from python_decoder import decode as python_decode
 
     from sensorlake.plans import messages
 
     data_dir = f"{data_root}/sf0.001"
     expected = {}
     for r in spark.read.parquet(f"{data_dir}/sensor_messages.parquet").select("value").collect():
-        rec, _ = reference_decode(r.value)
+        rec, _ = python_decode(r.value)
         if rec is None or rec["SensorType"] not in ("air_quality", "weather"):
             continue
         label = _python_status(rec)
