@@ -29,9 +29,6 @@ JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 ENVELOPE_STRINGS = ("Timestamp", "SensorId", "SensorType", "Status")
 ENVELOPE_OBJECTS = ("Readings", "Location")
 
-# Entry kinds after classification of one map entry.
-_NULL, _NUMBER, _OTHER = 0, 1, 2
-
 REASONS = ("null_or_empty", "not_json", "not_object", "bad_envelope")
 
 
@@ -40,46 +37,15 @@ def payload_text(records: DataFrame, *keep: str) -> DataFrame:
     return records.select(*keep, F.col("value").cast("string").alias("message"))
 
 
-_NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-
-
-def _classify_entries(map_col: Column) -> Column:
-    """Map of name -> struct(kind, num, text) for a MAP<STRING, VARIANT>.
-
-    A first pass reads each value's JSON type and its text once; the second pass derives
-    the kind and the number from those.
-    """
-    typed = F.transform_values(
-        map_col,
-        lambda _k, x: F.struct(
-            F.schema_of_variant(x).alias("type"),
-            F.try_variant_get(x, "$", "string").alias("str"),
-            x.alias("v"),
-        ),
-    )
-
-    def entry(_k: Column, c: Column) -> Column:
-        kind_name, as_text = c["type"], c["str"]
-        is_number = kind_name.isin(*_NUMERIC_TYPES) | kind_name.startswith("DECIMAL")
-        numeric_string = (kind_name == "STRING") & as_text.rlike(JSON_NUMBER)
-        kind = (
-            F.when(kind_name == "VOID", F.lit(_NULL))
-            .when(is_number | numeric_string, F.lit(_NUMBER))
-            .otherwise(F.lit(_OTHER))
-        )
-        num = F.when(is_number, F.try_variant_get(c["v"], "$", "double")).when(numeric_string, as_text.try_cast("double"))
-        text = F.when(kind_name == "STRING", as_text).when(~is_number & (kind_name != "VOID"), F.to_json(c["v"]))
-        return F.struct(kind.alias("kind"), num.alias("num"), text.alias("text"))
-
-    return F.transform_values(typed, entry)
-
-
 def _fields(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """Parse each record once and extract the envelope fields of its single JSON element.
 
+    ``Readings`` and ``Location`` come out as ``MAP<STRING, STRING>``: casting a variant
+    to a string gives a number's JSON text, a string's value, NULL for JSON null and the
+    compact JSON of an array, object or boolean, which is all the entry rules need.
     Both steps are generators (``explode`` and ``inline``), so later filters on the
     extracted fields are evaluated on generator output instead of being pushed below it
-    and recomputing the parse or the map classification.
+    and recomputing the parse.
     """
     text = F.col("value").cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
@@ -93,7 +59,7 @@ def _fields(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
         parts.append((F.schema_of_variant(node) == "STRING").alias(f"_{name}_ok"))
         parts.append(F.try_variant_get(doc, f"$[0].{name}", "string").alias(name))
     for name in ENVELOPE_OBJECTS:
-        parts.append(_classify_entries(F.try_variant_get(doc, f"$[0].{name}", "map<string,variant>")).alias(f"_{name}"))
+        parts.append(F.try_variant_get(doc, f"$[0].{name}", "map<string,string>").alias(f"_{name}"))
     return docs.select(*keep, *raw, F.inline(F.array(F.struct(*parts))))
 
 
@@ -106,12 +72,17 @@ def _envelope_ok() -> Column:
     return ok
 
 
-def _numbers(classified: Column, null_value: Column) -> Column:
-    return F.transform_values(classified, lambda _k, c: F.when(c["kind"] == _NULL, null_value).otherwise(c["num"]))
+def _is_number(v: Column) -> Column:
+    return v.rlike(JSON_NUMBER)
+
 
+def _is_other(v: Column) -> Column:
+    """Neither a number (or a string holding one) nor JSON null."""
+    return v.isNotNull() & ~_is_number(v)
 
-def _has_other(classified: Column) -> Column:
-    return F.exists(F.map_values(classified), lambda c: c["kind"] == _OTHER)
+
+def _has_other(entries: Column) -> Column:
+    return F.exists(F.map_values(entries), _is_other)
 
 
 def decode_messages(records: DataFrame, mode: str = "typed", keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -123,33 +94,37 @@ def decode_messages(records: DataFrame, mode: str = "typed", keep: tuple[str, ..
     if mode not in ("typed", "strict"):
         raise ValueError(f"unknown decode mode {mode!r}; use 'typed' or 'strict'")
     keep = tuple(keep)
-    fields = _fields(records, keep)
-    accepted = fields.where(_envelope_ok())
+    accepted = _fields(records, keep).where(_envelope_ok())
     readings, location = F.col("_Readings"), F.col("_Location")
+
+    def as_double(_k: Column, v: Column) -> Column:
+        return v.try_cast("double")
+
     if mode == "strict":
         accepted = accepted.where(~_has_other(readings) & ~_has_other(location))
         nan = F.lit(float("nan"))
+
+        def strict_value(_k: Column, v: Column) -> Column:
+            return F.coalesce(v.try_cast("double"), nan)
+
         return accepted.select(
             *keep,
             "Timestamp",
             "SensorId",
             "SensorType",
-            _numbers(readings, nan).alias("Readings"),
-            _numbers(location, nan).alias("Location"),
+            F.transform_values(readings, strict_value).alias("Readings"),
+            F.transform_values(location, strict_value).alias("Location"),
             "Status",
         )
-    null = F.lit(None).cast("double")
     return accepted.select(
         *keep,
         "Timestamp",
         "SensorId",
         "SensorType",
-        _numbers(F.map_filter(readings, lambda _k, c: c["kind"] != _OTHER), null).alias("Readings"),
-        F.transform_values(location, lambda _k, c: c["num"]).alias("Location"),
+        F.transform_values(F.map_filter(readings, lambda _k, v: ~_is_other(v)), as_double).alias("Readings"),
+        F.transform_values(location, lambda _k, v: F.when(_is_number(v), v.try_cast("double"))).alias("Location"),
         "Status",
-        F.transform_values(F.map_filter(readings, lambda _k, c: c["kind"] == _OTHER), lambda _k, c: c["text"]).alias(
-            "TextReadings"
-        ),
+        F.map_filter(readings, lambda _k, v: _is_other(v)).alias("TextReadings"),
     )
 
 

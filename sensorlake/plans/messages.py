@@ -28,8 +28,8 @@ def enriched(spark: SparkSession, data_dir: str, mode: str = "typed", keep: tupl
 
 
 def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's value bytes as UTF-8 text."""
-    return decode.payload_text(topic_records(spark, data_dir), *KEYS)
+    """Each record's value bytes as UTF-8 text (a cheap cast: no spreading needed)."""
+    return decode.payload_text(read_table(spark, data_dir, MESSAGES), *KEYS)
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,8 @@ def delivery_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedupe.dedupe_deliveries(topic_records(spark, data_dir))
+    """One record per topic position; the aggregation's own shuffle spreads the work."""
+    return dedupe.dedupe_deliveries(read_table(spark, data_dir, MESSAGES))
 
 
 def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
