@@ -53,17 +53,24 @@ def trailing_window_stats(
     window_seconds: int,
     count_out: str,
     avg_out: str,
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """For each row: count and mean of the key's values with time in (time - window, time].
 
-    Rows are bucketed by the window length; each row is processed in its own bucket and
-    also lent to the next bucket as context, so every frame lies inside one
-    (key, bucket) partition.
+    Rows are bucketed by time (buckets at least as long as the window). Each row is
+    processed in its own bucket, and rows in the last window-length of a bucket are also
+    lent to the next bucket as context, so every frame lies inside one (key, bucket)
+    partition while only a window/bucket share of the rows is shuffled twice.
     """
+    if bucket_seconds < window_seconds:
+        raise ValueError("buckets must be at least as long as the window")
     width = window_seconds * 1_000_000
+    bucket_us = bucket_seconds * 1_000_000
     us = F.unix_micros(F.col(time_col))
-    rows = df.withColumn("_t", us).withColumn("_b", _bucket(us, width))
-    spread = rows.withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
+    rows = df.withColumn("_t", us).withColumn("_b", _bucket(us, bucket_us))
+    near_end = F.col("_t") > (F.col("_b") + 1) * bucket_us - width
+    copies = F.when(near_end, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    spread = rows.withColumn("_own", F.explode(copies)).withColumn(
         "_b", F.when(F.col("_own"), F.col("_b")).otherwise(F.col("_b") + 1)
     )
     frame = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(-(width - 1), 0)
