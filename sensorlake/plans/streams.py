@@ -103,15 +103,23 @@ def stream_resume(spark: SparkSession, data_dir: str, files: int = 8, stop_after
     return spark.read.parquet(paths.enriched)
 
 
+def _correlation_stream(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+    """The topic decoded once into narrow correlation rows, read back as a stream."""
+    rows = job.correlation_rows(job.enriched_stream(topic_stream(spark, data_dir)))
+    staged, _ = job.staged_stream(rows, f"{work}/rows", f"{work}/checkpoints/rows", Trigger(), job.CORRELATION_ROWS_SCHEMA)
+    return staged
+
+
 def stream_site_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming aggregated table: windows closed by the slower type's watermark."""
     work = run_dir(spark, "stream_site_window_averages")
-    return _bounded(job.site_window_averages_stream(job.enriched_stream(topic_stream(spark, data_dir))), work)
+    return _bounded(job.site_window_averages_stream(_correlation_stream(spark, data_dir, work)), work)
 
 
 def stream_colocated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Air and weather row counts and pair counts per closed window and site, on the stream."""
     work = run_dir(spark, "stream_colocated_pairs")
-    return _bounded(job.colocated_pairs_stream(job.enriched_stream(topic_stream(spark, data_dir))), work)
+    return _bounded(job.colocated_pairs_stream(_correlation_stream(spark, data_dir, work)), work)
 
 
 def stream_windowed_reading_stats(spark: SparkSession, data_dir: str, delay: str = WATERMARK_DELAY) -> DataFrame:

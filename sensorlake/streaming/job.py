@@ -38,15 +38,35 @@ def enriched_stream(records: DataFrame, mode: str = "typed", keep: tuple[str, ..
 
 
 def watermarked_sides(enriched: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Correlation input with a separate event-time watermark per sensor type, as one union."""
-    rows = correlate.with_site_key(correlate.correlation_input(enriched)).select(
-        "timestamp", "SensorType", "lat", "lon", "CO", "temperature"
-    )
+    """Correlation input with a separate event-time watermark per sensor type, as one union.
+
+    Works on enriched rows or on rows already narrowed by ``correlation_rows``.
+    """
+    rows = enriched if "lat" in enriched.columns else correlation_rows(enriched)
     air = rows.where(F.col("SensorType") == AIR).withWatermark("timestamp", delay)
     weather = rows.where(F.col("SensorType") == WEATHER).withWatermark("timestamp", delay)
     return air.unionByName(weather)
 
 
+def correlation_rows(enriched: DataFrame) -> DataFrame:
+    """The narrow rows the window correlation needs: time, type, site key and both measures."""
+    return correlate.with_site_key(correlate.correlation_input(enriched)).select(
+        "timestamp", "SensorType", "lat", "lon", "CO", "temperature"
+    )
+
+
+CORRELATION_ROWS_SCHEMA = T.StructType(
+    [
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("SensorType", T.StringType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+        T.StructField("CO", T.IntegerType()),
+        T.StructField("temperature", T.DoubleType()),
+    ]
+)
+
+
 def site_window_averages_stream(enriched: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Streaming window averages; in append mode each group is emitted once its window closes."""
     return correlate.site_window_averages(correlate.sliding_windows(watermarked_sides(enriched, delay)))
@@ -78,6 +98,19 @@ def append_parquet(df: DataFrame, path: str, checkpoint: str, trigger: Trigger,
     return trigger.apply(writer).start(path)
 
 
+def staged_stream(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, schema: T.StructType) -> tuple[DataFrame, StreamingQuery]:
+    """Write a stream to a Parquet table and return (stream of that table, writing query).
+
+    A streaming plan cannot share work between branches, so a costly step that several
+    branches need (decoding) runs once into a table that each branch then reads cheaply.
+    In a bounded run the writer finishes before the reader is returned.
+    """
+    writer = append_parquet(df, path, checkpoint, trigger)
+    if trigger.available_now:
+        await_queries([writer])
+    return df.sparkSession.readStream.schema(schema).parquet(path), writer
+
+
 @dataclass(frozen=True)
 class SensorStreamPaths:
     """Where the main job keeps its two tables and their checkpoints."""
