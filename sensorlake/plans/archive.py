@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorlake.functions.readings import site_coordinate, truncate_decimals
 from sensorlake.functions import time as event_time

@@ -9,7 +9,6 @@ files to it. The same decoding and streaming code runs on either.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorlake.schema import TOPIC_SCHEMA
 

@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from python_decoder import decode as python_decode
 from sensorlake.operators import decode, enrich
