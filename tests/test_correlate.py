@@ -94,3 +94,91 @@ def test_strict_flagship_counts_null_co_as_zero(spark):
         enriched = enrich.enrich_messages(decode.decode_messages(records, mode=mode, keep=()), mode=mode)
         got = {r.avg_CO for r in correlate.site_window_averages(correlate.windowed_sides(enriched)).collect()}
         assert got == {expected}
+
+
+def _python_event_time(text):
+    import re
+    from datetime import datetime, timedelta, timezone
+
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{1,3})(Z|([+-])(\d{2})(\d{2})?)", text)
+    if not m:
+        return None
+    y, mo, d, h, mi, s, frac, zone, sign, zh, zm = m.groups()
+    try:
+        local = datetime(int(y), int(mo), int(d), int(h), int(mi), int(s), int(frac.ljust(3, "0")) * 1000)
+    except ValueError:
+        return None
+    offset = timedelta(0) if zone == "Z" else (1 if sign == "+" else -1) * timedelta(hours=int(zh), minutes=int(zm or 0))
+    return (local - offset).replace(tzinfo=timezone.utc)
+
+
+def _python_site(value):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return float(Decimal(repr(value)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("strict", [False, True])
+def test_flagship_matches_plain_python(spark, data_root, folder, strict):
+    """Window averages recomputed from the plain-Python decoder, independent of Spark's expressions."""
+    import math
+    from collections import defaultdict
+    from datetime import timedelta, timezone
+
+    from python_decoder import decode as python_decode
+
+    data_dir = f"{data_root}/{folder}"
+    groups = defaultdict(lambda: {"air": 0, "weather": 0, "co": [], "t": []})
+    for r in spark.read.parquet(f"{data_dir}/sensor_messages.parquet").select("value").collect():
+        rec, _ = python_decode(r.value, strict)
+        if rec is None or rec["SensorType"] not in ("air_quality", "weather"):
+            continue
+        ts = _python_event_time(rec["Timestamp"])
+        lat, lon = rec["Location"].get("latitude"), rec["Location"].get("longitude")
+        if ts is None or lat is None or lon is None:
+            continue
+        if math.isnan(lat) or math.isnan(lon):
+            key_lat, key_lon = lat, lon
+        else:
+            key_lat, key_lon = _python_site(lat), _python_site(lon)
+        minute = ts.replace(second=0, microsecond=0)
+        for start in (minute - timedelta(minutes=1), minute):
+            g = groups[(start, key_lat, key_lon)]
+            if rec["SensorType"] == "air_quality":
+                g["air"] += 1
+                co = rec["Readings"].get("CO")
+                if co is not None:
+                    if math.isnan(co):
+                        co = 0.0
+                    elif abs(co) >= 2**31:
+                        co = math.copysign(2**31 - (1 if co > 0 else 0), co) if strict else None
+                    if co is not None:
+                        g["co"].append(float(math.trunc(co)))
+            else:
+                g["weather"] += 1
+                t = rec["Readings"].get("temperature")
+                if t is not None:
+                    g["t"].append(t)
+    expected = {}
+    for (start, lat, lon), g in groups.items():
+        if g["air"] and g["weather"]:
+            avg_co = sum(g["co"]) / len(g["co"]) if g["co"] else None
+            avg_t = sum(g["t"]) / len(g["t"]) if g["t"] else None
+            expected[(start, lat, lon)] = (avg_co, avg_t)
+    fn = messages.site_window_averages_strict if strict else messages.site_window_averages
+    got = {
+        (r.window.start.replace(tzinfo=timezone.utc), r.lat, r.lon): (r.avg_CO, r.avg_temperature)
+        for r in fn(spark, data_dir).collect()
+    }
+    assert got.keys() == expected.keys()
+
+    def close(a, b):
+        if a is None or b is None:
+            return a is None and b is None
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return abs(a - b) <= 1e-9 * max(1.0, abs(a))
+
+    bad = [k for k in expected if not all(close(x, y) for x, y in zip(expected[k], got[k]))]
+    assert not bad, [(k, expected[k], got[k]) for k in bad[:3]]
