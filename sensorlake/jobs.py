@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--max-records-per-trigger", type=int)
     p.add_argument("--max-files-per-trigger", type=int)
     p.add_argument("--min-partitions", type=int)
+    p.add_argument("--quarantine", help="table for records that fail decoding (default: none)")
     return p
 
 
@@ -52,7 +53,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     out = args.output.rstrip("/")
     paths = job.SensorStreamPaths(f"{out}/enriched", f"{out}/aggregated", args.checkpoints or f"{out}/checkpoints")
     trigger = job.Trigger(available_now=args.available_now, interval=args.interval)
-    job.await_queries(job.start_sensor_stream(records, paths, trigger))
+    queries = job.start_sensor_stream(records, paths, trigger, quarantine=args.quarantine)
+    job.await_queries(queries)
+    job.report_late_rows(queries[1], "aggregated")
 
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:

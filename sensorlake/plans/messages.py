@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import time as event_time
 from sensorlake.operators import analytics, correlate, decode, dedupe, enrich, feed, quality
+from sensorlake.session import run_dir
 from sensorlake.sources import topic
 from sensorlake.sources.tables import read_table, spread
 
@@ -43,8 +44,11 @@ def decode_messages_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that decoding rejects, with the raw value and a reason."""
-    return decode.invalid_messages(topic_records(spark, data_dir), keep=KEYS)
+    """Records that decoding rejects, with the raw value and a reason, written to a
+    quarantine table (under the shared folder) and returned from it."""
+    target = f"{run_dir(spark, 'invalid_messages')}/quarantine"
+    decode.invalid_messages(topic_records(spark, data_dir), keep=KEYS).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def enrich_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,17 +34,26 @@ def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     )
 
 
-def _bounded(df: DataFrame, work: str, name: str = "out") -> DataFrame:
-    """Append a stream to ``work/name`` as a bounded catch-up run and read the result back."""
+def _bounded(df: DataFrame, work: str, name: str = "out", label: str | None = None) -> DataFrame:
+    """Append a stream to ``work/name`` as a bounded catch-up run and read the result back.
+
+    With ``label`` the number of rows dropped as late is reported under that label.
+    """
     query = job.append_parquet(df, f"{work}/{name}", f"{work}/checkpoints/{name}", Trigger())
     job.await_queries([query])
+    if label:
+        job.report_late_rows(query, label)
     return df.sparkSession.read.parquet(f"{work}/{name}")
 
 
-def read_sensor_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic record, delivered by the stream from the earliest offset."""
+def read_sensor_topic(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every topic record, delivered by the stream from the earliest offset.
+
+    ``max_files_per_trigger`` caps each micro-batch (``max_records_per_trigger`` of the
+    topic reader does the same for Kafka).
+    """
     work = run_dir(spark, "read_sensor_topic")
-    return _bounded(topic_stream(spark, data_dir), work)
+    return _bounded(topic_stream(spark, data_dir, max_files_per_trigger), work)
 
 
 def console_stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,20 +122,21 @@ def _correlation_stream(spark: SparkSession, data_dir: str, work: str) -> DataFr
 def stream_site_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming aggregated table: windows closed by the slower type's watermark."""
     work = run_dir(spark, "stream_site_window_averages")
-    return _bounded(job.site_window_averages_stream(_correlation_stream(spark, data_dir, work)), work)
+    averages = job.site_window_averages_stream(_correlation_stream(spark, data_dir, work))
+    return _bounded(averages, work, label="stream_site_window_averages")
 
 
 def stream_colocated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Air and weather row counts and pair counts per closed window and site, on the stream."""
     work = run_dir(spark, "stream_colocated_pairs")
-    return _bounded(job.colocated_pairs_stream(_correlation_stream(spark, data_dir, work)), work)
+    return _bounded(job.colocated_pairs_stream(_correlation_stream(spark, data_dir, work)), work, label="stream_colocated_pairs")
 
 
 def stream_windowed_reading_stats(spark: SparkSession, data_dir: str, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Five-minute per-site reading summaries, each window emitted once it closes."""
     work = run_dir(spark, "stream_windowed_reading_stats")
     enriched = job.enriched_stream(topic_stream(spark, data_dir)).withWatermark("timestamp", delay)
-    return _bounded(analytics.windowed_reading_stats(enriched), work)
+    return _bounded(analytics.windowed_reading_stats(enriched), work, label="stream_windowed_reading_stats")
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,12 +136,18 @@ def start_sensor_stream(
     paths: SensorStreamPaths,
     trigger: Trigger = Trigger(),
     delay: str = WATERMARK_DELAY,
+    quarantine: str | None = None,
 ) -> list[StreamingQuery]:
     """Start both outputs of the main job on a stream of topic records.
 
     In a bounded run the aggregate starts once the enriched run has caught up, so it sees
-    every record of the run; otherwise both run side by side.
+    every record of the run; otherwise both run side by side. With ``quarantine``, a third
+    query appends the records that fail decoding, with a reason, to that table.
     """
+    extra = []
+    if quarantine:
+        invalid = decode.invalid_messages(records, keep=("partition", "offset"))
+        extra.append(append_parquet(invalid, quarantine, f"{paths.checkpoints}/quarantine", trigger))
     enriched = append_parquet(enriched_stream(records), paths.enriched, f"{paths.checkpoints}/enriched", trigger)
     if trigger.available_now:
         await_queries([enriched])
@@ -151,10 +157,11 @@ def start_sensor_stream(
             site_window_averages_stream(source, delay), paths.aggregated, f"{paths.checkpoints}/aggregated", trigger
         )
     except Exception:
-        if enriched.isActive:
-            enriched.stop()
+        for q in (enriched, *extra):
+            if q.isActive:
+                q.stop()
         raise
-    return [enriched, aggregated]
+    return [enriched, aggregated, *extra]
 
 
 def await_queries(queries: Iterable[StreamingQuery], poll_seconds: float = 0.5) -> None:
@@ -199,6 +206,16 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
     )
 
 
+def report_late_rows(query: StreamingQuery, label: str) -> int:
+    """Print how many rows a stateful query dropped as too late, and return the count.
+
+    Spark counts aggregation input rows behind the watermark, after partial aggregation.
+    """
+    dropped = dropped_by_watermark(query)
+    print(f"{label}: {dropped} rows dropped as later than the watermark")
+    return dropped
+
+
 def run_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger, output_mode: str = "append") -> StreamingQuery:
     """Run ``handle(batch, batch_id)`` on every micro-batch with a checkpoint."""
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)

@@ -17,9 +17,14 @@ def test_unknown_mode_exits_with_status_one(tmp_path):
 def test_run_show_combine(spark, data_root, tmp_path, capsys):
     out = str(tmp_path / "out")
     topic_path = f"{data_root}/sf0.001/sensor_messages.parquet"
-    assert jobs.main(["RUN", "--output", out, "--topic-path", topic_path, "--available-now", "--min-partitions", "4"]) == 0
+    quarantine = str(tmp_path / "quarantine")
+    args = ["RUN", "--output", out, "--topic-path", topic_path, "--available-now", "--min-partitions", "4"]
+    assert jobs.main([*args, "--quarantine", quarantine]) == 0
     enriched = spark.read.parquet(f"{out}/enriched").count()
     assert enriched > 0
+    records = spark.read.parquet(topic_path).count()
+    assert spark.read.parquet(quarantine).count() + enriched == records
+    assert "rows dropped as later than the watermark" in capsys.readouterr().out
     assert jobs.main(["Show", "--output", out]) == 0
     assert "== aggregated" in capsys.readouterr().out
     assert jobs.main(["combine", "--output", out]) == 0
