@@ -7,6 +7,8 @@ from sensorlake.plans import archive, messages, storage, streams
 from sensorlake.plans.expected_sql import ORACLES
 
 MODULES = (messages, archive, storage, streams)
+# Streaming queries are compared with their batch counterparts in test_streaming.
+BATCH_ORACLES = sorted(name for name in ORACLES if not hasattr(streams, name))
 
 
 def _query(name):
@@ -18,7 +20,7 @@ def _query(name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", BATCH_ORACLES)
 def test_query_matches_expected_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     expected = normalize(duckdb_rows(data_dir, ORACLES[name]))
