@@ -1,7 +1,7 @@
 , history AS (
   SELECT CAST(round(CAST(CAST(latitude AS VARCHAR) AS DECIMAL(38, 12)), 4) AS DOUBLE) AS lat,
          CAST(round(CAST(CAST(longitude AS VARCHAR) AS DECIMAL(38, 12)), 4) AS DOUBLE) AS lon,
-         hour(timestamp) AS hod, Readings['PM2_5'] AS pm
+         hour(timezone('UTC', timestamp)) AS hod, Readings['PM2_5'] AS pm
   FROM enriched_archive
   WHERE SensorType = 'air_quality' AND timestamp IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
     AND Readings['PM2_5'] IS NOT NULL AND NOT isnan(Readings['PM2_5'])

@@ -1,5 +1,5 @@
 , source AS (
-  SELECT event_time AS "timestamp", SensorId, SensorType, Readings, Location, Status, temperature, humidity,
+  SELECT timezone('UTC', event_time) AS "timestamp", SensorId, SensorType, Readings, Location, Status, temperature, humidity,
          wind_speed, CO, NO2, PM10, PM2_5, ozone, latitude, longitude, arrival, "partition", "offset"
   FROM enriched
 ),

@@ -1,6 +1,6 @@
 -- Least-squares fits of hourly site PM2.5 on each weather factor.
 WITH keyed AS (
-  SELECT date_trunc('hour', timestamp) AS hour, SensorType, Readings,
+  SELECT date_trunc('hour', timezone('UTC', timestamp)) AS hour, SensorType, Readings,
          CAST(round(CAST(CAST(latitude AS VARCHAR) AS DECIMAL(38, 12)), 4) AS DOUBLE) AS lat,
          CAST(round(CAST(CAST(longitude AS VARCHAR) AS DECIMAL(38, 12)), 4) AS DOUBLE) AS lon
   FROM enriched_archive

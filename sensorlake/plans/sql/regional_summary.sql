@@ -6,7 +6,7 @@ WITH keyed AS (
   FROM enriched_archive
   WHERE timestamp IS NOT NULL AND SensorType = 'air_quality'
 )
-SELECT coalesce(lower(trim(s.zone)), 'unknown') AS zone, CAST(k.timestamp AS DATE) AS day,
+SELECT coalesce(lower(trim(s.zone)), 'unknown') AS zone, CAST(timezone('UTC', k.timestamp) AS DATE) AS day,
        count(*) AS air_messages,
        avg(CASE WHEN NOT isnan(k.Readings['PM2_5']) THEN k.Readings['PM2_5'] END) AS avg_PM2_5,
        count(*) FILTER (WHERE k.Status = 'DANGEROUS') / count(*) AS dangerous_share

@@ -8,7 +8,7 @@ WITH keyed AS (
   FROM enriched_archive
   WHERE timestamp IS NOT NULL AND SensorType IN ('air_quality', 'weather')
 )
-SELECT s.site_id, CAST(k.timestamp AS DATE) AS day, any_value(s.site_code) AS site_code,
+SELECT s.site_id, CAST(timezone('UTC', k.timestamp) AS DATE) AS day, any_value(s.site_code) AS site_code,
        count(*) AS messages, count(*) FILTER (WHERE k.missing) AS errors,
        count(*) FILTER (WHERE k.missing) / count(*) AS error_rate
 FROM keyed k JOIN sites s ON k.lat = s.latitude AND k.lon = s.longitude

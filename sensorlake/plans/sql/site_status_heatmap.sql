@@ -6,6 +6,6 @@ WITH keyed AS (
   FROM enriched_archive
   WHERE timestamp IS NOT NULL
 )
-SELECT s.site_id, CAST(hour(k.timestamp) AS INTEGER) AS hour_of_day, k.Status, count(*) AS messages
+SELECT s.site_id, CAST(hour(timezone('UTC', k.timestamp)) AS INTEGER) AS hour_of_day, k.Status, count(*) AS messages
 FROM keyed k JOIN sites s ON k.lat = s.latitude AND k.lon = s.longitude
 GROUP BY 1, 2, 3
