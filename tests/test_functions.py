@@ -111,3 +111,19 @@ def test_canonical_sensor_id(spark, sensor_id, expected):
     t, n, c = R.canonical_sensor_id("s")
     row = spark.createDataFrame([(sensor_id,)], "s string").select(t.alias("t"), n.alias("n"), c.alias("c")).first()
     assert (row.t, row.n, row.c) == expected
+
+
+@pytest.mark.parametrize("name", ["dashboard_series", "site_status_heatmap", "regional_summary", "forecast_air_quality"])
+def test_hourly_and_daily_queries_ignore_session_zone(spark, data_root, name):
+    from compare import normalize
+    from sensorlake.plans import archive
+
+    data_dir = f"{data_root}/sf0.001"
+    results = []
+    for zone in ("UTC", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            results.append(normalize(getattr(archive, name)(spark, data_dir).collect()))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1]
