@@ -30,3 +30,22 @@ def test_run_show_combine(spark, data_root, tmp_path, capsys):
     assert jobs.main(["combine", "--output", out]) == 0
     assert spark.read.parquet(f"{out}/enriched_combined").count() == enriched
     assert len([n for n in os.listdir(f"{out}/enriched_combined") if n.startswith("part-")]) == 1
+
+
+def test_one_failing_stream_stops_the_others(spark, tmp_path):
+    import pytest
+
+    from sensorlake.streaming import job
+
+    # A rate source stands in for a live topic; the second query fails on its first batch.
+    live = spark.readStream.format("rate").option("rowsPerSecond", 5).load()
+
+    def fail(_batch, _batch_id):
+        raise RuntimeError("made-up failure for the test")
+
+    trigger = job.Trigger(available_now=False, interval="1 second")
+    steady = job.append_parquet(live, str(tmp_path / "steady"), str(tmp_path / "cp1"), trigger)
+    failing = job.run_batches(live, fail, str(tmp_path / "cp2"), trigger)
+    with pytest.raises(Exception):
+        job.await_queries([steady, failing])
+    assert not steady.isActive and not failing.isActive
