@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import analytics, decode, feed, quality
+from sensorlake.operators import analytics, correlate, decode, feed, quality
 from sensorlake.schema import AIR, WATERMARK_DELAY, WEATHER
 from sensorlake.session import run_dir
 from sensorlake.sources import topic
@@ -192,10 +192,14 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str, files: int = 24) -> DataFrame:
-    """Per micro-batch: input rows, the watermark, and window rows dropped as too late.
+    """Readings the streaming window averages dropped as too late, per window, site and type.
 
     The topic is replayed in arrival order, one slice of arrival time per micro-batch, so
-    records that arrive after their windows closed are dropped and counted.
+    records that arrive after their windows closed meet Spark's own late-data filter. A
+    watermarked streaming count per (window, site, sensor type), with one watermark per
+    type as in the window averages, is compared with the batch count of the same rows:
+    for every window the final watermark closed, the difference is the number of readings
+    dropped as late. Only groups with dropped readings are returned; the total is printed.
     """
     work = run_dir(spark, "stream_late_rows")
     landed = f"{work}/topic"
@@ -204,17 +208,35 @@ def stream_late_rows(spark: SparkSession, data_dir: str, files: int = 24) -> Dat
     source = topic.read_topic_stream(
         spark, path=landed, max_files_per_trigger=1, min_partitions=spark.sparkContext.defaultParallelism
     )
-    averages = job.site_window_averages_stream(job.enriched_stream(source))
-    query = job.append_parquet(averages, f"{work}/aggregated", f"{work}/checkpoints", Trigger())
+    group = ["window", "lat", "lon", "SensorType"]
+    streamed = (
+        correlate.sliding_windows(job.watermarked_sides(job.enriched_stream(source)))
+        .groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("rows_counted"))
+    )
+    query = job.append_parquet(streamed, f"{work}/counted", f"{work}/checkpoints", Trigger())
     job.await_queries([query])
-    report = [
-        (
-            int(p["batchId"]),
-            int(p["numInputRows"]),
-            p.get("eventTime", {}).get("watermark"),
-            sum(int(op.get("numRowsDroppedByWatermark", 0) or 0) for op in p.get("stateOperators", [])),
+    job.report_late_rows(query, "stream_late_rows")
+    final_watermark = query.lastProgress["eventTime"].get("watermark")
+    batch = (
+        correlate.sliding_windows(job.correlation_rows(job.enriched_stream(records)))
+        .groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("rows_in_table"))
+    )
+    counted = spark.read.parquet(f"{work}/counted")
+    report = (
+        batch.join(counted, group, "left")
+        .where(F.col("window.end") <= F.to_timestamp(F.lit(final_watermark)))
+        .select(
+            *group,
+            "rows_in_table",
+            F.coalesce("rows_counted", F.lit(0)).alias("rows_counted"),
+            (F.col("rows_in_table") - F.coalesce("rows_counted", F.lit(0))).alias("rows_dropped"),
         )
-        for p in query.recentProgress
-    ]
-    df = spark.createDataFrame(report, "batch_id bigint, input_rows bigint, watermark string, rows_dropped bigint")
-    return df.withColumn("watermark", F.to_timestamp("watermark"))
+        .where(F.col("rows_dropped") > 0)
+    )
+    target = f"{work}/late_rows"
+    report.write.parquet(target)
+    late = spark.read.parquet(target)
+    print(f"stream_late_rows: {late.agg(F.sum('rows_dropped')).first()[0] or 0} readings dropped as late")
+    return late

@@ -104,11 +104,21 @@ def land_records(
 
     With the default each file holds a contiguous range of (partition, offset), so
     replaying the folder one file per trigger delivers every partition's records in
-    offset order; ordering by ``timestamp`` replays them in arrival order.
+    offset order; ordering by ``timestamp`` replays them in arrival order. A file stream
+    source takes files in modification-time order, and files written in parallel share
+    nearly the same time, so the files' times are then set to follow their ranges.
     """
     records.select(*TOPIC_SCHEMA.fieldNames()).repartitionByRange(files, *order_by).sortWithinPartitions(
         *order_by
     ).write.mode("errorifexists").parquet(path)
+    spark = records.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    parts = sorted((s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+    base = max(s.getModificationTime() for s in fs.listStatus(folder))
+    for i, part in enumerate(parts):
+        stamp = base + (i + 1) * 1000
+        fs.setTimes(part, stamp, stamp)
 
 
 def arrival(records: DataFrame) -> DataFrame:

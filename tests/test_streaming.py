@@ -154,3 +154,20 @@ def test_main_job_outputs_agree(spark, data_root):
     job.await_queries(job.start_sensor_stream(streams.topic_stream(spark, data_dir), paths))
     aggregated = spark.read.parquet(paths.aggregated)
     assert normalize(aggregated.collect()) == normalize(streams.stream_site_window_averages(spark, data_dir).collect())
+
+
+def test_late_rows_report(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    assert streams.stream_late_rows(spark, data_dir, files=1).count() == 0
+    report = streams.stream_late_rows(spark, data_dir, files=12).collect()
+    assert all(r.rows_dropped == r.rows_in_table - r.rows_counted and 0 < r.rows_dropped <= r.rows_in_table for r in report)
+    assert {r.SensorType for r in report} <= {"air_quality", "weather"}
+
+
+def test_landed_files_replay_in_range_order(spark, data_root, scratch):
+    records = spark.read.parquet(f"{data_root}/sf0.001/sensor_messages.parquet")
+    folder = os.path.join(scratch, "landed")
+    topic.land_records(records, folder, 5, order_by=("timestamp", "partition", "offset"))
+    parts = sorted(n for n in os.listdir(folder) if n.startswith("part-"))
+    times = [os.path.getmtime(os.path.join(folder, n)) for n in parts]
+    assert times == sorted(times) and len(set(times)) == len(times)
