@@ -49,3 +49,17 @@ def test_one_failing_stream_stops_the_others(spark, tmp_path):
     with pytest.raises(Exception):
         job.await_queries([steady, failing])
     assert not steady.isActive and not failing.isActive
+
+
+def test_console_sink_prints_streams_and_tables(spark, data_root, tmp_path, capsys):
+    from sensorlake.plans import streams
+    from sensorlake.sources.console import write_console
+    from sensorlake.streaming import job
+
+    assert write_console(spark.createDataFrame([("x" * 80,)], "s string")) is None
+    assert "x" * 80 in capsys.readouterr().out
+    query = write_console(streams.topic_stream(spark, f"{data_root}/sf0.001").select("offset"), checkpoint=str(tmp_path / "cp"))
+    query.processAllAvailable()
+    query.stop()
+    assert query.lastProgress["numInputRows"] > 0
+    assert job.dropped_by_watermark(query) == 0
