@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--max-files-per-trigger", type=int)
     p.add_argument("--min-partitions", type=int)
     p.add_argument("--quarantine", help="table for records that fail decoding (default: none)")
+    p.add_argument("--state-partitions", type=int, help="state partitions of the window aggregate (first run only)")
     return p
 
 
@@ -53,7 +54,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     out = args.output.rstrip("/")
     paths = job.SensorStreamPaths(f"{out}/enriched", f"{out}/aggregated", args.checkpoints or f"{out}/checkpoints")
     trigger = job.Trigger(available_now=args.available_now, interval=args.interval)
-    queries = job.start_sensor_stream(records, paths, trigger, quarantine=args.quarantine)
+    queries = job.start_sensor_stream(records, paths, trigger, quarantine=args.quarantine, partitions=args.state_partitions)
     job.await_queries(queries)
     job.report_late_rows(queries[1], "aggregated")
 

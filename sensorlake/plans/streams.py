@@ -34,12 +34,17 @@ def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     )
 
 
+def _cores(df: DataFrame) -> int:
+    """State partitions for a bounded run: one per core of the cluster."""
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def _bounded(df: DataFrame, work: str, name: str = "out", label: str | None = None) -> DataFrame:
     """Append a stream to ``work/name`` as a bounded catch-up run and read the result back.
 
     With ``label`` the number of rows dropped as late is reported under that label.
     """
-    query = job.append_parquet(df, f"{work}/{name}", f"{work}/checkpoints/{name}", Trigger())
+    query = job.append_parquet(df, f"{work}/{name}", f"{work}/checkpoints/{name}", Trigger(), partitions=_cores(df))
     job.await_queries([query])
     if label:
         job.report_late_rows(query, label)
@@ -83,7 +88,7 @@ def sensor_stream_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job as a bounded run: returns the final enriched table."""
     work = run_dir(spark, "sensor_stream_run")
     paths = SensorStreamPaths(f"{work}/enriched", f"{work}/aggregated", f"{work}/checkpoints")
-    job.await_queries(job.start_sensor_stream(topic_stream(spark, data_dir), paths))
+    job.await_queries(job.start_sensor_stream(topic_stream(spark, data_dir), paths, partitions=spark.sparkContext.defaultParallelism))
     return spark.read.parquet(paths.enriched)
 
 
@@ -91,8 +96,10 @@ def backfill_available_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on every record available now, then stop; a second run finds nothing new."""
     work = run_dir(spark, "backfill_available_now")
     paths = SensorStreamPaths(f"{work}/enriched", f"{work}/aggregated", f"{work}/checkpoints")
+    cores = spark.sparkContext.defaultParallelism
     for _ in range(2):
-        job.await_queries(job.start_sensor_stream(topic_stream(spark, data_dir), paths, Trigger(available_now=True)))
+        queries = job.start_sensor_stream(topic_stream(spark, data_dir), paths, Trigger(available_now=True), partitions=cores)
+        job.await_queries(queries)
     return spark.read.parquet(paths.enriched)
 
 
@@ -105,10 +112,10 @@ def stream_resume(spark: SparkSession, data_dir: str, files: int = 8, stop_after
     paths = SensorStreamPaths(f"{work}/enriched", f"{work}/aggregated", f"{work}/checkpoints")
     parallelism = spark.sparkContext.defaultParallelism
     source = topic.read_topic_stream(spark, path=landed, max_files_per_trigger=1, min_partitions=parallelism)
-    queries = job.start_sensor_stream(source, paths, Trigger(available_now=False, interval="1 second"))
+    queries = job.start_sensor_stream(source, paths, Trigger(available_now=False, interval="1 second"), partitions=parallelism)
     job.stop_after_batches(queries, stop_after)
     source = topic.read_topic_stream(spark, path=landed, max_files_per_trigger=1, min_partitions=parallelism)
-    job.await_queries(job.start_sensor_stream(source, paths, Trigger(available_now=True)))
+    job.await_queries(job.start_sensor_stream(source, paths, Trigger(available_now=True), partitions=parallelism))
     return spark.read.parquet(paths.enriched)
 
 
@@ -153,7 +160,7 @@ def _complete_to_table(df: DataFrame, work: str, name: str) -> DataFrame:
     def replace(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
 
-    job.await_queries([job.run_batches(df, replace, f"{work}/checkpoints/{name}", Trigger(), "complete")])
+    job.await_queries([job.run_batches(df, replace, f"{work}/checkpoints/{name}", Trigger(), "complete", _cores(df))])
     return df.sparkSession.read.parquet(target)
 
 
@@ -214,7 +221,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str, files: int = 24) -> Dat
         .groupBy(*group)
         .agg(F.count(F.lit(1)).alias("rows_counted"))
     )
-    query = job.append_parquet(streamed, f"{work}/counted", f"{work}/checkpoints", Trigger())
+    query = job.append_parquet(streamed, f"{work}/counted", f"{work}/checkpoints", Trigger(), partitions=_cores(streamed))
     job.await_queries([query])
     job.report_late_rows(query, "stream_late_rows")
     final_watermark = query.lastProgress["eventTime"].get("watermark")

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterable
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -90,12 +91,41 @@ class Trigger:
         return writer.trigger(processingTime=self.interval)
 
 
-def append_parquet(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, name: str | None = None) -> StreamingQuery:
+@contextmanager
+def state_partitions(spark, partitions: int | None):
+    """Start streaming queries inside this block with ``partitions`` shuffle (state) partitions.
+
+    A streaming query takes the session's ``spark.sql.shuffle.partitions`` when it starts
+    and keeps it in its checkpoint; every micro-batch then maintains that many state-store
+    partitions. Sizing it to the state (for bounded runs: one per core) avoids paying for
+    hundreds of near-empty partitions per micro-batch. ``None`` leaves the session as is.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def append_parquet(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: Trigger,
+    name: str | None = None,
+    partitions: int | None = None,
+) -> StreamingQuery:
     """Append a stream to a Parquet table with its own checkpoint (exactly-once file sink)."""
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return trigger.apply(writer).start(path)
+    with state_partitions(df.sparkSession, partitions):
+        return trigger.apply(writer).start(path)
 
 
 def staged_stream(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, schema: T.StructType) -> tuple[DataFrame, StreamingQuery]:
@@ -137,6 +167,7 @@ def start_sensor_stream(
     trigger: Trigger = Trigger(),
     delay: str = WATERMARK_DELAY,
     quarantine: str | None = None,
+    partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start both outputs of the main job on a stream of topic records.
 
@@ -154,7 +185,11 @@ def start_sensor_stream(
     source = read_enriched_stream(records.sparkSession, paths.enriched)
     try:
         aggregated = append_parquet(
-            site_window_averages_stream(source, delay), paths.aggregated, f"{paths.checkpoints}/aggregated", trigger
+            site_window_averages_stream(source, delay),
+            paths.aggregated,
+            f"{paths.checkpoints}/aggregated",
+            trigger,
+            partitions=partitions,
         )
     except Exception:
         for q in (enriched, *extra):
@@ -216,7 +251,15 @@ def report_late_rows(query: StreamingQuery, label: str) -> int:
     return dropped
 
 
-def run_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger, output_mode: str = "append") -> StreamingQuery:
+def run_batches(
+    df: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    trigger: Trigger,
+    output_mode: str = "append",
+    partitions: int | None = None,
+) -> StreamingQuery:
     """Run ``handle(batch, batch_id)`` on every micro-batch with a checkpoint."""
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
-    return trigger.apply(writer).start()
+    with state_partitions(df.sparkSession, partitions):
+        return trigger.apply(writer).start()
