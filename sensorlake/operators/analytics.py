@@ -446,3 +446,30 @@ def sensor_reporting_gaps(enriched: DataFrame, minutes: int = 10) -> DataFrame:
         F.col("timestamp").alias("gap_end"),
         gap.alias("gap_minutes"),
     )
+
+
+def sensor_sessions(enriched: DataFrame, gap: str = "10 minutes") -> DataFrame:
+    """Reporting sessions per sensor: runs of readings with no silence of ``gap`` or more.
+
+    Built on ``session_window``, so it runs on batches and, with a watermark on
+    ``timestamp``, on streams, where each session is emitted once the watermark passes its
+    end (last reading plus the gap).
+
+    The start and end are computed from the aggregated first and last reading rather than
+    read from the session key: they are the same values, but a later filter on them can
+    then not be pushed below the aggregation, where it would cut sessions before they
+    are merged.
+    """
+    timed = enriched.where(F.col("timestamp").isNotNull())
+    return (
+        timed.groupBy("SensorId", F.session_window("timestamp", gap))
+        .agg(F.count(F.lit(1)).alias("readings"), F.min("timestamp").alias("first_reading"), F.max("timestamp").alias("last_reading"))
+        .select(
+            "SensorId",
+            F.col("first_reading").alias("session_start"),
+            (F.col("last_reading") + F.expr(f"INTERVAL {gap}")).alias("session_end"),
+            "readings",
+            "first_reading",
+            "last_reading",
+        )
+    )

@@ -247,3 +247,10 @@ def stream_late_rows(spark: SparkSession, data_dir: str, files: int = 24) -> Dat
     late = spark.read.parquet(target)
     print(f"stream_late_rows: {late.agg(F.sum('rows_dropped')).first()[0] or 0} readings dropped as late")
     return late
+
+
+def stream_sensor_sessions(spark: SparkSession, data_dir: str, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Per-sensor reporting sessions (split by ten minutes of silence), each emitted once closed."""
+    work = run_dir(spark, "stream_sensor_sessions")
+    enriched = job.enriched_stream(topic_stream(spark, data_dir)).withWatermark("timestamp", delay)
+    return _bounded(analytics.sensor_sessions(enriched), work, label="stream_sensor_sessions")

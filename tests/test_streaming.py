@@ -171,3 +171,13 @@ def test_landed_files_replay_in_range_order(spark, data_root, scratch):
     parts = sorted(n for n in os.listdir(folder) if n.startswith("part-"))
     times = [os.path.getmtime(os.path.join(folder, n)) for n in parts]
     assert times == sorted(times) and len(set(times)) == len(times)
+
+
+def test_stream_sessions_are_closed_batch_sessions(spark, data_root):
+    from sensorlake.operators import analytics
+
+    data_dir = f"{data_root}/sf0.001"
+    enriched = messages.enriched(spark, data_dir, keep=())
+    latest = enriched.agg(F.max("timestamp")).first()[0] - dt.timedelta(seconds=10)
+    batch = analytics.sensor_sessions(enriched).where(F.col("session_end") <= F.lit(latest))
+    assert normalize(streams.stream_sensor_sessions(spark, data_dir).collect()) == normalize(batch.collect())
