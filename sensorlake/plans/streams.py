@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import analytics, correlate, decode, feed, quality
-from sensorlake.schema import AIR, WATERMARK_DELAY, WEATHER
+from sensorlake.schema import AIR, TOPIC_SCHEMA, WATERMARK_DELAY, WEATHER
 from sensorlake.session import run_dir
 from sensorlake.sources import topic
 from sensorlake.sources.tables import table_path
@@ -198,10 +198,10 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bounded(stream_dedupe.drop_resends(decoded), work, "kept")
 
 
-def stream_late_rows(spark: SparkSession, data_dir: str, files: int = 24) -> DataFrame:
+def stream_late_rows(spark: SparkSession, data_dir: str, slice_seconds: int = 3600) -> DataFrame:
     """Readings the streaming window averages dropped as too late, per window, site and type.
 
-    The topic is replayed in arrival order, one slice of arrival time per micro-batch, so
+    The topic is replayed in arrival order, one hour of arrival time per micro-batch, so
     records that arrive after their windows closed meet Spark's own late-data filter. A
     watermarked streaming count per (window, site, sensor type), with one watermark per
     type as in the window averages, is compared with the batch count of the same rows:
@@ -211,10 +211,10 @@ def stream_late_rows(spark: SparkSession, data_dir: str, files: int = 24) -> Dat
     work = run_dir(spark, "stream_late_rows")
     landed = f"{work}/topic"
     records = topic.read_topic(spark, path=table_path(data_dir, MESSAGES))
-    topic.land_records(records, landed, files, order_by=("timestamp", "partition", "offset"))
+    topic.land_records_by_arrival(records, landed, slice_seconds)
     source = topic.read_topic_stream(
         spark, path=landed, max_files_per_trigger=1, min_partitions=spark.sparkContext.defaultParallelism
-    )
+    ).select(*TOPIC_SCHEMA.fieldNames())
     group = ["window", "lat", "lon", "SensorType"]
     streamed = (
         correlate.sliding_windows(job.watermarked_sides(job.enriched_stream(source)))

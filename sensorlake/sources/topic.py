@@ -9,6 +9,7 @@ files to it. The same decoding and streaming code runs on either.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.schema import TOPIC_SCHEMA
 
@@ -121,9 +122,49 @@ def land_records(
         fs.setTimes(part, stamp, stamp)
 
 
+def land_records_by_arrival(records: DataFrame, path: str, slice_seconds: int = 3600) -> None:
+    """Copy topic records into a file-backed topic with one file per fixed slice of arrival time.
+
+    Slice ``k`` holds the records that arrived in ``[k * slice_seconds, (k + 1) *
+    slice_seconds)`` since the epoch, in its own folder ``arrival_slice=k``; the files'
+    modification times follow the slices, so a file stream source reading one file per
+    trigger replays the topic in arrival order, one slice per micro-batch, the same way
+    on every run.
+    """
+    width = slice_seconds * 1_000_000
+    us = F.unix_micros("timestamp")
+    sliced = records.select(*TOPIC_SCHEMA.fieldNames()).withColumn(
+        "arrival_slice", ((us - F.pmod(us, F.lit(width))) / width).cast("long")
+    )
+    sliced.repartition("arrival_slice").sortWithinPartitions("timestamp", "partition", "offset").write.mode(
+        "errorifexists"
+    ).partitionBy("arrival_slice").parquet(path)
+    spark = records.sparkSession
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    folders = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith("arrival_slice=")]
+    folders.sort(key=lambda p: int(p.getName().split("=", 1)[1]))
+    files = []
+    for folder in folders:
+        files.extend(sorted((s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")), key=lambda p: p.getName()))
+    base = max([s.getModificationTime() for s in fs.listStatus(root)] + [0])
+    for i, part in enumerate(files):
+        stamp = base + (i + 1) * 1000
+        fs.setTimes(part, stamp, stamp)
+
+
 def arrival(records: DataFrame) -> DataFrame:
     """Topic records with the broker time renamed ``arrival``, keeping the other columns."""
     return records.withColumnRenamed("timestamp", "arrival")
 
 
-__all__ = ["DEFAULT_TOPIC", "arrival", "land_records", "publish", "read_topic", "read_topic_stream", "stream_path"]
+__all__ = [
+    "DEFAULT_TOPIC",
+    "arrival",
+    "land_records",
+    "land_records_by_arrival",
+    "publish",
+    "read_topic",
+    "read_topic_stream",
+    "stream_path",
+]

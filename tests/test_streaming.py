@@ -158,8 +158,11 @@ def test_main_job_outputs_agree(spark, data_root):
 
 def test_late_rows_report(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
-    assert streams.stream_late_rows(spark, data_dir, files=1).count() == 0
-    report = streams.stream_late_rows(spark, data_dir, files=12).collect()
+    # One slice spanning all arrivals is one micro-batch: nothing can be late.
+    assert streams.stream_late_rows(spark, data_dir, slice_seconds=10 * 365 * 86400).count() == 0
+    report = streams.stream_late_rows(spark, data_dir).collect()
+    again = streams.stream_late_rows(spark, data_dir).collect()
+    assert normalize(report) == normalize(again)
     assert all(r.rows_dropped == r.rows_in_table - r.rows_counted and 0 < r.rows_dropped <= r.rows_in_table for r in report)
     assert {r.SensorType for r in report} <= {"air_quality", "weather"}
 
