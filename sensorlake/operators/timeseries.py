@@ -19,6 +19,20 @@ def _bucket(us: Column, bucket_us: int) -> Column:
     return ((us - F.pmod(us, F.lit(bucket_us))) / bucket_us).cast("long")
 
 
+def _bucket_width(df: DataFrame, key: str, us: Column, base_us: int, rows_per_bucket: int) -> DataFrame:
+    """Per key, a bucket width (microseconds) that keeps about ``rows_per_bucket`` rows per bucket.
+
+    Keys whose rows are sparse keep ``base_us``; a key with many rows gets narrower buckets
+    in proportion to its row count over its time span, so a task's share stays bounded
+    however much one key sends. One row per key; AQE broadcasts it when small.
+    """
+    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_lo"), F.max(us).alias("_hi"))
+    needed = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
+    spread_width = F.floor((F.col("_hi") - F.col("_lo") + 1) / needed)
+    width = F.least(F.lit(base_us), F.greatest(F.lit(1), spread_width)).cast("long")
+    return stats.select(key, width.alias("_w"))
+
+
 def latest_earlier(
     df: DataFrame,
     key: str,
@@ -26,15 +40,20 @@ def latest_earlier(
     value: Column,
     out: str,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """Add ``out``: struct(t, v) of the same key's latest strictly earlier row with a non-NULL value.
 
     ``t`` is the earlier row's time in microseconds and ``v`` its value; among rows sharing
-    that time the greatest value wins. NULL when there is none.
+    that time the greatest value wins. NULL when there is none. Buckets are
+    ``bucket_seconds`` wide, narrower for keys with more than ``rows_per_bucket`` rows in
+    such a bucket.
     """
     bucket_us = bucket_seconds * 1_000_000
     us = F.unix_micros(F.col(time_col))
-    rows = df.withColumn("_t", us).withColumn("_b", _bucket(us, bucket_us)).withColumn("_v", value)
+    widths = _bucket_width(df, key, us, bucket_us, rows_per_bucket)
+    rows = df.withColumn("_t", us).join(widths, key).withColumn("_v", value)
+    rows = rows.withColumn("_b", ((F.col("_t") - F.pmod(F.col("_t"), F.col("_w"))) / F.col("_w")).cast("long"))
     candidate = F.when(F.col("_v").isNotNull(), F.struct(F.col("_t").alias("t"), F.col("_v").alias("v")))
     inside = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_inside", F.max(candidate).over(inside))
@@ -42,7 +61,7 @@ def latest_earlier(
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(key, "_b", F.max("_last").over(earlier).alias("_carry"))
     joined = rows.join(carry, [key, "_b"], "left")
-    return joined.withColumn(out, F.coalesce("_inside", "_carry")).drop("_t", "_b", "_v", "_inside", "_carry")
+    return joined.withColumn(out, F.coalesce("_inside", "_carry")).drop("_t", "_b", "_v", "_w", "_inside", "_carry")
 
 
 def trailing_window_stats(

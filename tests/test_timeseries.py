@@ -21,11 +21,11 @@ def _rows(seed: int, n: int = 300):
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_latest_earlier_matches_brute_force(spark, seed):
+@pytest.mark.parametrize("seed, rows_per_bucket", [(1, 1_000_000), (2, 1_000_000), (3, 1_000_000), (4, 5), (5, 1)])
+def test_latest_earlier_matches_brute_force(spark, seed, rows_per_bucket):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, "k string, t timestamp, v double")
-    out = latest_earlier(df, "k", "t", F.col("v"), "prev", bucket_seconds=7).select(
+    out = latest_earlier(df, "k", "t", F.col("v"), "prev", bucket_seconds=7, rows_per_bucket=rows_per_bucket).select(
         "k", "t", "v", F.col("prev.t").alias("pt"), F.col("prev.v").alias("pv")
     )
     got = sorted(((r.k, r.t, r.v, r.pt, r.pv) for r in out.collect()), key=repr)
