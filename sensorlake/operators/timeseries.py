@@ -73,19 +73,27 @@ def trailing_window_stats(
     count_out: str,
     avg_out: str,
     bucket_seconds: int = 3600,
+    rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """For each row: count and mean of the key's values with time in (time - window, time].
 
-    Rows are bucketed by time (buckets at least as long as the window). Each row is
-    processed in its own bucket, and rows in the last window-length of a bucket are also
-    lent to the next bucket as context, so every frame lies inside one (key, bucket)
-    partition while only a window/bucket share of the rows is shuffled twice.
+    Two exact methods. When no key has more than ``rows_per_bucket`` rows in any
+    ``bucket_seconds`` bucket (checked with one aggregation), rows are bucketed by time and
+    those near a bucket's end are lent to the next bucket, so each frame is a range window
+    inside one (key, bucket) partition. Beyond that bound the frame is computed as the
+    difference of running totals over buckets that narrow with the key's volume, so no
+    task ever holds more than a bounded slice of one key.
     """
     if bucket_seconds < window_seconds:
         raise ValueError("buckets must be at least as long as the window")
-    width = window_seconds * 1_000_000
-    bucket_us = bucket_seconds * 1_000_000
     us = F.unix_micros(F.col(time_col))
+    bucket_us = bucket_seconds * 1_000_000
+    heaviest = (
+        df.groupBy(key, _bucket(us, bucket_us).alias("_b")).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    )
+    if heaviest is not None and heaviest > rows_per_bucket:
+        return _trailing_by_prefix(df, key, time_col, value_col, window_seconds, count_out, avg_out, rows_per_bucket=rows_per_bucket)
+    width = window_seconds * 1_000_000
     rows = df.withColumn("_t", us).withColumn("_b", _bucket(us, bucket_us))
     near_end = F.col("_t") > (F.col("_b") + 1) * bucket_us - width
     copies = F.when(near_end, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
@@ -99,3 +107,70 @@ def trailing_window_stats(
         .where(F.col("_own"))
         .drop("_t", "_b", "_own")
     )
+
+
+def _trailing_by_prefix(
+    df: DataFrame,
+    key: str,
+    time_col: str,
+    value_col: str,
+    window_seconds: int,
+    count_out: str,
+    avg_out: str,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    rows_per_bucket: int = 1_000_000,
+) -> DataFrame:
+    """Trailing count and mean as the difference of running totals (any key volume).
+
+    The frame is the difference of two running totals: everything up to ``time`` minus
+    everything up to ``time - window``. Rows are first reduced to one point per (key,
+    time); every point also places a probe at ``time - window``. Points and probes are
+    bucketed by time per key (narrower buckets for heavier keys), running totals are
+    taken inside each bucket and carried across buckets through a small per-bucket table,
+    and each point's total at its probe is subtracted from its own. No task ever holds
+    more than one bucket of one key, whatever the window length.
+    """
+    width = window_seconds * 1_000_000
+    us = F.unix_micros(F.col(time_col))
+    points = df.groupBy(key, us.alias("_t")).agg(F.count(value_col).alias("_m"), F.sum(value_col).alias("_s"))
+    data = points.select(key, "_t", F.col("_t").alias("_origin"), "_m", "_s", F.lit(0).alias("_kind"))
+    probes = points.select(
+        key,
+        (F.col("_t") - width).alias("_t"),
+        F.col("_t").alias("_origin"),
+        F.lit(0).cast("long").alias("_m"),
+        F.lit(0.0).alias("_s"),
+        F.lit(1).alias("_kind"),
+    )
+    widths = _bucket_width(points, key, F.col("_t"), bucket_seconds * 1_000_000, max(1, rows_per_bucket // 2))
+    events = data.unionByName(probes).join(widths, key)
+    events = events.withColumn("_b", ((F.col("_t") - F.pmod(F.col("_t"), F.col("_w"))) / F.col("_w")).cast("long"))
+    # Points sort before probes at the same time, so a probe's total includes them.
+    upto = Window.partitionBy(key, "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = events.groupBy(key, "_b").agg(F.sum("_m").alias("_bm"), F.sum("_s").alias("_bs"))
+    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(
+        key,
+        "_b",
+        F.coalesce(F.sum("_bm").over(before), F.lit(0)).alias("_pm"),
+        F.coalesce(F.sum("_bs").over(before), F.lit(0.0)).alias("_ps"),
+    )
+    running = (
+        events.withColumn("_cm", F.sum("_m").over(upto))
+        .withColumn("_cs", F.sum("_s").over(upto))
+        .join(carry, [key, "_b"])
+        .select(key, "_origin", "_kind", (F.col("_cm") + F.col("_pm")).alias("_n"), (F.col("_cs") + F.col("_ps")).alias("_sum"))
+    )
+    is_point = F.col("_kind") == 0
+    frames = running.groupBy(key, "_origin").agg(
+        F.max(F.when(is_point, F.col("_n"))).alias("_n1"),
+        F.max(F.when(~is_point, F.col("_n"))).alias("_n0"),
+        F.max(F.when(is_point, F.col("_sum"))).alias("_s1"),
+        F.max(F.when(~is_point, F.col("_sum"))).alias("_s0"),
+    ).select(
+        key,
+        "_origin",
+        (F.col("_n1") - F.col("_n0")).alias(count_out),
+        F.try_divide(F.col("_s1") - F.col("_s0"), F.col("_n1") - F.col("_n0")).alias(avg_out),
+    )
+    return df.withColumn("_origin", us).join(frames, [key, "_origin"]).drop("_origin")

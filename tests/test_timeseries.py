@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.operators.timeseries import latest_earlier, trailing_window_stats
+from sensorlake.operators.timeseries import _trailing_by_prefix, latest_earlier, trailing_window_stats
 
 BASE = dt.datetime(2026, 6, 1, 0, 0, 0)
 
@@ -41,11 +41,18 @@ def test_latest_earlier_matches_brute_force(spark, seed, rows_per_bucket):
     assert got == sorted(expected, key=repr)
 
 
-@pytest.mark.parametrize("seed", [4, 5])
-def test_trailing_window_matches_brute_force(spark, seed):
+@pytest.mark.parametrize(
+    "seed, method, rows_per_bucket",
+    [(4, "lend", 1_000_000), (5, "lend", 3), (6, "prefix", 1_000_000), (7, "prefix", 3), (8, "prefix", 1)],
+)
+def test_trailing_window_matches_brute_force(spark, seed, method, rows_per_bucket):
     rows = [(k, t, v) for k, t, v in _rows(seed) if v is not None]
     df = spark.createDataFrame(rows, "k string, t timestamp, v double")
-    out = trailing_window_stats(df, "k", "t", "v", 30, "n", "m", bucket_seconds=60)
+    if method == "lend":
+        # With 3 rows per bucket allowed the size check picks the prefix method instead.
+        out = trailing_window_stats(df, "k", "t", "v", 30, "n", "m", bucket_seconds=60, rows_per_bucket=rows_per_bucket)
+    else:
+        out = _trailing_by_prefix(df, "k", "t", "v", 30, "n", "m", bucket_seconds=7, rows_per_bucket=rows_per_bucket)
     got = sorted(((r.k, r.t, r.v, r.n, round(r.m, 9)) for r in out.collect()), key=repr)
     expected = []
     for k, t, v in rows:
