@@ -26,12 +26,12 @@ class Scratch:
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Ids and texts with a key for joins: ``doc_id, text, row_key``.
+def texts(docs: DataFrame, id_col: str, text_col: str, *others: str) -> DataFrame:
+    """Ids and texts with a key for joins: ``doc_id, text, row_key``, then ``others``.
 
     The key depends on both id and text, so rows without an id, or with an id that another
     text has too, stay apart; only equal rows share a key, and they have equal results.
     """
     return docs.select(
-        F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")
+        F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), *others
     ).withColumn("row_key", F.xxhash64("doc_id", "text"))
