@@ -8,15 +8,18 @@ left. That gives each word the merges it would get by itself.
 
 from __future__ import annotations
 
+import functools
 import heapq
+import itertools
 import json
 import os
+import re
+import sys
 import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,27 @@ def _byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+#: Texts whose characters all lie below this one are split by short expressions, which is faster.
+_COMMON = 0x250
+_rare = re.compile(f"[^\\x00-\\u{_COMMON - 1:04x}]").search
+
+
+def _category(letter: str, end: int) -> str:
+    """The characters of a Unicode category below ``end``, as ranges for a bracket expression."""
+    ranges: list[list[int]] = []
+    for point in range(end):
+        if unicodedata.category(chr(point))[0] == letter:
+            if ranges and ranges[-1][1] == point - 1:
+                ranges[-1][1] = point
+            else:
+                ranges.append([point, point])
+    return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in ranges)
+
+
+#: Unicode's white space; the standard expressions count a few control characters more.
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
 def ragged(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The stretches ``values[start : start + size]`` end to end."""
     total = int(sizes.sum())
@@ -60,11 +84,16 @@ class WordEncoder:
         self.pair_codes = codes[self.pair_rank]
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.names = {i: x for x, i in vocab.items()} | {i: x for x, i in self.special.items()}
-        self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
+        self.split_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         splitter = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.find_words = regex.compile(splitter.replace(r"\s", r"\p{White_Space}")).findall
+        self.find_common, self.find_any = (self._finder(splitter, end) for end in (_COMMON, sys.maxunicode + 1))
         self._forget()
 
+    @staticmethod
+    def _finder(splitter: str, end: int):
+        letters, numbers = _category("L", end), _category("N", end)
+        return re.compile(splitter.replace(r"\s", _WHITE).replace(r"\p{L}", letters).replace(r"\p{N}", numbers)).findall
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {x: i for i, x in enumerate(self.special)}
         self.ids = np.array(list(self.special.values()), dtype=np.int32)
@@ -80,7 +109,8 @@ class WordEncoder:
     def _plain_words(self, text: str) -> list[str]:
         text = unicodedata.normalize("NFC", text)
         # A final sigma is an ordinary one here, as each letter is lowered by itself.
-        return self.find_words(text.replace("Σ", "σ").lower())
+        text = text.replace("Σ", "σ").lower()
+        return self.find_any(text) if _rare(text) else self.find_common(text)
 
     def learn(self, words: set[str]) -> None:
         """Encode words that aren't known yet."""
@@ -167,10 +197,10 @@ class WordEncoder:
         """Token ids of all texts end to end, and how many each text has."""
         split = [self.words(text) for text in batch]
         self.learn(set().union(*split))
-        known = self.known
-        words = np.fromiter((known[w] for text in split for w in text), dtype=np.int64)
+        words = np.array(list(map(self.known.__getitem__, itertools.chain.from_iterable(split))), dtype=np.int64)
         sizes = self.sizes[words]
-        totals = np.concatenate(([0], np.cumsum(sizes)))[np.concatenate(([0], np.cumsum([len(x) for x in split])))]
+        edges = np.cumsum([0, *map(len, split)])
+        totals = np.concatenate(([0], np.cumsum(sizes)))[edges]
         return ragged(self.ids, self.starts[words], sizes), np.diff(totals)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -178,9 +208,15 @@ class WordEncoder:
         return " ".join(map(self.names.__getitem__, ids.tolist()))
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """A worker process keeps its encoder, and the words it knows, from task to task."""
+    return WordEncoder(definition)
+
+
 def _encode(definition: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = _encoder(definition)
         for batch in batches:
             for row, end, _, _ in hashing.text_groups(batch.column("text"), 16 << 20):
                 part = batch.slice(row, end - row)
@@ -196,7 +232,7 @@ def _encode(definition: str):
 
 def _decode(definition: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = _encoder(definition)
         for batch in batches:
             ids = batch.column("token_ids")
             values, edges = np.asarray(ids.flatten()), np.concatenate(([0], np.cumsum(np.asarray(ids.value_lengths().fill_null(0)))))
