@@ -10,11 +10,9 @@ from __future__ import annotations
 
 import functools
 import heapq
-import itertools
 import json
 import os
 import re
-import sys
 import unicodedata
 from collections.abc import Iterator
 
@@ -23,14 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import hashing
+from sensorlake.llm import hashing, pieces
 from sensorlake.llm.scratch import texts
 from sensorlake.sources.tables import read_table
 
-#: A task forgets the words it has encoded beyond this many; it affects speed alone.
-REMEMBERED_WORDS = 400_000
-
-
 def _byte_characters() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -38,34 +32,10 @@ def _byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
-#: Texts whose characters all lie below this one are split by short expressions, which is faster.
-_COMMON = 0x250
-_rare = re.compile(f"[^\\x00-\\u{_COMMON - 1:04x}]").search
-
-
-def _category(letter: str, end: int) -> str:
-    """The characters of a Unicode category below ``end``, as ranges for a bracket expression."""
-    ranges: list[list[int]] = []
-    for point in range(end):
-        if unicodedata.category(chr(point))[0] == letter:
-            if ranges and ranges[-1][1] == point - 1:
-                ranges[-1][1] = point
-            else:
-                ranges.append([point, point])
-    return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in ranges)
-
-
 #: Unicode's white space; the standard expressions count a few control characters more.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
-def ragged(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The stretches ``values[start : start + size]`` end to end."""
-    total = int(sizes.sum())
-    shift = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-    return values[shift + np.arange(total)]
-
-
 class WordEncoder:
     """Encodes and decodes as the vocabulary file's own library does, without added special tokens."""
 
@@ -81,24 +51,15 @@ class WordEncoder:
         codes = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs], dtype=np.int64)
         self.merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int32)
         self.pair_rank = np.argsort(codes, kind="stable")
-        self.pair_codes = codes[self.pair_rank]
+        self.codes, self.pair_codes = codes, codes[self.pair_rank]
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.names = {i: x for x, i in vocab.items()} | {i: x for x, i in self.special.items()}
         self.split_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         splitter = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.find_common, self.find_any = (self._finder(splitter, end) for end in (_COMMON, sys.maxunicode + 1))
-        self._forget()
-
-    @staticmethod
-    def _finder(splitter: str, end: int):
-        letters, numbers = _category("L", end), _category("N", end)
-        return re.compile(splitter.replace(r"\s", _WHITE).replace(r"\p{L}", letters).replace(r"\p{N}", numbers)).findall
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {x: i for i, x in enumerate(self.special)}
-        self.ids = np.array(list(self.special.values()), dtype=np.int32)
-        self.starts = np.arange(len(self.ids))
-        self.sizes = np.ones(len(self.ids), dtype=np.int64)
+        for name, members in ((r"\s", _WHITE), (r"\p{L}", pieces.category("L")), (r"\p{N}", pieces.category("N"))):
+            splitter = splitter.replace(name, members)
+        self.find_words = re.compile(splitter).findall
+        self.table = pieces.PieceTable(self._encode_words)
 
     def words(self, text: str) -> list[str]:
         """The text's words in order; special tokens stay whole."""
@@ -109,23 +70,16 @@ class WordEncoder:
     def _plain_words(self, text: str) -> list[str]:
         text = unicodedata.normalize("NFC", text)
         # A final sigma is an ordinary one here, as each letter is lowered by itself.
-        text = text.replace("Σ", "σ").lower()
-        return self.find_any(text) if _rare(text) else self.find_common(text)
-
-    def learn(self, words: set[str]) -> None:
-        """Encode words that aren't known yet."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self._forget()
-        new = [w for w in words if w not in self.known]
-        if not new:
-            return
-        pieces = [w.encode() for w in new]
-        ids, sizes = self._merge(np.frombuffer(b"".join(pieces), dtype=np.uint8), np.array([len(x) for x in pieces]))
-        base = len(self.known)
-        self.known.update(zip(new, range(base, base + len(new))))
-        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(sizes) - sizes))
-        self.sizes = np.concatenate((self.sizes, sizes))
-        self.ids = np.concatenate((self.ids, ids))
+        return self.find_words(text.replace("Σ", "σ").lower())
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ordinary = [word.encode() for word in words if word not in self.special]
+        ids, sizes = self._merge(np.frombuffer(b"".join(ordinary), dtype=np.uint8), np.array([len(x) for x in ordinary], dtype=np.int64))
+        if len(ordinary) == len(words):
+            return ids, sizes
+        parts = iter(np.split(ids, np.cumsum(sizes)[:-1]))
+        each = [np.array([self.special[w]], np.int32) if w in self.special else next(parts) for w in words]
+        return np.concatenate(each), np.array([len(x) for x in each])
 
     def _merge(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ends = np.cumsum(lengths)
@@ -138,6 +92,8 @@ class WordEncoder:
         after[ends - 1] = n
         before[ends - lengths] = n
         alive = np.ones(n, dtype=bool)
+        fresh = np.zeros(n + 1, dtype=bool)
+        fresh[n] = True
         positions: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
 
@@ -148,7 +104,7 @@ class WordEncoder:
             at = np.minimum(np.searchsorted(self.pair_codes, codes), len(self.pair_codes) - 1)
             good = (self.pair_codes[at] == codes) & (b >= 0) & (a >= 0)
             ranks, left = self.pair_rank[at[good]], left[good]
-            order = np.argsort(ranks, kind="stable")
+            order = np.argsort(ranks)
             ranks, left = ranks[order], left[order]
             cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
             bounds = [0, *cuts.tolist(), len(ranks)]
@@ -161,13 +117,13 @@ class WordEncoder:
                     positions[rank].append(left[i:j])
 
         index(np.arange(n))
-        codes_by_rank = np.empty(len(self.pair_codes), dtype=np.int64)
-        codes_by_rank[self.pair_rank] = self.pair_codes
         while active:
             rank = heapq.heappop(active)
             lists = positions.pop(rank)
             left = lists[0] if len(lists) == 1 else np.unique(np.concatenate(lists))
-            a, b = int(codes_by_rank[rank] >> 32), int(codes_by_rank[rank] & 0xFFFFFFFF)
+            if len(lists) == 1 and int(self.codes[rank] >> 32) == int(self.codes[rank] & 0xFFFFFFFF):
+                left = np.sort(left)
+            a, b = int(self.codes[rank] >> 32), int(self.codes[rank] & 0xFFFFFFFF)
             left = left[alive[left]]
             left = left[(symbol[left] == a) & (symbol[after[left]] == b)]
             if a == b and len(left) > 1:
@@ -181,7 +137,10 @@ class WordEncoder:
             inner = after[left] < n
             before[after[left][inner]] = left[inner]
             previous = before[left]
-            index(np.unique(np.concatenate((left, previous[previous < n]))) if len(left) > 1 else np.append(left, previous[previous < n]))
+            fresh[left] = True
+            previous = previous[~fresh[previous]]
+            fresh[left] = False
+            index(np.concatenate((left, previous)))
         word_of = np.repeat(np.arange(len(lengths)), lengths)
         return symbol[:n][alive].astype(np.int32), np.bincount(word_of[alive], minlength=len(lengths))
 
@@ -195,13 +154,24 @@ class WordEncoder:
 
     def encode(self, batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts end to end, and how many each text has."""
-        split = [self.words(text) for text in batch]
-        self.learn(set().union(*split))
-        words = np.array(list(map(self.known.__getitem__, itertools.chain.from_iterable(split))), dtype=np.int64)
-        sizes = self.sizes[words]
-        edges = np.cumsum([0, *map(len, split)])
-        totals = np.concatenate(([0], np.cumsum(sizes)))[edges]
-        return ragged(self.ids, self.starts[words], sizes), np.diff(totals)
+        common = pieces.are_common(batch)
+        if common.all():
+            points = pieces.code_points("".join(batch).lower())
+            first = np.cumsum([0, *map(len, batch)])
+            starts, ends = pieces.word_pieces(points, first)
+            ids, sizes = self.table.look_up(points, starts, ends)
+            totals = np.concatenate(([0], np.cumsum(sizes)))[np.searchsorted(starts, first)]
+            return ids, np.diff(totals)
+        if len(batch) > 1:
+            # Few texts have rare characters; they go one by one, what lies between them together.
+            cuts = np.flatnonzero(np.diff(common.astype(np.int8), prepend=1) | ~common)
+            bounds = [0, *cuts[cuts > 0].tolist(), len(batch)]
+            done = [self.encode(batch[i:j]) for i, j in zip(bounds[:-1], bounds[1:])]
+            return np.concatenate([x for x, _ in done]), np.concatenate([x for _, x in done])
+        words = self.words(batch[0])
+        edges = np.cumsum([0, *map(len, words)])
+        ids, _ = self.table.look_up(pieces.code_points("".join(words)), edges[:-1], edges[1:])
+        return ids, np.array([len(ids)])
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens as the vocabulary writes them, joined by blanks; the file names no other decoder."""
@@ -218,7 +188,7 @@ def _encode(definition: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
-            for row, end, _, _ in hashing.text_groups(batch.column("text"), 16 << 20):
+            for row, end, _, _ in hashing.text_groups(batch.column("text"), 4 << 20):
                 part = batch.slice(row, end - row)
                 ids, sizes = encoder.encode(part.column("text").fill_null("").to_pylist())
                 offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
