@@ -153,7 +153,7 @@ def join_words(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends:
     step = np.zeros(len(data) + 2, dtype=np.int8)
     stops = ends[chosen] + ~last_of_text
     step[starts[chosen]] += 1
-    np.subtract.at(step, stops, 1)
+    step[stops] -= 1
     inside = np.cumsum(step[: len(data)], dtype=np.int8) > 0
     spaced = data.copy()
     spaced[ends[chosen][~last_of_text]] = 32
