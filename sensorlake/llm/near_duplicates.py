@@ -149,8 +149,8 @@ def link_near_duplicates(
     Similarity is the size of the intersection over that of the union; A-Z count as a-z. Returns
     ``doc_id, row_key, n_shingles, component_id, kept`` for each row of ``docs``: the set's size, the
     least id that links lead to (its own included), and whether the row is the one that stands for
-    its component. A null or blank text has no shingles and stays alone. Of equal rows, or rows
-    without an id that are alike, all have the same verdict. Other columns are ignored.
+    its component. A null or blank text has no shingles and stays alone. Equal rows have the same
+    verdict. Other columns are ignored.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-duplicates")
@@ -165,7 +165,7 @@ def link_near_duplicates(
         signed.where("node is not null")
         .groupBy("node")
         .agg(
-            F.min("doc_id").alias("least_id"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("least"),
             F.min("row_key").alias("row_key"),
             F.any_value("n_shingles").alias("n_shingles"),
             F.any_value("sketch").alias("sketch"),
@@ -227,15 +227,17 @@ def link_near_duplicates(
     more = scratch.keep(_confirm(later, sets, percent), "more")
     groups = components(groups.union(more), scratch, "all")
 
-    named = nodes.select("node", "least_id").join(groups.withColumnRenamed("a", "node"), "node", "left")
-    named = named.select("node", "least_id", F.coalesce("b", "node").alias("group"))
-    least = named.groupBy("group").agg(F.min("least_id").alias("component_id"))
-    found = named.join(least, "group").select("node", "component_id")
+    named = nodes.select("node", "least").join(groups.withColumnRenamed("a", "node"), "node", "left")
+    named = named.select("node", "least", F.coalesce("b", "node").alias("group"))
+    found = named.join(named.groupBy("group").agg(F.min("least").alias("keeper")), "group").select("node", "keeper")
+    alone = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     return (
         signed.select("doc_id", "row_key", "n_shingles", "node")
         .join(found, "node", "left")
-        .select("doc_id", "row_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .withColumn("keeper", F.coalesce("keeper", alone))
+        .select(
+            "doc_id", "row_key", "n_shingles", F.col("keeper.doc_id").alias("component_id"), (F.col("keeper") == alone).alias("kept")
+        )
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import hashing
-from sensorlake.llm.scratch import Scratch, texts
+from sensorlake.llm.scratch import Scratch, texts, with_row_keys
 from sensorlake.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -204,24 +204,29 @@ def find_personal_data(
     )
 
 
-def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-            parts, free = [], 0
-            for span in spans or []:
-                if span["start"] >= free:
-                    parts += [text[free : span["start"]], f"[{KINDS[span['kind']]}]"]
-                free = max(free, span["end"])
-            out.append(text if text is None else "".join([*parts, text[free:]]))
-        yield pa.RecordBatch.from_arrays([batch.column("row_key"), pa.array(out, pa.string())], names=["row_key", "redacted"])
-
-
-def redact(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``row_key, redacted``: texts with a label such as ``[email]`` in place of each span; where spans overlap, one label stands."""
-    rows = texts(docs, id_col, text_col).select("row_key", "text")
-    return rows.join(spans.select("row_key", "spans").dropDuplicates(["row_key"]), "row_key", "left").mapInArrow(
-        _redact, "row_key long, redacted string"
+def redact(docs: DataFrame, found: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with a label such as ``[email]`` in place of each span that ``found`` lists.
+
+    Where spans overlap, one label stands for all. Rows without spans, and other columns, stay as they are.
+    """
+    keyed, key = with_row_keys(docs, text_col=text_col)
+    spans = f"spans_{key}"
+    marked = found.where(F.size("spans") > 0).select(F.col("row_key").alias(key), F.col("spans").alias(spans)).dropDuplicates([key])
+    text, names = F.col(text_col), F.array(*map(F.lit, KINDS))
+
+    def step(done, span):
+        label = F.concat(F.lit("["), F.get(names, span["kind"]), F.lit("]"))
+        more = F.concat(done["out"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), label)
+        return F.struct(
+            F.when(span["start"] >= done["at"], more).otherwise(done["out"]).alias("out"), F.greatest(done["at"], span["end"]).alias("at")
+        )
+
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    redacted = F.aggregate(spans, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    return (
+        keyed.join(marked, key, "left")
+        .withColumn(text_col, F.when(F.col(spans).isNull(), text).otherwise(redacted))
+        .drop(key, spans)
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +37,22 @@ def texts(docs: DataFrame, id_col: str, text_col: str, *others: str) -> DataFram
     return docs.select(
         F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), *others
     ).withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
+def with_row_keys(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, str]:
+    """``docs`` with the key of ``texts`` in a column of a new name, and that name."""
+    name = f"row_key_{uuid.uuid4().hex}"
+    return docs.withColumn(name, F.xxhash64(id_col, F.col(text_col).cast("string"))), name
+
+
+def keep_rows(docs: DataFrame, keys: DataFrame, once: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is among ``keys``, all columns as they were; ``once``: equal rows count as one."""
+    keyed, name = with_row_keys(docs)
+    kept = keyed.join(keys.select(F.col("row_key").alias(name)), name, "left_semi")
+    return (kept.dropDuplicates([name]) if once else kept).drop(name)
+
+
+def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` isn't among ``keys``, all columns as they were."""
+    keyed, name = with_row_keys(docs)
+    return keyed.join(keys.select(F.col("row_key").alias(name)), name, "left_anti").drop(name)
