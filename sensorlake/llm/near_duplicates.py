@@ -7,7 +7,8 @@ pairs whose sketches come close are compared on their full sets.
 
 Groups may be large, so no group's pairs are listed. Equal sets count as one. Of a band's group
 each member is first compared with one leader, which links most of a group of copies. Only members
-that this leaves apart from the group's main component are then compared with the others.
+that this leaves apart from the group's main component are then compared with the others, by longer
+sketches that tell near misses from links.
 """
 
 from __future__ import annotations
@@ -27,14 +28,13 @@ from sensorlake.sources.tables import read_table
 
 #: Samples in a band, and bands. At a similarity of 0.8 a pair shares no band once in 300,000 times.
 BAND_SIZE, BANDS = 5, 32
-#: Bits of an odd sketch.
-SKETCH_BITS = 512
-#: How far below the threshold a sketch's estimate may lie: over four times its standard deviation.
-MARGIN = 0.14
+#: Samples and bits of an odd sketch, and how far below the threshold its estimate may lie: over four
+#: times its standard deviation. The second is for members that no leader has linked.
+SKETCH = (BAND_SIZE * BANDS, 512, 0.14)
+LONG_SKETCH = (1024, 2048, 0.06)
 
-_SAMPLES = BAND_SIZE * BANDS
-_FACTORS = hashing.mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
-_SHIFTS = hashing.mix(np.arange(1001, _SAMPLES + 1001, dtype=np.uint64))
+_FACTORS = hashing.mix(np.arange(1, LONG_SKETCH[0] + 1, dtype=np.uint64)) | np.uint64(1)
+_SHIFTS = hashing.mix(np.arange(10_001, LONG_SKETCH[0] + 10_001, dtype=np.uint64))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,19 +55,34 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     return np.concatenate([*sets, np.zeros(0, np.uint64)]), np.concatenate(([0], np.cumsum([len(x) for x in sets]))).astype(np.int64)
 
 
+def _sample(hashes: np.ndarray, first: np.ndarray, number: int) -> np.ndarray:
+    """One MinHash sample of each set: equal for two sets as often as they are similar."""
+    least = np.minimum.reduceat(hashes * _FACTORS[number] + _SHIFTS[number], first[:-1])
+    return hashing.mix(least ^ _SHIFTS[number])
+
+
 def signatures(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Band hashes (one column a band) and odd sketches (64 bits a column) of non-empty sets."""
-    n = len(first) - 1
-    bands = np.zeros((n, BANDS), dtype=np.uint64)
-    parity = np.zeros((n, SKETCH_BITS), dtype=bool)
-    rows = np.arange(n)
-    for i in range(_SAMPLES):
-        least = np.minimum.reduceat(hashes * _FACTORS[i] + _SHIFTS[i], first[:-1])
-        sample = hashing.mix(least ^ _SHIFTS[i])
-        parity[rows, (sample % np.uint64(SKETCH_BITS)).astype(np.int64)] ^= True
-        band = bands[:, i // BAND_SIZE]
-        band[:] = hashing.mix(band * np.uint64(3) + sample + np.uint64(i))
-    return bands, np.packbits(parity, axis=1).view(np.uint64)
+    bands = np.zeros((len(first) - 1, BANDS), dtype=np.uint64)
+
+    def into_bands(number: int, sample: np.ndarray) -> None:
+        band = bands[:, number // BAND_SIZE]
+        band[:] = hashing.mix(band * np.uint64(3) + sample + np.uint64(number))
+
+    sketches = odd_sketches(hashes, first, SKETCH, into_bands)
+    return bands, sketches
+
+
+def odd_sketches(hashes: np.ndarray, first: np.ndarray, kind: tuple[int, int, float], also=lambda number, sample: None) -> np.ndarray:
+    """Each set's samples folded into a bitmap: a bit is set if an odd number of samples fall on it."""
+    samples, bits, _ = kind
+    parity = np.zeros((len(first) - 1, bits), dtype=bool)
+    rows = np.arange(len(parity))
+    for number in range(samples):
+        sample = _sample(hashes, first, number)
+        parity[rows, (sample % np.uint64(bits)).astype(np.int64)] ^= True
+        also(number, sample)
+    return np.packbits(parity, axis=1).view(np.uint64)
 
 
 def _sign(words: int):
@@ -83,7 +98,7 @@ def _sign(words: int):
                     bands, sketches = signatures(hashes, edges)
                     sums[full] = hashing.mix(np.add.reduceat(hashing.mix(hashes), edges[:-1]) + size[full].astype(np.uint64))
                 else:
-                    bands, sketches = np.zeros((0, BANDS), np.uint64), np.zeros((0, SKETCH_BITS // 64), np.uint64)
+                    bands, sketches = np.zeros((0, BANDS), np.uint64), np.zeros((0, SKETCH[1] // 64), np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id")[row:end],
@@ -122,10 +137,23 @@ def _full_sets(words: int):
     return run
 
 
-def _may_link(threshold: float) -> Column:
+def _long_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(0, len(batch), 500):
+            part = batch.slice(row, 500)
+            hashes, of = hashing.list_values(part.column("shingles"))
+            first = np.searchsorted(of, np.arange(len(part) + 1))
+            sketches = odd_sketches(hashes.view(np.uint64), first, LONG_SKETCH)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("node"), _lists(sketches, np.arange(len(part)), len(part))], names=["node", "sketch"]
+            )
+
+
+def _may_link(threshold: float, kind: tuple[int, int, float]) -> Column:
     """Whether the sketches and sizes of a pair (``a``, ``b``) allow a similarity of ``threshold``."""
-    apart = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    most = SKETCH_BITS / 2 * (1 - math.exp(-4 * _SAMPLES / SKETCH_BITS * (1 - threshold + MARGIN)))
+    samples, bits, margin = kind
+    apart = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(bits // 64)), F.lit(0))
+    most = bits / 2 * (1 - math.exp(-4 * samples / bits * (1 - threshold + margin)))
     sizes = F.least("a.n_shingles", "b.n_shingles") >= F.greatest("a.n_shingles", "b.n_shingles") * F.lit(threshold - 1e-9)
     return sizes & (apart <= F.lit(int(most)))
 
@@ -174,7 +202,12 @@ def link_near_duplicates(
         "nodes",
     )
     entries = nodes.select("node", F.explode("bands").alias("band"))
-    leaders = entries.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    leaders = entries.groupBy("band").agg(
+        # Another leader for each band, so that a member meets several.
+        F.min(F.struct(F.xxhash64("node", "band"), "node"))["node"].alias("leader"),
+        F.count("*").alias("n"),
+    )
+    leaders = leaders.where("n > 1").drop("n")
     members = scratch.keep(entries.join(leaders, "band"), "members")
     sketches = nodes.select("node", "n_shingles", "sketch")
     shared = members.select("node").distinct()
@@ -187,12 +220,12 @@ def link_near_duplicates(
         "sets",
     )
 
-    led = members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    led = members.where("node != leader").select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
     close = (
         led.join(sketches.select(F.col("node").alias("a"), F.struct("n_shingles", "sketch").alias("of_a")), "a")
         .join(sketches.select(F.col("node").alias("b"), F.struct("n_shingles", "sketch").alias("of_b")), "b")
         .select(F.struct(F.col("a").alias("node"), "of_a.*").alias("a"), F.struct(F.col("b").alias("node"), "of_b.*").alias("b"))
-        .where(_may_link(percent / 100))
+        .where(_may_link(percent / 100, SKETCH))
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     )
     links = scratch.keep(_confirm(close, sets, percent), "links")
@@ -209,20 +242,24 @@ def link_near_duplicates(
         F.max(F.struct(F.coalesce("count", F.lit(0)).alias("size"), "group"))["group"].alias("main"),
         (F.min("group") != F.max("group")).alias("mixed"),
     )
-    open_ = scratch.keep(
-        placed.drop("count").join(main.where("mixed").drop("mixed"), "band").join(sketches, "node"), "open"
+    apart = scratch.keep(placed.drop("count").join(main.where("mixed").drop("mixed"), "band"), "apart")
+    long_sketches = sets.join(apart.select("node").distinct(), "node", "left_semi").mapInArrow(
+        _long_sketches, "node long, sketch array<long>"
     )
+    open_ = scratch.keep(apart.join(long_sketches, "node").join(nodes.select("node", "n_shingles", "bands"), "node"), "open")
     a, b = open_.where(F.col("group") != F.col("main")).alias("a"), open_.alias("b")
+    # A pair counts in the first band that it shares.
+    same = F.zip_with("a.bands", "b.bands", lambda x, y: x == y)
     later = (
         a.join(
             b,
             (F.col("a.band") == F.col("b.band"))
             & (F.col("a.group") != F.col("b.group"))
             & ((F.col("b.group") == F.col("b.main")) | (F.col("a.node") < F.col("b.node")))
-            & _may_link(percent / 100),
+            & _may_link(percent / 100, LONG_SKETCH)
+            & (F.col("a.bands")[F.array_position(same, True).cast("int") - 1] == F.col("a.band")),
         )
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-        .distinct()
     )
     more = scratch.keep(_confirm(later, sets, percent), "more")
     groups = components(groups.union(more), scratch, "all")
