@@ -70,6 +70,8 @@ class Matcher:
 
     def find(self, text: str) -> dict[int, int]:
         """The items that occur in a normalised text, with their least distances."""
+        if not self.items:
+            return {}
         places: dict[int, set[int]] = defaultdict(set)
         for end, owners in self.automaton.iter(text):
             for number, offset in owners:

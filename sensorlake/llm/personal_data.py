@@ -131,7 +131,7 @@ def _near(text: str, raw: np.ndarray, values: list[tuple[int, int, int]], reach:
         at = int(np.searchsorted(starts, start))
         part = slice(max(0, at - reach), at + reach)
         value = hashing.hash_words(np.frombuffer(text[start:end].lower().encode(), np.uint8), np.array([0]), np.array([end - start]))
-        context = hashing.mix(np.bitwise_xor.reduce(hashing.mix(hashes[part]), initial=np.uint64(0), keepdims=True))
+        context = hashing.mix(np.sum(hashing.mix(hashes[part]), dtype=np.uint64, keepdims=True))
         for s, e, h in zip(starts[part].tolist(), ends[part].tolist(), hashes[part].view(np.int64).tolist()):
             found.append({"value": int(value.view(np.int64)[0]), "term": h, "context": int(context.view(np.int64)[0]), "start": s, "end": e})
     return found

@@ -125,6 +125,8 @@ def _parse(data: bytes) -> tuple[dict[str, str], bytes, int]:
     head, split, rest = data.partition(b"\r\n\r\n")
     if not data.startswith(_VERSION) or not split:
         raise ValueError("no record header")
+    if re.search(rb"WARC/1\.\d\r\n", head[len(_VERSION) :]):
+        raise ValueError("header cut short by another record")
     lines = head.decode("utf-8", "replace").split("\r\n")[1:]
     headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     if not headers.get("content-length", "").isdecimal():
