@@ -51,7 +51,8 @@ def truncate_decimals(value: Column | str, decimals: int) -> Column:
     NULL stays NULL; NaN, infinities and very large values are returned unchanged.
     """
     value = _col(value)
-    cut = F.when(value >= 0, F.floor(value, F.lit(decimals))).otherwise(F.ceil(value, F.lit(decimals)))
+    exact = value.try_cast("decimal(38,18)")  # on doubles, floor and ceil first round to 15 places
+    cut = F.when(value >= 0, F.floor(exact, F.lit(decimals))).otherwise(F.ceil(exact, F.lit(decimals)))
     # Doubles of magnitude 1e15 and more have no digits to cut at these scales.
     return F.when(F.isnan(value) | (F.abs(value) >= 1e15), value).otherwise(cut.cast("double"))
 

@@ -25,7 +25,7 @@ MODES = ("run", "show", "combine")
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="sensorlake", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    p.add_argument("mode", help="run, show or combine")
+    p.add_argument("mode", nargs="?", default="run", help="run (the default), show or combine")
     p.add_argument("--output", required=True, help="folder holding the enriched and aggregated tables")
     p.add_argument("--checkpoints", help="checkpoint folder (default: <output>/checkpoints)")
     p.add_argument("--brokers", help="Kafka bootstrap servers; without it --topic-path is read")

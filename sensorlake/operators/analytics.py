@@ -291,19 +291,26 @@ def site_hours(enriched: DataFrame) -> DataFrame:
 
 
 def pollutant_factor_impact(enriched: DataFrame) -> DataFrame:
-    """Least-squares line PM2.5 = intercept + slope * factor over site-hours, per factor."""
+    """Least-squares line PM2.5 = intercept + slope * factor over site-hours: a row for each factor.
+
+    A factor that never meets a PM2.5 value has ``n`` 0 and no line.
+    """
     hours = site_hours(enriched)
-    pairs = hours.select(
-        "pm", F.inline(F.array(*(F.struct(F.lit(f).alias("factor"), F.col(f).alias("x")) for f in FACTORS)))
-    ).where(F.col("pm").isNotNull() & F.col("x").isNotNull())
-    fits = pairs.groupBy("factor").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_pop("pm", "x").alias("_cxy"),
-        F.var_pop("x").alias("_vx"),
-        F.var_pop("pm").alias("_vy"),
-        F.avg("x").alias("_mx"),
-        F.avg("pm").alias("_my"),
-    )
+
+    def moments(factor: str) -> Column:
+        both = F.col("pm").isNotNull() & F.col(factor).isNotNull()
+        x, y = F.when(both, F.col(factor)), F.when(both, F.col("pm"))
+        return F.struct(
+            F.lit(factor).alias("factor"),
+            F.count(x).alias("n"),
+            F.covar_pop(y, x).alias("_cxy"),
+            F.var_pop(x).alias("_vx"),
+            F.var_pop(y).alias("_vy"),
+            F.avg(x).alias("_mx"),
+            F.avg(y).alias("_my"),
+        )
+
+    fits = hours.agg(F.array(*map(moments, FACTORS)).alias("fits")).select(F.inline("fits"))
     # Ordinary least squares from the moments; a constant PM2.5 is fitted exactly (r2 = 1).
     slope = F.try_divide(F.col("_cxy"), F.col("_vx"))
     r2 = F.when(F.col("_vy") == 0, F.lit(1.0)).otherwise(

@@ -5,9 +5,10 @@ A record is accepted when its value, read as UTF-8, is exactly one JSON object w
 ``Readings`` and ``Location`` hold JSON objects. Key names are case-sensitive and extra
 keys are ignored.
 
-The text is parsed once with ``try_parse_json`` after wrapping it in ``[...]``: a valid
-record then parses to an array of exactly one element, while trailing text or a second
-value either fails to parse or yields more than one element.
+The text is parsed once with ``try_parse_json``, as the first element of an array whose second
+element is the text's own hash. Only a text that is one whole JSON value leaves that hash in second
+and last place: the parser would stop at a bracket in the text, and a comma would add an element.
+Of a key that an object repeats, the last value counts.
 
 Two modes:
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON number grammar, used to accept readings sent as numeric strings such as "12.9".
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 ENVELOPE_STRINGS = ("Timestamp", "SensorId", "SensorType", "Status")
 ENVELOPE_OBJECTS = ("Readings", "Location")
@@ -43,17 +44,21 @@ def _fields(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     ``Readings`` and ``Location`` come out as ``MAP<STRING, STRING>``: casting a variant
     to a string gives a number's JSON text, a string's value, NULL for JSON null and the
     compact JSON of an array, object or boolean, which is all the entry rules need.
-    Both steps are generators (``explode`` and ``inline``), so later filters on the
+    Both steps are generators, so later filters on the
     extracted fields are evaluated on generator output instead of being pushed below it
     and recomputing the parse.
     """
     text = F.col("value").cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    # Without this setting of the session, an object with a repeated key fails to parse.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
     raw = [] if "value" in keep else ["value"]
-    docs = records.select(*keep, *raw, F.explode(F.array(wrapped)).alias("_doc"))
+    docs = records.select(*keep, *raw, F.inline(F.array(F.struct(wrapped.alias("_doc"), mark.alias("_mark")))))
     doc = F.col("_doc")
-    first = F.try_variant_get(doc, "$[0]", "variant")
-    parts = [(first.isNotNull() & F.try_variant_get(doc, "$[1]", "variant").isNull()).alias("_single")]
+    marked = F.try_variant_get(doc, "$[1]", "long") == F.col("_mark")
+    single = F.coalesce(marked & F.try_variant_get(doc, "$[2]", "variant").isNull(), F.lit(False))
+    parts = [single.alias("_single")]
     for name in ENVELOPE_STRINGS:
         node = F.try_variant_get(doc, f"$[0].{name}", "variant")
         parts.append((F.schema_of_variant(node) == "STRING").alias(f"_{name}_ok"))

@@ -19,20 +19,6 @@ def _bucket(us: Column, bucket_us: int) -> Column:
     return ((us - F.pmod(us, F.lit(bucket_us))) / bucket_us).cast("long")
 
 
-def _bucket_width(df: DataFrame, key: str, us: Column, base_us: int, rows_per_bucket: int) -> DataFrame:
-    """Per key, a bucket width (microseconds) that keeps about ``rows_per_bucket`` rows per bucket.
-
-    Keys whose rows are sparse keep ``base_us``; a key with many rows gets narrower buckets
-    in proportion to its row count over its time span, so a task's share stays bounded
-    however much one key sends. One row per key; AQE broadcasts it when small.
-    """
-    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_lo"), F.max(us).alias("_hi"))
-    needed = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
-    spread_width = F.floor((F.col("_hi") - F.col("_lo") + 1) / needed)
-    width = F.least(F.lit(base_us), F.greatest(F.lit(1), spread_width)).cast("long")
-    return stats.select(key, width.alias("_w"))
-
-
 def latest_earlier(
     df: DataFrame,
     key: str,
@@ -40,20 +26,16 @@ def latest_earlier(
     value: Column,
     out: str,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """Add ``out``: struct(t, v) of the same key's latest strictly earlier row with a non-NULL value.
 
     ``t`` is the earlier row's time in microseconds and ``v`` its value; among rows sharing
-    that time the greatest value wins. NULL when there is none. Buckets are
-    ``bucket_seconds`` wide, narrower for keys with more than ``rows_per_bucket`` rows in
-    such a bucket.
+    that time the greatest value wins. NULL when there is none. A task holds one key's rows
+    of ``bucket_seconds`` at a time; the width affects speed alone.
     """
     bucket_us = bucket_seconds * 1_000_000
     us = F.unix_micros(F.col(time_col))
-    widths = _bucket_width(df, key, us, bucket_us, rows_per_bucket)
-    rows = df.withColumn("_t", us).join(widths, key).withColumn("_v", value)
-    rows = rows.withColumn("_b", ((F.col("_t") - F.pmod(F.col("_t"), F.col("_w"))) / F.col("_w")).cast("long"))
+    rows = df.withColumn("_t", us).withColumn("_v", value).withColumn("_b", _bucket(us, bucket_us))
     candidate = F.when(F.col("_v").isNotNull(), F.struct(F.col("_t").alias("t"), F.col("_v").alias("v")))
     inside = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_inside", F.max(candidate).over(inside))
@@ -61,7 +43,7 @@ def latest_earlier(
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(key, "_b", F.max("_last").over(earlier).alias("_carry"))
     joined = rows.join(carry, [key, "_b"], "left")
-    return joined.withColumn(out, F.coalesce("_inside", "_carry")).drop("_t", "_b", "_v", "_w", "_inside", "_carry")
+    return joined.withColumn(out, F.coalesce("_inside", "_carry")).drop("_t", "_b", "_v", "_inside", "_carry")
 
 
 def trailing_window_stats(
@@ -72,105 +54,44 @@ def trailing_window_stats(
     window_seconds: int,
     count_out: str,
     avg_out: str,
-    bucket_seconds: int = 3600,
-    rows_per_bucket: int = 1_000_000,
+    parts: int = 10,
 ) -> DataFrame:
     """For each row: count and mean of the key's values with time in (time - window, time].
 
-    Two exact methods. When no key has more than ``rows_per_bucket`` rows in any
-    ``bucket_seconds`` bucket (checked with one aggregation), rows are bucketed by time and
-    those near a bucket's end are lent to the next bucket, so each frame is a range window
-    inside one (key, bucket) partition. Beyond that bound the frame is computed as the
-    difference of running totals over buckets that narrow with the key's volume, so no
-    task ever holds more than a bounded slice of one key.
-    """
-    if bucket_seconds < window_seconds:
-        raise ValueError("buckets must be at least as long as the window")
-    us = F.unix_micros(F.col(time_col))
-    bucket_us = bucket_seconds * 1_000_000
-    heaviest = (
-        df.groupBy(key, _bucket(us, bucket_us).alias("_b")).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    )
-    if heaviest is not None and heaviest > rows_per_bucket:
-        return _trailing_by_prefix(df, key, time_col, value_col, window_seconds, count_out, avg_out, rows_per_bucket=rows_per_bucket)
-    width = window_seconds * 1_000_000
-    rows = df.withColumn("_t", us).withColumn("_b", _bucket(us, bucket_us))
-    near_end = F.col("_t") > (F.col("_b") + 1) * bucket_us - width
-    copies = F.when(near_end, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
-    spread = rows.withColumn("_own", F.explode(copies)).withColumn(
-        "_b", F.when(F.col("_own"), F.col("_b")).otherwise(F.col("_b") + 1)
-    )
-    frame = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(-(width - 1), 0)
-    return (
-        spread.withColumn(count_out, F.count(value_col).over(frame))
-        .withColumn(avg_out, F.avg(value_col).over(frame))
-        .where(F.col("_own"))
-        .drop("_t", "_b", "_own")
-    )
-
-
-def _trailing_by_prefix(
-    df: DataFrame,
-    key: str,
-    time_col: str,
-    value_col: str,
-    window_seconds: int,
-    count_out: str,
-    avg_out: str,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    rows_per_bucket: int = 1_000_000,
-) -> DataFrame:
-    """Trailing count and mean as the difference of running totals (any key volume).
-
-    The frame is the difference of two running totals: everything up to ``time`` minus
-    everything up to ``time - window``. Rows are first reduced to one point per (key,
-    time); every point also places a probe at ``time - window``. Points and probes are
-    bucketed by time per key (narrower buckets for heavier keys), running totals are
-    taken inside each bucket and carried across buckets through a small per-bucket table,
-    and each point's total at its probe is subtracted from its own. No task ever holds
-    more than one bucket of one key, whatever the window length.
+    Time is cut into buckets, ``parts`` to a window. A row's frame is its own bucket up to the
+    row, the whole buckets before it, and the end of the bucket one window back. Whole buckets
+    come from a table of sums per bucket. For the last part each row also stands in the bucket
+    one window later, and its later copies are added up backwards in time. Sums only ever grow by
+    values of the frame, so a huge value never harms means of frames without it. A task holds one
+    key's rows of two buckets.
     """
     width = window_seconds * 1_000_000
+    if width % parts:
+        raise ValueError("the window must divide into whole microseconds")
     us = F.unix_micros(F.col(time_col))
-    points = df.groupBy(key, us.alias("_t")).agg(F.count(value_col).alias("_m"), F.sum(value_col).alias("_s"))
-    data = points.select(key, "_t", F.col("_t").alias("_origin"), "_m", "_s", F.lit(0).alias("_kind"))
-    probes = points.select(
-        key,
-        (F.col("_t") - width).alias("_t"),
-        F.col("_t").alias("_origin"),
-        F.lit(0).cast("long").alias("_m"),
-        F.lit(0.0).alias("_s"),
-        F.lit(1).alias("_kind"),
+    rows = df.withColumn("_t", us).withColumn("_b", _bucket(us, width // parts))
+    sums = rows.groupBy(key, "_b").agg(F.count(value_col).alias("_n"), F.sum(value_col).alias("_s"))
+    whole = Window.partitionBy(key).orderBy("_b").rangeBetween(1 - parts, -1)
+    between = sums.select(key, "_b", F.sum("_n").over(whole).alias("_n_whole"), F.sum("_s").over(whole).alias("_s_whole"))
+
+    both = rows.withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False))))
+    both = both.withColumn("_b", F.when(F.col("_own"), F.col("_b")).otherwise(F.col("_b") + parts))
+    both = both.withColumn("_t", F.when(F.col("_own"), F.col("_t")).otherwise(F.col("_t") + width))
+    upto = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy(key, "_b").orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, -1)
+    own, lent = F.when(F.col("_own"), F.col(value_col)), F.when(~F.col("_own"), F.col(value_col))
+    framed = (
+        both.withColumn("_n_own", F.count(own).over(upto))
+        .withColumn("_s_own", F.sum(own).over(upto))
+        .withColumn("_n_end", F.count(lent).over(after))
+        .withColumn("_s_end", F.sum(lent).over(after))
+        .where("_own")
+        .join(between, [key, "_b"], "left")
     )
-    widths = _bucket_width(points, key, F.col("_t"), bucket_seconds * 1_000_000, max(1, rows_per_bucket // 2))
-    events = data.unionByName(probes).join(widths, key)
-    events = events.withColumn("_b", ((F.col("_t") - F.pmod(F.col("_t"), F.col("_w"))) / F.col("_w")).cast("long"))
-    # Points sort before probes at the same time, so a probe's total includes them.
-    upto = Window.partitionBy(key, "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = events.groupBy(key, "_b").agg(F.sum("_m").alias("_bm"), F.sum("_s").alias("_bs"))
-    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        key,
-        "_b",
-        F.coalesce(F.sum("_bm").over(before), F.lit(0)).alias("_pm"),
-        F.coalesce(F.sum("_bs").over(before), F.lit(0.0)).alias("_ps"),
-    )
-    running = (
-        events.withColumn("_cm", F.sum("_m").over(upto))
-        .withColumn("_cs", F.sum("_s").over(upto))
-        .join(carry, [key, "_b"])
-        .select(key, "_origin", "_kind", (F.col("_cm") + F.col("_pm")).alias("_n"), (F.col("_cs") + F.col("_ps")).alias("_sum"))
-    )
-    is_point = F.col("_kind") == 0
-    frames = running.groupBy(key, "_origin").agg(
-        F.max(F.when(is_point, F.col("_n"))).alias("_n1"),
-        F.max(F.when(~is_point, F.col("_n"))).alias("_n0"),
-        F.max(F.when(is_point, F.col("_sum"))).alias("_s1"),
-        F.max(F.when(~is_point, F.col("_sum"))).alias("_s0"),
-    ).select(
-        key,
-        "_origin",
-        (F.col("_n1") - F.col("_n0")).alias(count_out),
-        F.try_divide(F.col("_s1") - F.col("_s0"), F.col("_n1") - F.col("_n0")).alias(avg_out),
+    total = lambda kind, zero: sum((F.coalesce(f"_{kind}_{part}", F.lit(zero)) for part in ("own", "whole", "end")), F.lit(zero))
+    helpers = [f"_{kind}_{part}" for kind in "ns" for part in ("own", "whole", "end")]
+    return (
+        framed.withColumn(count_out, total("n", 0).cast("long"))
+        .withColumn(avg_out, F.try_divide(total("s", 0.0), F.col(count_out)))
+        .drop("_t", "_b", "_own", *helpers)
     )
-    return df.withColumn("_origin", us).join(frames, [key, "_origin"]).drop("_origin")

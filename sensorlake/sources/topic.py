@@ -29,9 +29,9 @@ def read_topic_stream(
     """Subscribe to the topic from its earliest record.
 
     ``max_records_per_trigger`` caps a Kafka micro-batch; ``max_files_per_trigger`` caps a
-    file-backed one. ``min_partitions`` gives each micro-batch at least that many
-    partitions for decoding: Kafka splits its offset ranges, a file-backed topic (whose
-    files cannot be split below a row group) spreads records round-robin.
+    file-backed one. ``min_partitions`` asks Kafka to split its offset ranges into at least that
+    many partitions. A file-backed topic has a partition for each split of its files, so records
+    of a topic partition stay in the order in which their files hold them.
     """
     if brokers:
         reader = (
@@ -50,8 +50,7 @@ def read_topic_stream(
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    records = reader.parquet(stream_path(spark, path))
-    return records.repartition(min_partitions) if min_partitions else records
+    return reader.parquet(stream_path(spark, path))
 
 
 def stream_path(spark: SparkSession, path: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from python_decoder import decode as python_decode
 from sensorlake.functions.readings import site_coordinate
+from sensorlake.operators import analytics
 from sensorlake.plans import archive, messages
 
 
@@ -200,3 +201,10 @@ def test_historical_baseline_alerts_match_python_rules(spark, data_root):
         if b and r.pm is not None and not math.isnan(r.pm) and r.pm > b[0] + 3 * b[1]:
             expected += 1
     assert len(alerts) == expected
+
+
+def test_every_factor_has_a_row(spark, data_root):
+    schema = spark.read.parquet(f"{data_root}/sf0.001/enriched_archive.parquet").schema
+    rows = {r.factor: r for r in analytics.pollutant_factor_impact(spark.createDataFrame([], schema)).collect()}
+    assert set(rows) == {"humidity", "temperature", "wind_speed"}
+    assert all(r.n == 0 and r.slope is None and r.r2 is None for r in rows.values())

@@ -135,3 +135,28 @@ def test_decoding_parses_each_record_once(spark, data_root):
     plan = messages.site_window_averages(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parse_json") + plan.count("parseJson") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _message(readings='{"CO": 1}', extra=""):
+    return (
+        '{"Timestamp": "2026-06-01T00:00:00.000Z", "SensorId": "a", "SensorType": "air_quality", "Status": "GOOD", '
+        f'"Location": {{}}, "Readings": {readings}{extra}}}'
+    )
+
+
+def test_only_whole_messages_are_accepted(spark):
+    # Damaged messages made up for this test.
+    good = _message()
+    texts = [good, f" {good}\n", good + "]", good + "] garbage", good + ", 1", good + good, _message(extra=', "x": 1, "x": 2')]
+    records = spark.createDataFrame([(0, i, t.encode()) for i, t in enumerate(texts)], "partition int, offset long, value binary")
+    for mode in ("typed", "strict"):
+        assert sorted(r.offset for r in decode.decode_messages(records, mode).collect()) == [0, 1, 6]
+    assert sorted(r.offset for r in decode.invalid_messages(records).collect()) == [2, 3, 4, 5]
+
+
+def test_last_value_of_a_repeated_key_counts_and_numbers_end_where_the_string_does(spark):
+    text = _message('{"CO": 1, "CO": 2, "NO2": "12.9\\n"}')
+    records = spark.createDataFrame([(0, 0, text.encode())], "partition int, offset long, value binary")
+    row = decode.decode_messages(records).first()
+    assert row.Readings == {"CO": 2.0} and row.TextReadings == {"NO2": "12.9\n"}
+    assert decode.decode_messages(records, "strict").count() == 0

@@ -127,3 +127,8 @@ def test_hourly_and_daily_queries_ignore_session_zone(spark, data_root, name):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results[0] == results[1]
+
+
+def test_truncation_never_rounds_up(spark):
+    rows = spark.createDataFrame([(0.6999999999999999,), (-0.6999999999999999,), (1.25,), (1e30,)], "v double")
+    assert [r[0] for r in rows.select(R.truncate_decimals("v", 1)).collect()] == [0.6, -0.6, 1.2, 1e30]

@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.operators.timeseries import _trailing_by_prefix, latest_earlier, trailing_window_stats
+from sensorlake.operators.timeseries import latest_earlier, trailing_window_stats
 
 BASE = dt.datetime(2026, 6, 1, 0, 0, 0)
 
@@ -21,11 +21,11 @@ def _rows(seed: int, n: int = 300):
     return rows
 
 
-@pytest.mark.parametrize("seed, rows_per_bucket", [(1, 1_000_000), (2, 1_000_000), (3, 1_000_000), (4, 5), (5, 1)])
-def test_latest_earlier_matches_brute_force(spark, seed, rows_per_bucket):
+@pytest.mark.parametrize("seed, bucket_seconds", [(1, 7), (2, 7), (3, 60), (4, 1), (5, 10_000)])
+def test_latest_earlier_matches_brute_force(spark, seed, bucket_seconds):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, "k string, t timestamp, v double")
-    out = latest_earlier(df, "k", "t", F.col("v"), "prev", bucket_seconds=7, rows_per_bucket=rows_per_bucket).select(
+    out = latest_earlier(df, "k", "t", F.col("v"), "prev", bucket_seconds=bucket_seconds).select(
         "k", "t", "v", F.col("prev.t").alias("pt"), F.col("prev.v").alias("pv")
     )
     got = sorted(((r.k, r.t, r.v, r.pt, r.pv) for r in out.collect()), key=repr)
@@ -41,18 +41,11 @@ def test_latest_earlier_matches_brute_force(spark, seed, rows_per_bucket):
     assert got == sorted(expected, key=repr)
 
 
-@pytest.mark.parametrize(
-    "seed, method, rows_per_bucket",
-    [(4, "lend", 1_000_000), (5, "lend", 3), (6, "prefix", 1_000_000), (7, "prefix", 3), (8, "prefix", 1)],
-)
-def test_trailing_window_matches_brute_force(spark, seed, method, rows_per_bucket):
+@pytest.mark.parametrize("seed, parts", [(4, 10), (5, 3), (6, 1), (7, 30)])
+def test_trailing_window_matches_brute_force(spark, seed, parts):
     rows = [(k, t, v) for k, t, v in _rows(seed) if v is not None]
     df = spark.createDataFrame(rows, "k string, t timestamp, v double")
-    if method == "lend":
-        # With 3 rows per bucket allowed the size check picks the prefix method instead.
-        out = trailing_window_stats(df, "k", "t", "v", 30, "n", "m", bucket_seconds=60, rows_per_bucket=rows_per_bucket)
-    else:
-        out = _trailing_by_prefix(df, "k", "t", "v", 30, "n", "m", bucket_seconds=7, rows_per_bucket=rows_per_bucket)
+    out = trailing_window_stats(df, "k", "t", "v", 30, "n", "m", parts=parts)
     got = sorted(((r.k, r.t, r.v, r.n, round(r.m, 9)) for r in out.collect()), key=repr)
     expected = []
     for k, t, v in rows:
@@ -61,7 +54,21 @@ def test_trailing_window_matches_brute_force(spark, seed, method, rows_per_bucke
     assert got == sorted(expected, key=repr)
 
 
-def test_trailing_window_needs_wide_buckets(spark):
-    df = spark.createDataFrame([("a", BASE, 1.0)], "k string, t timestamp, v double")
-    with pytest.raises(ValueError):
-        trailing_window_stats(df, "k", "t", "v", 600, "n", "m", bucket_seconds=60)
+def test_huge_value_leaves_later_means_exact(spark):
+    values = [10.0, 1e30, 20.0, 30.0, 40.0, 50.0, 60.0]
+    rows = [("a", BASE + dt.timedelta(minutes=5 * i), v) for i, v in enumerate(values)]
+    out = trailing_window_stats(spark.createDataFrame(rows, "k string, t timestamp, v double"), "k", "t", "v", 600, "n", "m")
+    means = [r.m for r in out.orderBy("t").collect()]
+    assert means[3:] == [25.0, 35.0, 45.0, 55.0]
+
+
+def test_hot_key_is_never_dealt_out_whole(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.createDataFrame(_rows(9), "k string, t timestamp, v double").withColumn("payload", F.lit("x"))
+        plan = latest_earlier(df, "k", "t", F.col("v"), "prev")._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and all("_b#" in line for line in joins)
