@@ -5,8 +5,7 @@ naive form. With m air rows and n weather rows in a group every CO value repeats
 every temperature m times, so the pair averages equal the per-side averages. The
 operators here therefore aggregate once, with conditional averages, and keep groups where
 both types occurred: one shuffle, linear work, and partial aggregation absorbs hot sites.
-``pair_averages`` keeps the join form for users who want it, but joins pre-aggregated
-sides (one row per group and side) instead of emitting the pairs.
+``pair_averages`` gives the result of the join form from the same kind of aggregation.
 """
 
 from __future__ import annotations
@@ -84,26 +83,19 @@ def colocated_pairs(windowed: DataFrame) -> DataFrame:
 def pair_averages(windowed: DataFrame) -> DataFrame:
     """Join-then-average form: averages over all (air, weather) pairs sharing a window and site.
 
-    Each side is first reduced to one row per group (sum, non-NULL count and row count of
-    its measure); the inner join on the group then weights each side's sum by the other
-    side's row count, which is exactly what averaging over the pairs does.
+    Both sides come from one aggregation with a row per group. Each side's sum is weighted by the
+    other side's row count, which is exactly what averaging over the pairs does.
     """
-    air = (
-        windowed.where(_is_air())
-        .groupBy(*GROUP)
-        .agg(F.sum("CO").alias("co_sum"), F.count("CO").alias("co_n"), F.count(F.lit(1)).alias("air_rows"))
+    co, temperature = F.when(_is_air(), F.col("CO")), F.when(_is_weather(), F.col("temperature"))
+    groups = windowed.groupBy(*GROUP).agg(
+        F.sum(co).alias("co_sum"),
+        F.count(co).alias("co_n"),
+        F.count_if(_is_air()).alias("air_rows"),
+        F.sum(temperature).alias("t_sum"),
+        F.count(temperature).alias("t_n"),
+        F.count_if(_is_weather()).alias("weather_rows"),
     )
-    weather = (
-        windowed.where(_is_weather())
-        .groupBy(*GROUP)
-        .agg(
-            F.sum("temperature").alias("t_sum"),
-            F.count("temperature").alias("t_n"),
-            F.count(F.lit(1)).alias("weather_rows"),
-        )
-    )
-    pairs = air.join(weather, list(GROUP), "inner")
-    return pairs.select(
+    return groups.where((F.col("air_rows") > 0) & (F.col("weather_rows") > 0)).select(
         *GROUP,
         F.try_divide(F.col("co_sum") * F.col("weather_rows"), F.col("co_n") * F.col("weather_rows")).alias("avg_CO"),
         F.try_divide(F.col("t_sum") * F.col("air_rows"), F.col("t_n") * F.col("air_rows")).alias("avg_temperature"),

@@ -47,7 +47,6 @@ def compact_table(spark: SparkSession, data_dir: str, files: int = 1) -> DataFra
     """The stored window averages rewritten into at most ``files`` files, read back."""
     target = f"{run_dir(spark, 'compact_table')}/aggregated_combined"
     source = table_path(data_dir, archive.AGGREGATED)
-    tables.compact_table(spark, source, target, files)
     return tables.compact_table(spark, source, target, files)
 
 
@@ -102,8 +101,11 @@ def merge_into_enriched_archive(spark: SparkSession, data_dir: str) -> DataFrame
     records = topic.arrival(messages.topic_records(spark, data_dir))
     keep = ("partition", "offset", "arrival")
     source = enrich.enrich_messages(decode.decode_messages(records, keep=keep), keep=keep)
-    merged = dedupe.merge_into_enriched(source, archive.enriched_archive(spark, data_dir))
-    target = f"{run_dir(spark, 'merge_into_enriched_archive')}/enriched_archive"
+    work = run_dir(spark, "merge_into_enriched_archive")
+    # The merge reads its source three times; a written table spares decoding it each time.
+    source.write.parquet(f"{work}/decoded")
+    merged = dedupe.merge_into_enriched(spark.read.parquet(f"{work}/decoded"), archive.enriched_archive(spark, data_dir))
+    target = f"{work}/enriched_archive"
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 

@@ -181,7 +181,7 @@ def start_sensor_stream(
         extra.append(append_parquet(invalid, quarantine, f"{paths.checkpoints}/quarantine", trigger))
     enriched = append_parquet(enriched_stream(records), paths.enriched, f"{paths.checkpoints}/enriched", trigger)
     if trigger.available_now:
-        await_queries([enriched])
+        await_queries([enriched, *extra])
     source = read_enriched_stream(records.sparkSession, paths.enriched)
     try:
         aggregated = append_parquet(
