@@ -22,7 +22,7 @@ COMMON = 0x250
 SPACE, LETTER, NUMBER, OTHER = range(4)
 
 #: A worker forgets its pieces beyond this many; it affects speed alone.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def _class_of(char: str) -> int:

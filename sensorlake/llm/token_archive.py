@@ -95,7 +95,7 @@ def _write(definition: str, dictionary: bytes, end_id: int, folder: str):
         index: list[tuple] = []
         with store.open_output_stream(attempt) as out:
             for batch in batches:
-                for row, end, _, _ in hashing.text_groups(batch.column("text"), 4 << 20):
+                for row, end, _, _ in hashing.text_groups(batch.column("text"), 2 << 20):
                     part = batch.slice(row, end - row)
                     encoded = encoder.encode(part.column("text").fill_null("").to_pylist())
                     for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoded):

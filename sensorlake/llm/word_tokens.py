@@ -188,7 +188,7 @@ def _encode(definition: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
-            for row, end, _, _ in hashing.text_groups(batch.column("text"), 4 << 20):
+            for row, end, _, _ in hashing.text_groups(batch.column("text"), 2 << 20):
                 part = batch.slice(row, end - row)
                 ids, sizes = encoder.encode(part.column("text").fill_null("").to_pylist())
                 offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
