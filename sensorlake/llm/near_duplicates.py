@@ -31,7 +31,9 @@ BAND_SIZE, BANDS = 5, 32
 #: Samples and bits of an odd sketch, and how far below the threshold its estimate may lie: over four
 #: times its standard deviation. The second is for members that no leader has linked.
 SKETCH = (BAND_SIZE * BANDS, 512, 0.14)
-LONG_SKETCH = (1024, 2048, 0.06)
+LONG_SKETCH = (2048, 4096, 0.042)
+#: Bands of which each group follows the same ranking of leaders, so that a member meets few of them.
+SHARED_RANKING = 4
 
 _FACTORS = hashing.mix(np.arange(1, LONG_SKETCH[0] + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = hashing.mix(np.arange(10_001, LONG_SKETCH[0] + 10_001, dtype=np.uint64))
@@ -201,14 +203,15 @@ def link_near_duplicates(
         ),
         "nodes",
     )
-    entries = nodes.select("node", F.explode("bands").alias("band"))
+    entries = nodes.select("node", F.posexplode("bands").alias("at", "band"))
+    ranking = F.floor(F.col("at") / SHARED_RANKING)
     leaders = entries.groupBy("band").agg(
-        # Another leader for each band, so that a member meets several.
-        F.min(F.struct(F.xxhash64("node", "band"), "node"))["node"].alias("leader"),
+        # Several rankings, so that a member that one leader doesn't link has others to meet.
+        F.min(F.struct(F.xxhash64("node", ranking), "node"))["node"].alias("leader"),
         F.count("*").alias("n"),
     )
     leaders = leaders.where("n > 1").drop("n")
-    members = scratch.keep(entries.join(leaders, "band"), "members")
+    members = scratch.keep(entries.drop("at").join(leaders, "band"), "members")
     sketches = nodes.select("node", "n_shingles", "sketch")
     shared = members.select("node").distinct()
     sets = scratch.keep(
