@@ -80,14 +80,13 @@ def colocated_pairs(windowed: DataFrame) -> DataFrame:
     )
 
 
-def pair_averages(windowed: DataFrame) -> DataFrame:
-    """Join-then-average form: averages over all (air, weather) pairs sharing a window and site.
+TOTALS = ("co_sum", "co_n", "air_rows", "t_sum", "t_n", "weather_rows")
 
-    Both sides come from one aggregation with a row per group. Each side's sum is weighted by the
-    other side's row count, which is exactly what averaging over the pairs does.
-    """
+
+def window_totals(windowed: DataFrame) -> DataFrame:
+    """Sums and counts of both sides per (window, lat, lon): what averages need to take in later rows."""
     co, temperature = F.when(_is_air(), F.col("CO")), F.when(_is_weather(), F.col("temperature"))
-    groups = windowed.groupBy(*GROUP).agg(
+    return windowed.groupBy(*GROUP).agg(
         F.sum(co).alias("co_sum"),
         F.count(co).alias("co_n"),
         F.count_if(_is_air()).alias("air_rows"),
@@ -95,7 +94,52 @@ def pair_averages(windowed: DataFrame) -> DataFrame:
         F.count(temperature).alias("t_n"),
         F.count_if(_is_weather()).alias("weather_rows"),
     )
-    return groups.where((F.col("air_rows") > 0) & (F.col("weather_rows") > 0)).select(
+
+
+def _averages(prefix: str = "") -> tuple[Column, Column, Column]:
+    """Whether totals hold both sensor types, and their averages of CO and temperature."""
+    co_sum, co_n, air, t_sum, t_n, weather = (F.col(prefix + name) for name in TOTALS)
+    both = F.coalesce((air > 0) & (weather > 0), F.lit(False))
+    return both, F.when(both, F.try_divide(co_sum, co_n)), F.when(both, F.try_divide(t_sum, t_n))
+
+
+def averages_of_totals(totals: DataFrame) -> DataFrame:
+    """The window averages that totals stand for."""
+    both, co, temperature = _averages()
+    return totals.where(both).select(*GROUP, co.alias("avg_CO"), temperature.alias("avg_temperature"))
+
+
+def add_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored and new totals together, with the stored ones as ``old_*`` and whether a group is ``touched``."""
+    both = stored.withColumn("touched", F.lit(False)).unionByName(new.withColumn("touched", F.lit(True)))
+    return both.groupBy(*GROUP).agg(
+        *(F.sum(name).alias(name) for name in TOTALS),
+        *(F.sum(F.when(~F.col("touched"), F.col(name))).alias(f"old_{name}") for name in TOTALS),
+        F.bool_or("touched").alias("touched"),
+    )
+
+
+def changed_averages(added: DataFrame) -> DataFrame:
+    """Averages of the groups that new rows touch, next to the stored ones."""
+    both, co, temperature = _averages()
+    known, old_co, old_temperature = _averages("old_")
+    return added.where(F.col("touched") & both).select(
+        *GROUP,
+        F.when(known, "revised").otherwise("new").alias("change"),
+        co.alias("avg_CO"),
+        temperature.alias("avg_temperature"),
+        old_co.alias("old_avg_CO"),
+        old_temperature.alias("old_avg_temperature"),
+    )
+
+
+def pair_averages(windowed: DataFrame) -> DataFrame:
+    """Join-then-average form: averages over all (air, weather) pairs sharing a window and site.
+
+    Both sides come from one aggregation with a row per group. Each side's sum is weighted by the
+    other side's row count, which is exactly what averaging over the pairs does.
+    """
+    return window_totals(windowed).where((F.col("air_rows") > 0) & (F.col("weather_rows") > 0)).select(
         *GROUP,
         F.try_divide(F.col("co_sum") * F.col("weather_rows"), F.col("co_n") * F.col("weather_rows")).alias("avg_CO"),
         F.try_divide(F.col("t_sum") * F.col("air_rows"), F.col("t_n") * F.col("air_rows")).alias("avg_temperature"),

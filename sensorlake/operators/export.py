@@ -16,12 +16,17 @@ def encode_messages(enriched: DataFrame) -> DataFrame:
     """Rows with a timestamp -> (key, value): SensorId bytes and the JSON message.
 
     NULL and NaN readings are written as JSON null, so a consumer sees every reading name.
+    Readings that aren't numbers (``TextReadings``, if there is such a column) are written as strings.
     """
+    readings = _nan_to_null("Readings")
+    if "TextReadings" in enriched.columns:
+        variants = [F.transform_values(m, lambda _k, v: v.cast("variant")) for m in (readings, F.col("TextReadings"))]
+        readings = F.map_concat(*variants)
     message = F.struct(
         format_event_time("timestamp").alias("Timestamp"),
         F.col("SensorId"),
         F.col("SensorType"),
-        _nan_to_null("Readings").alias("Readings"),
+        readings.alias("Readings"),
         _nan_to_null("Location").alias("Location"),
         F.col("Status"),
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.functions.readings import site_coordinate, truncate_decimals
 from sensorlake.functions import time as event_time
-from sensorlake.operators import analytics, correlate, export
+from sensorlake.operators import analytics, correlate, export, incidents
+from sensorlake.session import run_dir
 from sensorlake.sources.tables import read_table
 
 ENRICHED = "enriched_archive"
@@ -143,6 +144,16 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_archive(spark, data_dir).limit(50)
 
 
+def pollution_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's runs of dangerous readings as incidents with start, end and peak."""
+    return incidents.pollution_incidents(enriched_archive(spark, data_dir))
+
+
+def sensor_calibration_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sensor's PM2.5 lies from that of the other sensors at its site, on average."""
+    levels = f"{run_dir(spark, 'sensor_calibration_bias')}/levels"
+    incidents.sensor_levels(enriched_archive(spark, data_dir)).write.parquet(levels)
+    return incidents.calibration_bias(spark.read.parquet(levels))
 
 
 def site_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:

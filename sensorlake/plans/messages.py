@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import time as event_time
-from sensorlake.operators import analytics, correlate, decode, dedupe, enrich, feed, quality
+from sensorlake.operators import analytics, correlate, decode, dedupe, enrich, feed, incidents, quality
 from sensorlake.session import run_dir
 from sensorlake.sources import topic
 from sensorlake.sources.tables import read_table, spread
@@ -178,3 +178,30 @@ def historical_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming PM2.5 readings far above the stored hour-of-day level of their site."""
     history = read_table(spark, data_dir, "enriched_archive")
     return analytics.historical_baseline_alerts(enriched(spark, data_dir), history, keep=KEYS)
+
+
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Enriched rows with ``topic, partition, offset, arrival``, each topic position once."""
+    keep = ("topic", *KEYS, "arrival")
+    rows = enrich.enrich_messages(decode.decode_messages(topic.arrival(records), keep=keep), keep=keep)
+    return rows.dropDuplicates(list(dedupe.TOPIC_POSITION))
+
+
+def pollution_by_wind_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean PM2.5 at each site under each wind direction."""
+    return incidents.pollution_by_wind_direction(distinct_records(topic_records(spark, data_dir)))
+
+
+def correct_sensor_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event times with the clocks put right that run whole hours off.
+
+    The decoded rows are written once, since the offsets and the correction both read them.
+    """
+    work = run_dir(spark, "correct_sensor_clocks")
+    lag = F.unix_micros("arrival") - F.unix_micros("timestamp")
+    rows = distinct_records(topic_records(spark, data_dir)).where(F.col("timestamp").isNotNull())
+    rows.select("topic", *KEYS, "SensorId", "timestamp", incidents.whole_hours(lag).alias("lag_hours")).write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    incidents.clock_offsets(rows).write.parquet(f"{work}/offsets")
+    corrected = incidents.correct_clocks(rows, spark.read.parquet(f"{work}/offsets"))
+    return corrected.select("topic", *KEYS, "SensorId", "timestamp", "clock_offset_hours", "corrected_timestamp")

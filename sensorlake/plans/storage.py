@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.time import utc_date
-from sensorlake.operators import decode, dedupe, enrich, export
+from sensorlake.operators import correlate, decode, dedupe, enrich, export
 from sensorlake.plans import archive, messages
 from sensorlake.session import run_dir
 from sensorlake.sources import tables, topic
-from sensorlake.sources.tables import table_path
+from sensorlake.sources.tables import spread, table_path
 
 # A summary an analyst might run over both stored tables.
 OUTPUTS_SUMMARY_SQL = """
@@ -120,6 +120,36 @@ def upsert_aggregated_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def load_records(records: DataFrame, landed: DataFrame, totals: DataFrame | None, target: str) -> DataFrame:
+    """Add topic records to stored window averages and return the averages that they change.
+
+    Records whose position is among ``landed`` are skipped, so loading them again changes nothing.
+    ``totals`` holds the sums behind the stored averages (none at first). The new ``totals``, the
+    whole ``averages`` and the ``changes`` go to folders of ``target``; a load that fails leaves the
+    earlier ones as they are.
+    """
+    spark = records.sparkSession
+    position = list(dedupe.TOPIC_POSITION)
+    fresh = messages.distinct_records(spread(records)).join(landed.select(*position), position, "left_anti")
+    new = correlate.window_totals(correlate.windowed_sides(fresh))
+    stored = totals if totals is not None else new.limit(0)
+    correlate.add_totals(stored, new).write.parquet(f"{target}/added")
+    added = spark.read.parquet(f"{target}/added")
+    added.select(*correlate.GROUP, *correlate.TOTALS).write.parquet(f"{target}/totals")
+    correlate.averages_of_totals(added).write.parquet(f"{target}/averages")
+    correlate.changed_averages(added).write.parquet(f"{target}/changes")
+    return spark.read.parquet(f"{target}/changes")
+
+
+def load_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the next day's records: window averages that are new or revised, next to the stored ones."""
+    work = run_dir(spark, "load_next_day")
+    first = tables.read_table(spark, data_dir, messages.MESSAGES)
+    load_records(first, first.limit(0), None, f"{work}/day1")
+    second = tables.read_table(spark, data_dir, "sensor_messages_day2")
+    return load_records(second, first, spark.read.parquet(f"{work}/day1/totals"), f"{work}/day2")
+
+
 def publish_messages(spark: SparkSession, data_dir: str, brokers: str | None = None, topic_name: str = topic.DEFAULT_TOPIC) -> DataFrame:
     """Publish the stored enriched rows as keyed JSON messages and return what was written.
 

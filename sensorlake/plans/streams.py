@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import analytics, correlate, decode, feed, quality
+from sensorlake.operators import analytics, correlate, decode, export, feed, quality
 from sensorlake.schema import AIR, TOPIC_SCHEMA, WATERMARK_DELAY, WEATHER
 from sensorlake.session import run_dir
 from sensorlake.sources import topic
@@ -198,6 +198,14 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bounded(stream_dedupe.drop_resends(decoded), work, "kept")
 
 
+def stream_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the live stream's accepted readings to an outgoing topic; returns what was written."""
+    work = run_dir(spark, "stream_publish_messages")
+    encoded = export.encode_messages(job.enriched_stream(topic_stream(spark, data_dir)))
+    job.await_queries([job.publish_stream(encoded, f"{work}/checkpoint", Trigger(), path=f"{work}/outgoing")])
+    return spark.read.parquet(f"{work}/outgoing")
+
+
 def stream_late_rows(spark: SparkSession, data_dir: str, slice_seconds: int = 3600) -> DataFrame:
     """Readings the streaming window averages dropped as too late, per window, site and type.
 

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators import correlate, decode, enrich
 from sensorlake.schema import AIR, ENRICHED_SCHEMA, TEXT_READINGS_TYPE, WATERMARK_DELAY, WEATHER
+from sensorlake.sources.topic import DEFAULT_TOPIC
 
 
 def enriched_stream(records: DataFrame, mode: str = "typed", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -128,6 +129,23 @@ def append_parquet(
         return trigger.apply(writer).start(path)
 
 
+def publish_stream(
+    messages: DataFrame, checkpoint: str, trigger: Trigger, *, brokers: str | None = None, topic: str = DEFAULT_TOPIC, path: str | None = None
+) -> StreamingQuery:
+    """Publish a stream of (key, value) messages to a topic; a failed write fails the query.
+
+    With ``path`` they go to a file-backed topic. A restart from ``checkpoint`` loses no message;
+    Kafka may then hold those of the interrupted micro-batch twice.
+    """
+    frame = messages.select("key", "value")
+    if brokers:
+        writer = frame.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic)
+        return trigger.apply(writer.option("checkpointLocation", checkpoint)).start()
+    if path is None:
+        raise ValueError("give either brokers or the path of a file-backed topic")
+    return append_parquet(frame, path, checkpoint, trigger)
+
+
 def staged_stream(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, schema: T.StructType) -> tuple[DataFrame, StreamingQuery]:
     """Write a stream to a Parquet table and return (stream of that table, writing query).
 
