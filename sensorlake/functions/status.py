@@ -82,9 +82,8 @@ def weather_status(
     readings: str = "Readings", location: str = "Location", text_readings: str | None = None
 ) -> Column:
     longitude = reading(location, "longitude")
-    outside = _above(longitude, WEATHER_WARNING_LONGITUDE_ABOVE) | _above(
-        -longitude, -WEATHER_WARNING_LONGITUDE_BELOW
-    )
+    west = F.coalesce(longitude < WEATHER_WARNING_LONGITUDE_BELOW, F.lit(False))
+    outside = _above(longitude, WEATHER_WARNING_LONGITUDE_ABOVE) | west
     hot_or_humid = _above(reading(readings, "humidity"), WEATHER_WARNING_HUMIDITY_ABOVE) | _above(
         reading(readings, "temperature"), WEATHER_WARNING_TEMPERATURE_ABOVE
     )

@@ -103,18 +103,23 @@ def backfill_available_now(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths.enriched)
 
 
-def stream_resume(spark: SparkSession, data_dir: str, files: int = 8, stop_after: int = 2) -> DataFrame:
+def stream_resume(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:
     """Stop the main job after a few micro-batches, restart it from its checkpoints, and
-    return the enriched table: every accepted record exactly once."""
+    return the enriched table: every accepted record exactly once.
+
+    The topic is first split into files, as many as its input has splits but enough to stop
+    part-way, and each micro-batch reads as many files as the cluster has cores.
+    """
     work = run_dir(spark, "stream_resume")
     landed = f"{work}/topic"
-    topic.land_records(topic.read_topic(spark, path=table_path(data_dir, MESSAGES)), landed, files)
-    paths = SensorStreamPaths(f"{work}/enriched", f"{work}/aggregated", f"{work}/checkpoints")
+    records = topic.read_topic(spark, path=table_path(data_dir, MESSAGES))
     parallelism = spark.sparkContext.defaultParallelism
-    source = topic.read_topic_stream(spark, path=landed, max_files_per_trigger=1, min_partitions=parallelism)
+    topic.land_records(records, landed, max(records.rdd.getNumPartitions(), 2 * stop_after * parallelism))
+    paths = SensorStreamPaths(f"{work}/enriched", f"{work}/aggregated", f"{work}/checkpoints")
+    source = topic.read_topic_stream(spark, path=landed, max_files_per_trigger=parallelism, min_partitions=parallelism)
     queries = job.start_sensor_stream(source, paths, Trigger(available_now=False, interval="1 second"), partitions=parallelism)
     job.stop_after_batches(queries, stop_after)
-    source = topic.read_topic_stream(spark, path=landed, max_files_per_trigger=1, min_partitions=parallelism)
+    source = topic.read_topic_stream(spark, path=landed, max_files_per_trigger=parallelism, min_partitions=parallelism)
     job.await_queries(job.start_sensor_stream(source, paths, Trigger(available_now=True), partitions=parallelism))
     return spark.read.parquet(paths.enriched)
 
