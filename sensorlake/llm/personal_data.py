@@ -1,10 +1,10 @@
 """Personal data in texts: addresses and numbers by their form, and words that give them away.
 
-Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. A word near such a
-value can reveal it too, if it stands in hardly any other text. How much a word tells is measured
-over the whole collection: the pointwise mutual information of word and value, as a share of all
-the information in the value. Words above a share of that are marked as well, and redacting
-puts a general label in the place of everything marked.
+Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. A word can reveal such
+a value too, if it stands in hardly any text without it. How much a word tells is measured over whole
+texts of the whole collection: the pointwise mutual information of word and value, as a share of all
+the information in the value. Words above a share of that are marked wherever they stand, and
+redacting puts a general label in the place of everything marked.
 """
 
 from __future__ import annotations
@@ -30,14 +30,14 @@ _ip = re.compile(r"([0-9]++(?:\.[0-9]++){3})|[0-9]++").finditer
 _card = re.compile(r"[0-9](?:[ -]?[0-9])++").finditer
 _phone = re.compile(r"\+[0-9][ ().0-9-]+[0-9]").finditer
 
-#: Slots of the filter that names possibly revealing words; its size doesn't depend on the texts.
-_SLOTS = 1 << 22
+#: Bits of the filter that names revealing words, and of each block in which Spark builds it. The filter
+#: only spares shuffling other words: a join drops those that share a bit with a revealing one.
+_SLOTS, _BLOCK = 1 << 27, 1 << 15
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
-_NEAR = "array<struct<value:long,term:long,context:long,start:int,end:int>>"
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -83,123 +83,162 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, ends, hashing.hash_words(hashing.lower_ascii(data), starts, ends)
 
 
-def _find(reach: int):
+def _likely(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Texts of a group that can hold a value at all."""
+    count = lambda flags: np.diff(np.concatenate(([0], np.cumsum(flags)))[offsets])
+    return (count(data == ord("@")) > 0) | (count((data >= 48) & (data <= 57)) > 3)
+
+
+def _hash_values(text: str, values: list[tuple[int, int, int]]) -> np.ndarray:
+    parts = [text[start:end].lower().encode() for start, _, end in values]
+    ends = np.cumsum([len(x) for x in parts])
+    return hashing.hash_words(np.frombuffer(b"".join(parts), np.uint8), np.append(0, ends[:-1]), ends)
+
+
+def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans of values in each text; for texts that have any, also their different values and words."""
+    for batch in batches:
+        for row, end, data, offsets in hashing.text_groups(batch.column("text")):
+            spans, values, terms = ([[] for _ in range(end - row)] for _ in range(3))
+            for i in np.flatnonzero(_likely(data, offsets)):
+                raw = data[offsets[i] : offsets[i + 1]]
+                text = raw.tobytes().decode()
+                if found := find_values(text):
+                    spans[i] = [{"start": s, "kind": k, "end": e} for s, k, e in found]
+                    values[i] = np.unique(_hash_values(text, found)).view(np.int64)
+                    terms[i] = np.unique(_terms(raw, np.array([0, len(raw)]))[2]).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id")[row:end],
+                    batch.column("row_key")[row:end],
+                    pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))),
+                    pa.array(values, pa.list_(pa.int64())),
+                    pa.array(terms, pa.list_(pa.int64())),
+                ],
+                names=["doc_id", "row_key", "spans", "values", "terms"],
+            )
+
+
+def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word stands, added up for each group of texts."""
+    for batch in batches:
+        for _, _, data, offsets in hashing.text_groups(batch.column("text")):
+            starts, _, hashes = _terms(data, offsets)
+            if not len(starts):
+                continue
+            order = np.argsort(hashes, kind="stable")
+            terms, text = hashes[order], np.searchsorted(offsets, starts, side="right")[order]
+            heads = np.append(True, terms[1:] != terms[:-1])
+            new = heads | np.append(True, text[1:] != text[:-1])
+            heads = np.flatnonzero(heads)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(terms[heads].view(np.int64)), pa.array(np.add.reduceat(new.astype(np.int64), heads))], names=["term", "n"]
+            )
+
+
+def _find_terms(named: np.ndarray):
+    """Where the words that the filter names stand, outside all values."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            keys = np.asarray(batch.column("row_key"))
             for row, end, data, offsets in hashing.text_groups(batch.column("text")):
-                count = lambda flags: np.diff(np.concatenate(([0], np.cumsum(flags)))[offsets])
-                likely = (count(data == ord("@")) > 0) | (count((data >= 48) & (data <= 57)) > 3)
-                spans: list[list[dict]] = [[] for _ in range(end - row)]
-                near: list[list[dict]] = [[] for _ in range(end - row)]
-                for i in np.flatnonzero(likely):
-                    raw = data[offsets[i] : offsets[i + 1]]
-                    text = raw.tobytes().decode()
-                    if values := find_values(text):
-                        spans[i] = [{"start": s, "kind": k, "end": e} for s, k, e in values]
-                        near[i] = _near(text, raw, values, reach)
+                starts, ends, hashes = _terms(data, offsets)
+                slots = hashes & np.uint64(_SLOTS - 1)
+                chosen = (named[(slots >> np.uint64(3)).astype(np.int64)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                starts, ends, hashes = starts[chosen], ends[chosen], hashes[chosen]
+                text = np.searchsorted(offsets, starts, side="right") - 1
+                point = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+                starts, ends = point[starts] - point[offsets[text]], point[ends] - point[offsets[text]]
+                free = np.ones(len(starts), dtype=bool)
+                likely = _likely(data, offsets)
+                for i in np.unique(text[likely[text]]):
+                    first, last = np.searchsorted(text, [i, i + 1])
+                    for start, _, stop in find_values(data[offsets[i] : offsets[i + 1]].tobytes().decode()):
+                        inside = slice(first + np.searchsorted(ends[first:last], start, side="right"), first + np.searchsorted(starts[first:last], stop))
+                        free[inside] = False
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id")[row:end],
-                        batch.column("row_key")[row:end],
-                        pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))),
-                        pa.array(
-                            near,
-                            pa.list_(
-                                pa.struct(
-                                    [(x, pa.int64()) for x in ("value", "term", "context")] + [("start", pa.int32()), ("end", pa.int32())]
-                                )
-                            ),
-                        ),
+                        pa.array(keys[row:end][text[free]]),
+                        pa.array(hashes[free].view(np.int64)),
+                        pa.array(starts[free].astype(np.int32)),
+                        pa.array(ends[free].astype(np.int32)),
                     ],
-                    names=["doc_id", "row_key", "spans", "near"],
+                    names=["row_key", "term", "start", "end"],
                 )
 
     return run
 
 
-def _near(text: str, raw: np.ndarray, values: list[tuple[int, int, int]], reach: int) -> list[dict]:
-    """The words around each value, outside all values, with a hash of that surrounding."""
-    starts, ends, hashes = _terms(raw, np.array([0, len(raw)]))
-    point = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
-    starts, ends = point[starts], point[ends]
-    free = np.ones(len(starts), dtype=bool)
-    for start, _, end in values:
-        free[np.searchsorted(ends, start, side="right") : np.searchsorted(starts, end)] = False
-    starts, ends, hashes = starts[free], ends[free], hashes[free]
-    found = []
-    for start, _, end in values:
-        at = int(np.searchsorted(starts, start))
-        part = slice(max(0, at - reach), at + reach)
-        value = hashing.hash_words(np.frombuffer(text[start:end].lower().encode(), np.uint8), np.array([0]), np.array([end - start]))
-        context = hashing.mix(np.sum(hashing.mix(hashes[part]), dtype=np.uint64, keepdims=True))
-        for s, e, h in zip(starts[part].tolist(), ends[part].tolist(), hashes[part].view(np.int64).tolist()):
-            found.append({"value": int(value.view(np.int64)[0]), "term": h, "context": int(context.view(np.int64)[0]), "start": s, "end": e})
-    return found
-
+def _revealing_terms(rows: DataFrame, found: DataFrame, disclosure: float) -> DataFrame:
+    """The words that tell at least the share ``disclosure`` of some value's information.
 
-def _text_counts(slots: np.ndarray):
-    """In how many texts each word of the filter stands, added up for each group of texts."""
+    A word tells that share of a value which stands in the part p of all texts if at least
+    p ** (1 - disclosure) of the word's texts have the value. That part is taken at the lower end of its
+    95% interval (Wilson's), so a few meetings by chance prove little, but a value found once counts too.
+    """
+    total = float(max(1, rows.count()))
+    held = found.where(F.size("values") > 0).groupBy("row_key").agg(F.count("*").alias("copies"), *(F.first(x).alias(x) for x in ("values", "terms")))
+    values = held.select("row_key", "copies", F.explode("values").alias("value"))
+    # Values that stand in the same texts are told by the same words, so a long list of addresses counts as one.
+    key = F.xxhash64("row_key")
+    groups = (
+        values.groupBy("value")
+        .agg(F.sum("copies").alias("n_value"), F.sum(key.bitwiseAND(0xFFFFFFFF)).alias("low"), F.sum(F.shiftrightunsigned(key, 32)).alias("high"))
+        .where(F.col("n_value") < total)
+        .select("value", F.struct(F.xxhash64("n_value", "low", "high").alias("id"), "n_value").alias("group"))
+    )
+    grouped = values.join(groups, "value").groupBy("row_key").agg(F.collect_set("group").alias("groups"))
+    counts = rows.select("text").mapInArrow(_text_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        named = np.zeros(_SLOTS, dtype=bool)
-        named[slots] = True
-        for batch in batches:
-            for _, _, data, offsets in hashing.text_groups(batch.column("text")):
-                starts, _, hashes = _terms(data, offsets)
-                chosen = named[(hashes % np.uint64(_SLOTS)).astype(np.int64)]
-                text = np.searchsorted(offsets, starts[chosen], side="right")
-                pairs = np.unique(np.stack((hashes[chosen].view(np.int64), text)), axis=1)
-                terms, counts = np.unique(pairs[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(counts)], names=["term", "n"])
+    def tells(n_both, n_value):
+        n, z = F.col("n_term"), 1.645
+        share = n_both / n
+        least = (share + z**2 / 2 / n - z * F.sqrt(share * (1 - share) / n + (z / 2 / n) ** 2)) / (1 + z**2 / n)
+        return least >= F.pow(n_value / total, F.lit(1 - disclosure))
 
-    return run
+    return (
+        held.select("row_key", "copies", F.explode("terms").alias("term"))
+        .join(counts, "term")
+        .join(grouped, "row_key")
+        # A word in far more texts than the value can't tell it, however often they meet.
+        .select("term", "n_term", "copies", F.explode(F.filter("groups", lambda x: tells(F.least(x["n_value"], "n_term"), x["n_value"]))).alias("group"))
+        .groupBy("group", "term", "n_term")
+        .agg(F.sum("copies").alias("n_both"))
+        .where(tells(F.col("n_both"), F.col("group.n_value")))
+        .select("term")
+        .distinct()
+    )
 
 
-def find_personal_data(
-    docs: DataFrame, disclosure: float = 0.8, support: int = 3, reach: int = 8, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+def find_personal_data(docs: DataFrame, disclosure: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, row_key, spans`` for each row: what is personal in its text, and where.
 
     ``spans`` holds ``start, kind, end`` in code points (end exclusive), sorted; kinds are numbered
-    as in KINDS. Words within ``reach`` words of a value are marked as terms if they and the value
-    stand together in at least ``support`` different surroundings and the word tells at least the
-    share ``disclosure`` of the value's information. A null or empty text has no spans. Repeated
-    rows have the same spans and count as one surrounding; other columns are ignored.
+    as in KINDS. A word that tells at least the share ``disclosure`` of the information in some value,
+    by the texts in which both stand, is marked as a term at all its places in all texts, except
+    within values. A null or empty text has no spans. Repeated rows have the same spans, and each
+    counts as a text; other columns are ignored.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "personal-data")
+    scratch = Scratch(docs.sparkSession, "personal-data")
     rows = texts(docs, id_col, text_col)
-    found = scratch.keep(
-        rows.mapInArrow(_find(reach), f"doc_id long, row_key long, spans {_SPANS}, near {_NEAR}"), "found"
-    )
-    near = found.select("row_key", F.explode("near").alias("x")).select("row_key", "x.*")
-    values = near.groupBy("value").agg(F.count_distinct("row_key").alias("n_value"))
-    together = (
-        near.groupBy("value", "term")
-        .agg(F.count_distinct("context").alias("surroundings"), F.count_distinct("row_key").alias("n_both"))
-        .where(F.col("surroundings") >= support)
-        .drop("surroundings")
-    )
-    together = scratch.keep(together, "together")
-    slots = together.select(F.expr(f"cast(term & {_SLOTS - 1} as int)").alias("slot")).distinct().toPandas()["slot"].to_numpy()
-    if not len(slots):
+    found = scratch.keep(rows.mapInArrow(_find, f"doc_id long, row_key long, spans {_SPANS}, values array<long>, terms array<long>"), "found")
+    revealing = scratch.keep(_revealing_terms(rows, found, disclosure), "revealing")
+    slot = F.col("term").bitwiseAND(_SLOTS - 1)
+    blocks = revealing.groupBy(F.shiftright(slot, 15).alias("block")).agg(F.expr(f"bitmap_construct_agg(term & {_BLOCK - 1})").alias("bits")).collect()
+    if not blocks:
         return found.select("doc_id", "row_key", "spans")
-    counts = rows.select("text").distinct().mapInArrow(_text_counts(slots), "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
-    total = float(max(2, rows.select(F.count("*")).first()[0]))
-    shared = F.log(F.col("n_both") * total / (F.col("n_value") * F.greatest("n_term", "n_both")))
-    revealing = (
-        together.join(values, "value")
-        .join(counts, "term")
-        .where(shared >= disclosure * F.log(F.lit(total) / F.col("n_value")))
-        .where(F.col("n_value") < total)
-        .select("value", "term")
-    )
+    named = np.zeros(_SLOTS // 8, dtype=np.uint8)
+    for block, bits in blocks:
+        named[block * _BLOCK // 8 : (block + 1) * _BLOCK // 8] = np.frombuffer(bits, np.uint8)
     terms = (
-        near.join(revealing, ["value", "term"])
+        rows.select("row_key", "text")
+        .mapInArrow(_find_terms(named), "row_key long, term long, start int, end int")
+        .join(revealing, "term")
         .groupBy("row_key")
         .agg(F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("terms"))
     )
-    return found.join(terms, "row_key", "left").select(
+    return found.select("doc_id", "row_key", "spans").join(terms, "row_key", "left").select(
         "doc_id", "row_key", F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(_SPANS)))).alias("spans")
     )
 

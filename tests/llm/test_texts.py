@@ -40,6 +40,18 @@ def test_words_that_give_a_value_away_are_marked_and_redacted(spark):
     assert clean[10] == rows[4][1] and clean[90] is None and clean[91] == ""
 
 
+def test_words_far_from_a_rare_value_are_marked_in_all_texts(spark):
+    filler = "and then the people of the town went on with their plain work for the day " * 3
+    rows = [(i, f"{filler} {i}") for i in range(2000)]
+    rows += [(i, f"Zyxoria said so. {filler} Write to z@town.org, and {filler} zyxoria") for i in (2000, 2001)]
+    rows += [(2002, f"é zyxoria {filler}"), (2003, f"Quimbel {filler} at q@town.org")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs, personal_data.find_personal_data(docs)).collect()}
+    assert clean[2000].startswith("[term] ") and clean[2000].endswith(" [term]") and "[email], and" in clean[2000]
+    assert clean[2002] == f"é [term] {filler}" and clean[7] == rows[7][1]
+    assert clean[2003].startswith("[term] and then")  # its value stands in one text only
+
+
 def test_quality_counts_and_band(spark):
     rng = random.Random(3)
     words = "it was a plain day by the river and nobody there had anything of note to say about rest or work in town".split()
