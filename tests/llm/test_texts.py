@@ -64,6 +64,16 @@ def test_quality_counts_and_band(spark):
     assert len(found) == 64
 
 
+def test_random_characters_fall_out_of_the_band_in_any_script(spark):
+    # Made-up texts: one hundred of a few Korean words, and one of random syllables in words of the same length.
+    rng = random.Random(5)
+    words = [chr(0xAC00 + 97 * i) + chr(0xAC00 + 61 * i + 7) for i in range(60)]
+    rows = [(i, " ".join(rng.choice(words) for _ in range(120)), "ko") for i in range(100)]
+    rows += [(100, " ".join(chr(rng.randrange(0xAC00, 0xD7A4)) + chr(rng.randrange(0xAC00, 0xD7A4)) for _ in range(120)), "ko")]
+    found = {r.doc_id: r for r in quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not found[100].base_failed and [i for i, r in found.items() if not r.kept] == [100]
+
+
 def test_benchmark_items_are_found_with_small_changes(spark):
     item = "Which of the seven rivers of the northern province carries the most water in early spring?"
     changed = item.replace("seven", "sevem").upper().replace(" ", "\n ")
