@@ -74,6 +74,16 @@ def test_random_characters_fall_out_of_the_band_in_any_script(spark):
     assert not found[100].base_failed and [i for i, r in found.items() if not r.kept] == [100]
 
 
+def test_every_language_has_its_own_band(spark):
+    # Made-up languages of a few words each; one text of the last is in another's words.
+    rng = random.Random(9)
+    words = [["".join(chr(200 + 30 * k + rng.randrange(30)) for _ in range(5)) for _ in range(40)] for k in range(35)]
+    prose = lambda k: " ".join(rng.choice(words[k]) for _ in range(90))
+    rows = [(100 * k + i, prose(k), f"l{k:02}") for k in range(35) for i in range(20)] + [(9999, prose(33), "l34")]
+    found = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [r.doc_id for r in found.where("not kept").collect()] == [9999]
+
+
 def test_benchmark_items_are_found_with_small_changes(spark):
     item = "Which of the seven rivers of the northern province carries the most water in early spring?"
     changed = item.replace("seven", "sevem").upper().replace(" ", "\n ")
