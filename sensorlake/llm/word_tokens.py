@@ -25,7 +25,7 @@ from sensorlake.llm import hashing, pieces
 from sensorlake.llm.scratch import texts
 from sensorlake.sources.tables import read_table
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = iter(range(256, 512))
@@ -44,7 +44,7 @@ class WordEncoder:
         model = spec["model"]
         vocab = model["vocab"]
         suffix = model["end_of_word_suffix"] or ""
-        symbols = _byte_characters()
+        symbols = byte_characters()
         self.inner = np.array([vocab[x] for x in symbols], dtype=np.int32)
         self.final = np.array([vocab[x + suffix] for x in symbols], dtype=np.int32)
         pairs = [tuple(x.split(" ")) if isinstance(x, str) else tuple(x) for x in model["merges"]]
