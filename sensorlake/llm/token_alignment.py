@@ -148,18 +148,22 @@ def _blocks(pairs: np.ndarray, counts: np.ndarray) -> list[bytes]:
     return [_pack(np.concatenate((pairs[i : i + BLOCK], counts[i : i + BLOCK]))) for i in range(0, len(pairs), BLOCK)]
 
 
-def _close_run(known: Vocabularies, run: int, links: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[dict]:
+def _keys(known: Vocabularies, a: np.ndarray, b: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """A number for each link that orders a run: by part, then second id, first id and text."""
+    rows = -(-len(known.second_bytes) // PARTS)
+    return (((b % PARTS) * rows + b // PARTS) * len(known.first_bytes) + a) * RUN_TEXTS + text
+
+
+def _close_run(known: Vocabularies, run: int, links: list[np.ndarray]) -> Iterator[dict]:
     """A run's links as sorted parts: its pairs with their counts, then for each pair its texts."""
-    a, b, text = (np.concatenate(x) for x in zip(*links))
-    width, rows = len(known.first_bytes), -(-len(known.second_bytes) // PARTS)
-    # In a part, pairs are in the order of the second id.
-    keys, times = np.unique((((b % PARTS) * rows + b // PARTS) * width + a) * RUN_TEXTS + text, return_counts=True)
+    size = -(-len(known.second_bytes) // PARTS) * len(known.first_bytes)
+    keys, times = np.unique(np.concatenate(links), return_counts=True)
     codes, text = keys // RUN_TEXTS, keys % RUN_TEXTS
     heads = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])) if len(codes) else np.zeros(0, np.int64)
     pairs, each = codes[heads], np.diff(np.append(heads, len(codes)))
     counts = np.add.reduceat(times, heads) if len(heads) else heads
     for part in range(PARTS):
-        first, last = np.searchsorted(pairs, [part * rows * width, (part + 1) * rows * width])
+        first, last = np.searchsorted(pairs, [part * size, (part + 1) * size])
         if first < last:
             records = slice(heads[first], heads[first] + int(each[first:last].sum()))
             found = np.concatenate((each[first:last], text[records], times[records]))
@@ -180,7 +184,7 @@ def _align(definition: str, pieces: bytes, digest: bool):
                     name, links, held, number = name + 1, [], 0, 0
                 found = Alignment(known, known.encode(batch.column("text")[row:end].fill_null("").to_pylist()))
                 count, groups = np.diff(found.link_edges), found.groups()
-                links.append((*found.pairs(), np.repeat(np.arange(end - row) + number, count)))
+                links.append(_keys(known, *found.pairs(), np.repeat(np.arange(end - row) + number, count)))
                 columns = {
                     "doc_id": batch.column("doc_id")[row:end],
                     "n_a": pa.array(np.diff(found.first[0])),
