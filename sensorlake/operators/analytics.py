@@ -10,6 +10,7 @@ from sensorlake.functions.status import sensor_status
 from sensorlake.functions.time import utc_date, utc_hour, utc_hour_of_day
 from sensorlake.operators.timeseries import latest_earlier, trailing_window_stats
 from sensorlake.schema import AIR, NUMERIC_READINGS, SENSOR_TYPES, WEATHER
+from sensorlake.sources.tables import stored
 
 # Largest table of sites, or of figures for each site, joined by broadcast; a longer one is joined by a shuffle instead.
 MAX_BROADCAST_SITES = 100_000
@@ -215,7 +216,7 @@ def historical_baseline_alerts(incoming: DataFrame, history: DataFrame, keep: tu
     rows = rows.select(
         *keep, "SensorId", "timestamp", "lat", "lon", utc_hour_of_day("timestamp").alias("hour_of_day"), usable_reading("PM2_5").alias("PM2_5")
     ).where(F.col("PM2_5").isNotNull())
-    joined = rows.join(broadcast_if_small(air_baseline(history), MAX_BROADCAST_SITES), ["lat", "lon", "hour_of_day"], "inner")
+    joined = rows.join(broadcast_if_small(stored(air_baseline(history), "site-baselines"), MAX_BROADCAST_SITES), ["lat", "lon", "hour_of_day"], "inner")
     return joined.where(F.col("PM2_5") > F.col("baseline_mean") + 3 * F.col("baseline_sd")).select(
         *keep, "SensorId", "timestamp", "lat", "lon", "PM2_5", "baseline_mean", "baseline_sd"
     )
@@ -257,7 +258,7 @@ def correlation_anomalies(aggregated: DataFrame, sigmas: float = 3.0) -> DataFra
         .agg(F.count(F.lit(1)).alias("_n"), F.avg("avg_CO").alias("_mean"), F.stddev_samp("avg_CO").alias("_sd"))
         .where((F.col("_n") >= 3) & (F.col("_sd") > 0))
     )
-    joined = rows.join(broadcast_if_small(stats, MAX_BROADCAST_SITES), ["lat", "lon"], "inner")
+    joined = rows.join(broadcast_if_small(stored(stats, "site-figures"), MAX_BROADCAST_SITES), ["lat", "lon"], "inner")
     return joined.where(F.abs(F.col("avg_CO") - F.col("_mean")) > sigmas * F.col("_sd")).select(
         "window", "lat", "lon", "avg_CO", "avg_temperature", ((F.col("avg_CO") - F.col("_mean")) / F.col("_sd")).alias("z")
     )

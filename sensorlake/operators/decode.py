@@ -38,6 +38,22 @@ def payload_text(records: DataFrame, *keep: str) -> DataFrame:
     return records.select(*keep, F.col("value").cast("string").alias("message"))
 
 
+def _numbers_beyond_doubles(entries: Column, doc: Column, path: str) -> Column:
+    """An object's ``entries`` with number text for numbers beyond the range of a double.
+
+    Those read as infinities, whose text could also be that of a JSON string. Only where such a text occurs,
+    the object is read again with its entries' types.
+    """
+    infinite = F.exists(F.map_values(entries), lambda v: v.isin("Infinity", "-Infinity"))
+
+    def text(_k: Column, v: Column) -> Column:
+        plain = F.try_variant_get(v, "$", "string")
+        number = F.schema_of_variant(v) != "STRING"
+        return F.when(number & (plain == "Infinity"), "1e999").when(number & (plain == "-Infinity"), "-1e999").otherwise(plain)
+
+    return F.when(infinite, F.transform_values(F.try_variant_get(doc, path, "map<string,variant>"), text)).otherwise(entries)
+
+
 def _fields(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """Parse each record once and extract the envelope fields of its single JSON element.
 
@@ -65,7 +81,9 @@ def _fields(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
         parts.append(F.try_variant_get(doc, f"$[0].{name}", "string").alias(name))
     for name in ENVELOPE_OBJECTS:
         parts.append(F.try_variant_get(doc, f"$[0].{name}", "map<string,string>").alias(f"_{name}"))
-    return docs.select(*keep, *raw, F.inline(F.array(F.struct(*parts))))
+    fields = docs.select(*keep, *raw, "_doc", F.inline(F.array(F.struct(*parts))))
+    checked = {f"_{name}": _numbers_beyond_doubles(F.col(f"_{name}"), doc, f"$[0].{name}") for name in ENVELOPE_OBJECTS}
+    return fields.withColumns(checked).drop("_doc")
 
 
 def _envelope_ok() -> Column:

@@ -120,23 +120,45 @@ def upsert_aggregated_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def load_records(records: DataFrame, landed: DataFrame, totals: DataFrame | None, target: str) -> DataFrame:
+# The table of sums behind the window averages; a load that changes nothing writes no file to tell it.
+TOTALS_SCHEMA = (
+    "window struct<start:timestamp,end:timestamp>, lat double, lon double, co_sum long, co_n long, air_rows long, "
+    "t_sum double, t_n long, weather_rows long, date date"
+)
+
+
+def stored_totals(spark: SparkSession, loads: list[str]) -> DataFrame | None:
+    """The sums behind the stored averages after all ``loads``: each date as its latest load wrote it."""
+    found, seen = None, []
+    for load in reversed(loads):
+        part = spark.read.schema(TOTALS_SCHEMA).parquet(f"{load}/totals")
+        dates = [row["date"] for row in part.select("date").distinct().collect()]  # folders, one for each day
+        part = part.where(~F.coalesce(F.col("date").isin(seen), F.lit(False))) if seen else part
+        found, seen = part if found is None else found.unionByName(part), seen + dates
+    return found
+
+
+def load_records(records: DataFrame, landed: DataFrame, loads: list[str], target: str) -> DataFrame:
     """Add topic records to stored window averages and return the averages that they change.
 
-    Records whose position is among ``landed`` are skipped, so loading them again changes nothing.
-    ``totals`` holds the sums behind the stored averages (none at first). The new ``totals``, the
-    whole ``averages`` and the ``changes`` go to folders of ``target``; a load that fails leaves the
-    earlier ones as they are.
+    Records whose position is among ``landed`` are skipped, so loading them again changes nothing. ``loads``
+    are the folders of all earlier loads, oldest first. This one writes the ``totals`` and ``averages`` of the dates that its
+    records touch, and the ``changes``, to folders of ``target``. Earlier loads stay as they are, so a load that
+    fails is run again with a new target. ``stored_totals`` joins the loads to the whole table.
     """
     spark = records.sparkSession
     position = list(dedupe.TOPIC_POSITION)
     fresh = messages.distinct_records(spread(records)).join(landed.select(*position), position, "left_anti")
-    new = correlate.window_totals(correlate.windowed_sides(fresh))
-    stored = totals if totals is not None else new.limit(0)
-    correlate.add_totals(stored, new).write.parquet(f"{target}/added")
+    correlate.window_totals(correlate.windowed_sides(fresh)).withColumn("date", utc_date("window.start")).write.parquet(f"{target}/new")
+    new = spark.read.parquet(f"{target}/new")
+    dates = [row["date"] for row in new.select("date").distinct().collect()]
+    known = stored_totals(spark, loads)
+    known = known.where(F.col("date").isin(dates)) if known is not None and dates else new.limit(0)
+    correlate.add_totals(known.select(*new.drop("date").columns), new.drop("date")).write.parquet(f"{target}/added")
     added = spark.read.parquet(f"{target}/added")
-    added.select(*correlate.GROUP, *correlate.TOTALS).write.parquet(f"{target}/totals")
-    correlate.averages_of_totals(added).write.parquet(f"{target}/averages")
+    dated = lambda df: df.withColumn("date", utc_date("window.start")).repartition("date", F.pmod(F.xxhash64("lat", "lon"), F.lit(8)))
+    dated(added.select(*correlate.GROUP, *correlate.TOTALS)).write.partitionBy("date").parquet(f"{target}/totals")
+    dated(correlate.averages_of_totals(added)).write.partitionBy("date").parquet(f"{target}/averages")
     correlate.changed_averages(added).write.parquet(f"{target}/changes")
     return spark.read.parquet(f"{target}/changes")
 
@@ -145,9 +167,9 @@ def load_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the next day's records: window averages that are new or revised, next to the stored ones."""
     work = run_dir(spark, "load_next_day")
     first = tables.read_table(spark, data_dir, messages.MESSAGES)
-    load_records(first, first.limit(0), None, f"{work}/day1")
+    load_records(first, first.limit(0), [], f"{work}/day1")
     second = tables.read_table(spark, data_dir, "sensor_messages_day2")
-    return load_records(second, first, spark.read.parquet(f"{work}/day1/totals"), f"{work}/day2")
+    return load_records(second, first, [f"{work}/day1"], f"{work}/day2")
 
 
 def publish_messages(spark: SparkSession, data_dir: str, brokers: str | None = None, topic_name: str = topic.DEFAULT_TOPIC) -> DataFrame:

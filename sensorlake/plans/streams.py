@@ -9,10 +9,13 @@ several files and read it one file per trigger.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import analytics, correlate, decode, export, feed, quality
+from sensorlake.operators import analytics, decode, export, feed, quality
+from sensorlake.plans import messages
 from sensorlake.schema import AIR, TOPIC_SCHEMA, WATERMARK_DELAY, WEATHER
 from sensorlake.session import run_dir
 from sensorlake.sources import topic
@@ -20,12 +23,13 @@ from sensorlake.sources.tables import table_path
 from sensorlake.streaming import dedupe as stream_dedupe
 from sensorlake.streaming import job
 from sensorlake.streaming.job import SensorStreamPaths, Trigger
+from sensorlake.streaming.late import LateRows, late_readings
 
 MESSAGES = "sensor_messages"
 
 
 def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed topic table read as a stream, decoded with one partition per core at least."""
+    """The landed topic table read as a stream, with a partition for each split of its files."""
     return topic.read_topic_stream(
         spark,
         path=table_path(data_dir, MESSAGES),
@@ -44,21 +48,32 @@ def _bounded(df: DataFrame, work: str, name: str = "out", label: str | None = No
 
     With ``label`` the number of rows dropped as late is reported under that label.
     """
-    query = job.append_parquet(df, f"{work}/{name}", f"{work}/checkpoints/{name}", Trigger(), partitions=_cores(df))
-    job.await_queries([query])
-    if label:
-        job.report_late_rows(query, label)
+    with LateRows(df.sparkSession) if label else nullcontext() as late:
+        query = job.append_parquet(df, f"{work}/{name}", f"{work}/checkpoints/{name}", Trigger(), partitions=_cores(df))
+        job.await_queries([query])
+        if late:
+            late.report(query, label)
     return df.sparkSession.read.parquet(f"{work}/{name}")
 
 
-def read_sensor_topic(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_sensor_topic(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, max_records_per_trigger: int | None = None
+) -> DataFrame:
     """Every topic record, delivered by the stream from the earliest offset.
 
-    ``max_files_per_trigger`` caps each micro-batch (``max_records_per_trigger`` of the
-    topic reader does the same for Kafka).
+    ``max_files_per_trigger`` or ``max_records_per_trigger`` caps each micro-batch. Files of more records than
+    the latter are first split, in the order of their offsets.
     """
     work = run_dir(spark, "read_sensor_topic")
-    return _bounded(topic_stream(spark, data_dir, max_files_per_trigger), work)
+    path = table_path(data_dir, MESSAGES)
+    if max_records_per_trigger and topic.records_per_file(spark, path) > max_records_per_trigger:
+        records = topic.read_topic(spark, path=path)
+        path = f"{work}/topic"
+        topic.land_records(records, path, _cores(records), records_per_file=max_records_per_trigger)
+    source = topic.read_topic_stream(
+        spark, path=path, max_files_per_trigger=max_files_per_trigger, max_records_per_trigger=max_records_per_trigger
+    )
+    return _bounded(source, work)
 
 
 def console_stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,35 +107,34 @@ def sensor_stream_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths.enriched)
 
 
-def backfill_available_now(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up on every record available now, then stop; a second run finds nothing new."""
-    work = run_dir(spark, "backfill_available_now")
+def backfill_available_now(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Catch up on every record available now, then stop; a later run with the same ``work`` folder adds what is new."""
+    work = work or run_dir(spark, "backfill_available_now")
     paths = SensorStreamPaths(f"{work}/enriched", f"{work}/aggregated", f"{work}/checkpoints")
     cores = spark.sparkContext.defaultParallelism
-    for _ in range(2):
-        queries = job.start_sensor_stream(topic_stream(spark, data_dir), paths, Trigger(available_now=True), partitions=cores)
-        job.await_queries(queries)
+    job.await_queries(job.start_sensor_stream(topic_stream(spark, data_dir), paths, Trigger(available_now=True), partitions=cores))
     return spark.read.parquet(paths.enriched)
 
 
-def stream_resume(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:
+def stream_resume(spark: SparkSession, data_dir: str, stop_after: int = 2, slice_seconds: int = 3600) -> DataFrame:
     """Stop the main job after a few micro-batches, restart it from its checkpoints, and
     return the enriched table: every accepted record exactly once.
 
-    The topic is first split into files, as many as its input has splits but enough to stop
-    part-way, and each micro-batch reads as many files as the cluster has cores.
+    Each micro-batch reads as many of the topic's files as the cluster has cores. A topic in too few
+    files to stop part-way is first dealt into one file for each hour of arrivals.
     """
     work = run_dir(spark, "stream_resume")
-    landed = f"{work}/topic"
-    records = topic.read_topic(spark, path=table_path(data_dir, MESSAGES))
-    parallelism = spark.sparkContext.defaultParallelism
-    topic.land_records(records, landed, max(records.rdd.getNumPartitions(), 2 * stop_after * parallelism))
+    landed, files = table_path(data_dir, MESSAGES), spark.sparkContext.defaultParallelism
+    records = topic.read_topic(spark, path=landed)
+    if len(records.inputFiles()) <= stop_after * files:
+        landed, files = f"{work}/topic", 1
+        topic.land_by_time(records, landed, "timestamp", slice_seconds * 1_000_000)
     paths = SensorStreamPaths(f"{work}/enriched", f"{work}/aggregated", f"{work}/checkpoints")
-    source = topic.read_topic_stream(spark, path=landed, max_files_per_trigger=parallelism, min_partitions=parallelism)
-    queries = job.start_sensor_stream(source, paths, Trigger(available_now=False, interval="1 second"), partitions=parallelism)
+    cores = spark.sparkContext.defaultParallelism
+    source = lambda: topic.read_topic_stream(spark, path=landed, max_files_per_trigger=files).select(*TOPIC_SCHEMA.fieldNames())
+    queries = job.start_sensor_stream(source(), paths, Trigger(available_now=False, interval="1 second"), partitions=cores)
     job.stop_after_batches(queries, stop_after)
-    source = topic.read_topic_stream(spark, path=landed, max_files_per_trigger=parallelism, min_partitions=parallelism)
-    job.await_queries(job.start_sensor_stream(source, paths, Trigger(available_now=True), partitions=parallelism))
+    job.await_queries(job.start_sensor_stream(source(), paths, Trigger(available_now=True), partitions=cores))
     return spark.read.parquet(paths.enriched)
 
 
@@ -184,7 +198,8 @@ def stream_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watermarks(spark: SparkSession, data_dir: str, delay_seconds: int = 10) -> DataFrame:
     """Greatest event time and watermark per sensor type, and the query watermark (the lesser)."""
     work = run_dir(spark, "stream_watermarks")
-    rows = job.watermarked_sides(job.enriched_stream(topic_stream(spark, data_dir)))
+    # The greatest times need no watermark of their own, so one branch parses each record for both types.
+    rows = job.correlation_rows(job.enriched_stream(topic_stream(spark, data_dir)))
     side = F.when(F.col("SensorType") == AIR, "air").otherwise("weather")
     maxima = _complete_to_table(rows.groupBy(side.alias("side")).agg(F.max("timestamp").alias("max_event_time")), work, "maxima")
     sides = spark.createDataFrame([("air",), ("weather",)], "side string").join(maxima, "side", "left")
@@ -211,54 +226,21 @@ def stream_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/outgoing")
 
 
-def stream_late_rows(spark: SparkSession, data_dir: str, slice_seconds: int = 3600) -> DataFrame:
-    """Readings the streaming window averages dropped as too late, per window, site and type.
+def stream_late_rows(spark: SparkSession, data_dir: str, batch_seconds: int = 3600) -> DataFrame:
+    """The readings that the streaming window averages drop as too late for some window, and which windows.
 
-    The topic is replayed in arrival order, one hour of arrival time per micro-batch, so
-    records that arrive after their windows closed meet Spark's own late-data filter. A
-    watermarked streaming count per (window, site, sensor type), with one watermark per
-    type as in the window averages, is compared with the batch count of the same rows:
-    for every window the final watermark closed, the difference is the number of readings
-    dropped as late. Only groups with dropped readings are returned; the total is printed.
+    The topic is replayed in the order of arrival, an hour of it in each micro-batch. One row stands for each
+    reading; their number is printed.
     """
     work = run_dir(spark, "stream_late_rows")
-    landed = f"{work}/topic"
-    records = topic.read_topic(spark, path=table_path(data_dir, MESSAGES))
-    topic.land_records_by_arrival(records, landed, slice_seconds)
-    source = topic.read_topic_stream(
-        spark, path=landed, max_files_per_trigger=1, min_partitions=spark.sparkContext.defaultParallelism
-    ).select(*TOPIC_SCHEMA.fieldNames())
-    group = ["window", "lat", "lon", "SensorType"]
-    streamed = (
-        correlate.sliding_windows(job.watermarked_sides(job.enriched_stream(source)))
-        .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("rows_counted"))
-    )
-    query = job.append_parquet(streamed, f"{work}/counted", f"{work}/checkpoints", Trigger(), partitions=_cores(streamed))
-    job.await_queries([query])
-    job.report_late_rows(query, "stream_late_rows")
-    final_watermark = query.lastProgress["eventTime"].get("watermark")
-    batch = (
-        correlate.sliding_windows(job.correlation_rows(job.enriched_stream(records)))
-        .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("rows_in_table"))
-    )
-    counted = spark.read.parquet(f"{work}/counted")
-    report = (
-        batch.join(counted, group, "left")
-        .where(F.col("window.end") <= F.to_timestamp(F.lit(final_watermark)))
-        .select(
-            *group,
-            "rows_in_table",
-            F.coalesce("rows_counted", F.lit(0)).alias("rows_counted"),
-            (F.col("rows_in_table") - F.coalesce("rows_counted", F.lit(0))).alias("rows_dropped"),
-        )
-        .where(F.col("rows_dropped") > 0)
-    )
-    target = f"{work}/late_rows"
-    report.write.parquet(target)
-    late = spark.read.parquet(target)
-    print(f"stream_late_rows: {late.agg(F.sum('rows_dropped')).first()[0] or 0} readings dropped as late")
+    keep = ("partition", "offset", "arrival")
+    records = topic.arrival(messages.topic_records(spark, data_dir))
+    rows = job.correlation_rows(job.enriched_stream(records, keep=keep), keep=(*keep, "SensorId")).drop("CO", "temperature")
+    rows.write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    late_readings(rows, work, batch_seconds, partitions=_cores(rows)).write.parquet(f"{work}/late")
+    late = spark.read.parquet(f"{work}/late")
+    print(f"stream_late_rows: {late.count()} readings dropped as late")
     return late
 
 

@@ -28,8 +28,10 @@ def read_topic_stream(
 ) -> DataFrame:
     """Subscribe to the topic from its earliest record.
 
-    ``max_records_per_trigger`` caps a Kafka micro-batch; ``max_files_per_trigger`` caps a
-    file-backed one. ``min_partitions`` asks Kafka to split its offset ranges into at least that
+    ``max_records_per_trigger`` caps a micro-batch. A file-backed topic is read in whole files, so there
+    each micro-batch gets as many files as surely stay within the cap, by the records of the largest one; a
+    file of more records than the cap is an error, and files that come later must not be larger.
+    ``max_files_per_trigger`` caps a micro-batch's files. ``min_partitions`` asks Kafka to split its offset ranges into at least that
     many partitions. A file-backed topic has a partition for each split of its files, so records
     of a topic partition stay in the order in which their files hold them.
     """
@@ -48,11 +50,23 @@ def read_topic_stream(
     if path is None:
         raise ValueError("give either brokers or the path of a file-backed topic")
     reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if max_records_per_trigger:
+        largest = records_per_file(spark, path)
+        if largest > max_records_per_trigger:
+            raise ValueError(f"a file of {path} holds {largest} records; land the topic in files of {max_records_per_trigger} at most")
+        fitting = max_records_per_trigger // max(1, largest)
+        max_files_per_trigger = min(fitting, max_files_per_trigger or fitting)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_path(spark, path))
 
 
+def records_per_file(spark: SparkSession, path: str) -> int:
+    """How many records the largest file of a file-backed topic holds."""
+    counts = spark.read.schema(TOPIC_SCHEMA).parquet(path).groupBy("_metadata.file_path").count()
+    return counts.agg(F.max("count")).first()[0] or 0
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts.
 
@@ -98,58 +112,52 @@ def publish(messages: DataFrame, *, brokers: str | None = None, topic: str = DEF
 
 
 def land_records(
-    records: DataFrame, path: str, files: int, order_by: tuple[str, ...] = ("partition", "offset")
+    records: DataFrame,
+    path: str,
+    files: int,
+    order_by: tuple[str, ...] = ("partition", "offset"),
+    records_per_file: int | None = None,
 ) -> None:
     """Copy topic records into a file-backed topic of ``files`` files split by ranges of ``order_by``.
 
-    With the default each file holds a contiguous range of (partition, offset), so
-    replaying the folder one file per trigger delivers every partition's records in
-    offset order; ordering by ``timestamp`` replays them in arrival order. A file stream
-    source takes files in modification-time order, and files written in parallel share
-    nearly the same time, so the files' times are then set to follow their ranges.
+    With the default each file holds a contiguous range of (partition, offset), so replaying the folder one
+    file per trigger delivers every partition's records in offset order. With ``records_per_file``, ranges
+    of more records take several files.
     """
-    records.select(*TOPIC_SCHEMA.fieldNames()).repartitionByRange(files, *order_by).sortWithinPartitions(
-        *order_by
-    ).write.mode("errorifexists").parquet(path)
-    spark = records.sparkSession
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    parts = sorted((s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")), key=lambda p: p.getName())
-    base = max(s.getModificationTime() for s in fs.listStatus(folder))
-    for i, part in enumerate(parts):
-        stamp = base + (i + 1) * 1000
-        fs.setTimes(part, stamp, stamp)
-
-
-def land_records_by_arrival(records: DataFrame, path: str, slice_seconds: int = 3600) -> None:
-    """Copy topic records into a file-backed topic with one file per fixed slice of arrival time.
-
-    Slice ``k`` holds the records that arrived in ``[k * slice_seconds, (k + 1) *
-    slice_seconds)`` since the epoch, in its own folder ``arrival_slice=k``; the files'
-    modification times follow the slices, so a file stream source reading one file per
-    trigger replays the topic in arrival order, one slice per micro-batch, the same way
-    on every run.
+    ranges = records.select(*TOPIC_SCHEMA.fieldNames()).repartitionByRange(files, *order_by).sortWithinPartitions(*order_by)
+    ranges.write.mode("errorifexists").option("maxRecordsPerFile", records_per_file or 0).parquet(path)
+    _date_files(records.sparkSession, path, "part-")
+
+
+def land_by_time(rows: DataFrame, path: str, time_col: str, slice_us: int) -> None:
+    """Copy rows into files that a stream reads in the order of ``time_col``, the same way on every run.
+
+    Slice ``k`` holds the times in ``[k * slice_us, (k + 1) * slice_us)`` since the epoch, in microseconds,
+    in one file of its own folder ``time_slice=k``.
+    """
+    us = F.unix_micros(time_col)
+    sliced = rows.withColumn("time_slice", ((us - F.pmod(us, F.lit(slice_us))) / slice_us).cast("long"))
+    sliced.repartition("time_slice").sortWithinPartitions("time_slice", time_col).write.mode("errorifexists").partitionBy("time_slice").parquet(path)
+    _date_files(rows.sparkSession, path, "time_slice=")
+
+
+def _date_files(spark: SparkSession, path: str, prefix: str) -> None:
+    """Set the times of a table's files so that they follow its order.
+
+    A file stream takes files in the order of their modification times, and files written in parallel
+    share nearly the same time. ``prefix`` begins the names of the files, or of their numbered folders.
     """
-    width = slice_seconds * 1_000_000
-    us = F.unix_micros("timestamp")
-    sliced = records.select(*TOPIC_SCHEMA.fieldNames()).withColumn(
-        "arrival_slice", ((us - F.pmod(us, F.lit(width))) / width).cast("long")
-    )
-    sliced.repartition("arrival_slice").sortWithinPartitions("timestamp", "partition", "offset").write.mode(
-        "errorifexists"
-    ).partitionBy("arrival_slice").parquet(path)
-    spark = records.sparkSession
     root = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    folders = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith("arrival_slice=")]
-    folders.sort(key=lambda p: int(p.getName().split("=", 1)[1]))
-    files = []
-    for folder in folders:
-        files.extend(sorted((s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")), key=lambda p: p.getName()))
-    base = max([s.getModificationTime() for s in fs.listStatus(root)] + [0])
-    for i, part in enumerate(files):
-        stamp = base + (i + 1) * 1000
-        fs.setTimes(part, stamp, stamp)
+    listed = [x for x in fs.listStatus(root) if x.getPath().getName().startswith(prefix)]
+    if prefix.endswith("="):
+        listed.sort(key=lambda x: int(x.getPath().getName().removeprefix(prefix)))
+        files = [y.getPath() for x in listed for y in fs.listStatus(x.getPath()) if y.getPath().getName().startswith("part-")]
+    else:
+        files = sorted((x.getPath() for x in listed), key=lambda x: x.getName())
+    base = max([x.getModificationTime() for x in listed] + [0])
+    for i, file in enumerate(files, 1):
+        fs.setTimes(file, base + i * 1000, base + i * 1000)
 
 
 def arrival(records: DataFrame) -> DataFrame:
@@ -160,10 +168,11 @@ def arrival(records: DataFrame) -> DataFrame:
 __all__ = [
     "DEFAULT_TOPIC",
     "arrival",
+    "land_by_time",
     "land_records",
-    "land_records_by_arrival",
     "publish",
     "read_topic",
     "read_topic_stream",
+    "records_per_file",
     "stream_path",
 ]

@@ -1,15 +1,17 @@
 """Dropping producer re-sends from a stream.
 
-A record is dropped when an earlier record with a byte-identical payload arrived at most
-``horizon`` before it (records ordered by arrival, partition, offset). A payload is
-identified by its SHA-256 digest, so state and Python memory hold 32 bytes per payload
-however long the message. Digests are spread over a fixed number of hash buckets and each
-bucket is one group of ``applyInPandasWithState``: a call handles all payloads of its
-bucket in a micro-batch with vectorised pandas, and the bucket's state maps each recently
-seen digest to its latest arrival. Entries older than the arrival-time watermark minus the
-horizon can no longer drop anything and are pruned, so state stays proportional to the
-payloads of the last ``horizon`` of traffic; a micro-batch's size (and so a bucket's) is
-bounded by the source's per-trigger limit.
+A record is dropped when another record with a byte-identical payload, read before it, arrived
+at most ``horizon`` away from it. Within a micro-batch records are taken in the order of arrival,
+partition and offset, so of copies the first one stays; when a slow topic partition delivers the
+first copy after a later one has been passed on, the later one stays alone.
+
+A payload is identified by its SHA-256 digest, so state and Python memory hold 32 bytes per
+payload however long the message. Digests are spread over hash buckets and each bucket is one
+group of ``applyInPandasWithState``: a call handles the bucket's share of a micro-batch, which the
+source's per-trigger limit bounds. No watermark applies: it would discard the records of a
+partition that lags behind. Instead a bucket remembers how far each partition has come, and
+forgets payloads that are more than ``horizon`` older than the slowest of them. Partitions that are over
+``patience`` behind the newest don't count, so state is bounded by the payloads of that time.
 """
 
 from __future__ import annotations
@@ -33,56 +35,51 @@ KEPT_SCHEMA = T.StructType(
         T.StructField("Timestamp", T.StringType()),
     ]
 )
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("payloads", T.ArrayType(T.BinaryType())),
-        T.StructField("last_arrival_us", T.ArrayType(T.LongType())),
-    ]
-)
 KEPT_COLUMNS = [f.name for f in KEPT_SCHEMA.fields]
 
+#: For each run of copies its payload and its first and last arrival; then how far each partition has come.
+STATE_SCHEMA = "payloads array<binary>, first_us array<long>, last_us array<long>, partitions array<int>, newest_us array<long>"
+
 
-def _keeper(horizon_us: int):
+def _keeper(horizon_us: int, patience_us: int):
     def keep(_bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = {}
+        known: dict[bytes, list[list[int]]] = {}
+        newest: dict[int, int] = {}
         if state.exists:
-            payloads, last = state.get
-            known = dict(zip((bytes(p) for p in payloads), last))
-        watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
-        if not state.hasTimedOut:
-            frames = list(batches)
-            rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-            rows = rows.drop_duplicates(["partition", "offset"])
-            rows["digest"] = rows["digest"].map(bytes)
-            rows = rows.sort_values(["digest", "arrival_us", "partition", "offset"], kind="stable")
-            previous = rows.groupby("digest", sort=False)["arrival_us"].shift(1)
-            from_state = rows["digest"].map(known)
-            previous = previous.fillna(from_state)
-            gap = rows["arrival_us"] - previous
-            kept = rows[previous.isna() | (gap > horizon_us)]
-            latest = rows.groupby("digest", sort=False)["arrival_us"].max()
-            for payload, arrival_us in latest.items():
-                known[payload] = max(int(arrival_us), known.get(payload, int(arrival_us)))
-            if len(kept):
-                yield kept[KEPT_COLUMNS]
-        known = {p: t for p, t in known.items() if t + horizon_us >= watermark_us}
-        if not known:
-            state.remove()
-            return
-        state.update((list(known), list(known.values())))
-        next_expiry_ms = (min(known.values()) + horizon_us) // 1000 + 1
-        state.setTimeoutTimestamp(max(next_expiry_ms, watermark_us // 1000 + 1))
+            payloads, first, last, partitions, times = state.get
+            for payload, a, b in zip(payloads, first, last):
+                known.setdefault(bytes(payload), []).append([a, b])
+            newest = dict(zip(partitions, times))
+        rows = pd.concat(list(batches), ignore_index=True).drop_duplicates(["partition", "offset"])
+        rows = rows.sort_values(["arrival_us", "partition", "offset"], kind="stable")
+        chosen = []
+        for payload, arrival in zip(rows["digest"].map(bytes), rows["arrival_us"]):
+            runs = known.setdefault(payload, [])
+            near = next((run for run in runs if run[0] - horizon_us <= arrival <= run[1] + horizon_us), None)
+            chosen.append(near is None)
+            if near is None:
+                runs.append([arrival, arrival])
+            else:
+                near[0], near[1] = min(near[0], arrival), max(near[1], arrival)
+        if any(chosen):
+            yield rows.loc[chosen, KEPT_COLUMNS]
+        for partition, time in rows.groupby("partition")["arrival_us"].max().items():
+            newest[partition] = max(time, newest.get(partition, time))
+        latest = max(newest.values())
+        newest = {p: t for p, t in newest.items() if t >= latest - patience_us}
+        oldest = min(newest.values()) - horizon_us
+        held = [(payload, a, b) for payload, runs in known.items() for a, b in runs if b >= oldest]
+        payloads, first, last = map(list, zip(*held)) if held else ([], [], [])
+        state.update((payloads, [int(x) for x in first], [int(x) for x in last], [int(x) for x in newest], [int(x) for x in newest.values()]))
 
     return keep
 
 
-def drop_resends(
-    decoded: DataFrame, horizon: str = "10 minutes", horizon_seconds: int = 600, buckets: int = 256
-) -> DataFrame:
-    """Keep the first record of each payload within ``horizon`` of arrival time.
+def drop_resends(decoded: DataFrame, horizon_seconds: int = 600, patience_seconds: int = 6 * 3600, buckets: int = 256) -> DataFrame:
+    """Keep one record of each payload within ``horizon_seconds`` of arrival time.
 
-    ``decoded`` needs ``value``, ``arrival``, ``partition``, ``offset``, ``SensorId`` and
-    ``Timestamp``; ``horizon`` and ``horizon_seconds`` state the same duration.
+    ``decoded`` needs ``value``, ``arrival``, ``partition``, ``offset``, ``SensorId`` and ``Timestamp``.
+    More ``buckets`` mean smaller calls for larger micro-batches; a stream keeps the number it began with.
     """
     digest = payload_digest()
     rows = decoded.select(
@@ -94,10 +91,9 @@ def drop_resends(
         "offset",
         "SensorId",
         "Timestamp",
-    ).withWatermark("arrival", horizon)
-    return rows.groupBy("bucket").applyInPandasWithState(
-        _keeper(horizon_seconds * 1_000_000), KEPT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
+    keeper = _keeper(horizon_seconds * 1_000_000, patience_seconds * 1_000_000)
+    return rows.groupBy("bucket").applyInPandasWithState(keeper, KEPT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 __all__ = ["drop_resends"]

@@ -50,10 +50,10 @@ def watermarked_sides(enriched: DataFrame, delay: str = WATERMARK_DELAY) -> Data
     return air.unionByName(weather)
 
 
-def correlation_rows(enriched: DataFrame) -> DataFrame:
+def correlation_rows(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The narrow rows the window correlation needs: time, type, site key and both measures."""
     return correlate.with_site_key(correlate.correlation_input(enriched)).select(
-        "timestamp", "SensorType", "lat", "lon", "CO", "temperature"
+        *keep, "timestamp", "SensorType", "lat", "lon", "CO", "temperature"
     )
 
 
@@ -252,23 +252,6 @@ def stop_after_batches(queries: Iterable[StreamingQuery], batches: int, timeout_
             raise error
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as too late, over its recent progress."""
-    return sum(
-        int(op.get("numRowsDroppedByWatermark", 0) or 0) for p in query.recentProgress for op in p.get("stateOperators", [])
-    )
-
-
-def report_late_rows(query: StreamingQuery, label: str) -> int:
-    """Print how many rows a stateful query dropped as too late, and return the count.
-
-    Spark counts aggregation input rows behind the watermark, after partial aggregation.
-    """
-    dropped = dropped_by_watermark(query)
-    print(f"{label}: {dropped} rows dropped as later than the watermark")
-    return dropped
-
-
 def run_batches(
     df: DataFrame,
     handle: Callable[[DataFrame, int], None],

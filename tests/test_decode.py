@@ -75,6 +75,14 @@ def test_decoded_values(spark):
     assert 3 not in strict
 
 
+def test_numbers_beyond_a_double_are_numbers_however_sent(spark):
+    values = [_with_reading(x) for x in ("1e999", '"1e999"', "-1e999", '"Infinity"', "5")]
+    typed = {r.offset: (r.Readings.get("CO"), r.TextReadings) for r in decode.decode_messages(_records(spark, values), keep=("offset",)).collect()}
+    assert typed == {0: (math.inf, {}), 1: (math.inf, {}), 2: (-math.inf, {}), 3: (None, {"CO": "Infinity"}), 4: (5.0, {})}
+    strict = {r.offset: r.Readings["CO"] for r in decode.decode_messages(_records(spark, values), mode="strict", keep=("offset",)).collect()}
+    assert strict == {0: math.inf, 1: math.inf, 2: -math.inf, 4: 5.0}
+
+
 def test_invalid_reasons(spark):
     values = [None, "", VALID[:60], VALID + " x", "[" + VALID + "]", "42", VALID.replace('"Timestamp"', '"Time"'), VALID]
     got = {r.offset: r.reason for r in decode.invalid_messages(_records(spark, values), keep=("offset",)).collect()}

@@ -59,15 +59,27 @@ def test_bias_compares_with_other_sensors_of_the_hour(spark):
 def test_loading_a_day_equals_computing_all_at_once(spark, data_root, scratch):
     data_dir = f"{data_root}/sf0.001"
     first, second = (spark.read.parquet(f"{data_dir}/{n}.parquet") for n in ("sensor_messages", "sensor_messages_day2"))
-    storage.load_records(first, first.limit(0), None, f"{scratch}/1")
-    changes = storage.load_records(second, first, spark.read.parquet(f"{scratch}/1/totals"), f"{scratch}/2")
+    loads = [f"{scratch}/{i}" for i in range(4)]
+    storage.load_records(first, first.limit(0), [], loads[0])
+    changes = storage.load_records(second, first, loads[:1], loads[1])
     both = messages.distinct_records(first.union(second))
     at_once = correlate.site_window_averages(correlate.windowed_sides(both))
-    assert normalize(spark.read.parquet(f"{scratch}/2/averages").collect()) == normalize(at_once.collect())
+    assert normalize(correlate.averages_of_totals(storage.stored_totals(spark, loads[:2])).collect()) == normalize(at_once.collect())
     assert {r.change for r in changes.select("change").distinct().collect()} == {"new", "revised"}
     assert changes.where("(change = 'new') != (old_avg_CO is null and old_avg_temperature is null)").count() == 0
-    again = storage.load_records(second, first.union(second), spark.read.parquet(f"{scratch}/2/totals"), f"{scratch}/3")
+    again = storage.load_records(second, first.union(second), loads[:2], loads[2])
     assert again.count() == 0
+    assert storage.load_records(second, first, [loads[0], loads[2]], loads[3]).count() == changes.count()
+
+
+def test_a_load_writes_only_the_dates_that_it_touches(spark, data_root, scratch):
+    records = spark.read.parquet(f"{data_root}/sf0.001/sensor_messages_day2.parquet")
+    one_day = messages.enriched(spark, f"{data_root}/sf0.001", keep=("partition", "offset")).where("to_date(timestamp) = '2026-06-01'")
+    first = spark.read.parquet(f"{data_root}/sf0.001/sensor_messages.parquet").join(one_day.select("partition", "offset"), ["partition", "offset"], "left_semi")
+    storage.load_records(records, records.limit(0), [], f"{scratch}/all")
+    storage.load_records(first, records, [f"{scratch}/all"], f"{scratch}/one")
+    dates = lambda load: {r.date.isoformat() for r in spark.read.parquet(f"{scratch}/{load}/totals").select("date").distinct().collect()}
+    assert dates("one") <= {"2026-05-31", "2026-06-01"} and len(dates("all")) > 1
 
 
 def test_published_stream_decodes_to_the_same_readings(spark, data_root):

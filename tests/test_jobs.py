@@ -3,6 +3,7 @@ import subprocess
 import sys
 
 from sensorlake import jobs
+from sensorlake.operators import export
 
 
 def test_unknown_mode_exits_with_status_one(tmp_path):
@@ -30,6 +31,16 @@ def test_run_show_combine(spark, data_root, tmp_path, capsys):
     assert jobs.main(["combine", "--output", out]) == 0
     assert spark.read.parquet(f"{out}/enriched_combined").count() == enriched
     assert len([n for n in os.listdir(f"{out}/enriched_combined") if n.startswith("part-")]) == 1
+    assert jobs.main(["combine", "--output", out, "--snapshot", "june"]) == 0
+    assert os.path.isfile(f"{out}/enriched_june.parquet") and spark.read.parquet(f"{out}/enriched_june.parquet").count() == enriched
+    capsys.readouterr()
+    assert jobs.main(["sql", "--output", out, "--sql", "SELECT count(*) AS n FROM enriched"]) == 0
+    assert str(enriched) in capsys.readouterr().out
+    sent = str(tmp_path / "sent")
+    messages = export.encode_messages(spark.read.parquet(f"{out}/enriched")).count()
+    for _ in range(2):  # the second run finds nothing new
+        assert jobs.main(["publish", "--output", out, "--topic-path", sent, "--available-now"]) == 0
+        assert spark.read.parquet(sent).count() == messages
 
 
 def test_one_failing_stream_stops_the_others(spark, tmp_path):
@@ -54,12 +65,13 @@ def test_one_failing_stream_stops_the_others(spark, tmp_path):
 def test_console_sink_prints_streams_and_tables(spark, data_root, tmp_path, capsys):
     from sensorlake.plans import streams
     from sensorlake.sources.console import write_console
-    from sensorlake.streaming import job
+    from sensorlake.streaming.late import LateRows
 
     assert write_console(spark.createDataFrame([("x" * 80,)], "s string")) is None
     assert "x" * 80 in capsys.readouterr().out
-    query = write_console(streams.topic_stream(spark, f"{data_root}/sf0.001").select("offset"), checkpoint=str(tmp_path / "cp"))
-    query.processAllAvailable()
-    query.stop()
-    assert query.lastProgress["numInputRows"] > 0
-    assert job.dropped_by_watermark(query) == 0
+    with LateRows(spark) as late:
+        query = write_console(streams.topic_stream(spark, f"{data_root}/sf0.001").select("offset"), checkpoint=str(tmp_path / "cp"))
+        query.processAllAvailable()
+        query.stop()
+        assert query.lastProgress["numInputRows"] > 0
+        assert late.dropped(query) == 0

@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import normalize
+from sensorlake.operators import decode
 from sensorlake.plans import messages, streams
 from sensorlake.sources import topic
 from sensorlake.streaming import job
+from sensorlake.streaming.dedupe import drop_resends
 from sensorlake.streaming.job import Trigger
+from sensorlake.streaming.late import LateRows, late_readings
 
 UTC = dt.timezone.utc
 
@@ -58,6 +61,9 @@ LAGGING = [
     [("10:05:00", "weather", 1)],
     [("10:05:02", "air_quality", 1)],
     [("10:00:50", "air_quality", 900), ("10:00:50", "weather", 900)],
+    [("10:05:03", "air_quality", 1)],
+    [("10:05:04", "air_quality", 1)],
+    [("10:05:05", "air_quality", 1)],
 ]
 
 
@@ -68,11 +74,15 @@ def test_each_type_keeps_its_own_watermark(spark, scratch):
         _write_batch(source, i, rows)
     records = topic.read_topic_stream(spark, path=source, max_files_per_trigger=1)
     out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
-    query = job.append_parquet(job.site_window_averages_stream(job.enriched_stream(records)), out, checkpoint, Trigger())
-    job.await_queries([query])
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")  # the count must cover forgotten micro-batches too
+    with LateRows(spark) as late:
+        query = job.append_parquet(job.site_window_averages_stream(job.enriched_stream(records)), out, checkpoint, Trigger())
+        job.await_queries([query])
+        dropped = late.dropped(query)
+    spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
     got = sorted((r.window.start.strftime("%H:%M"), r.avg_CO, r.avg_temperature) for r in spark.read.parquet(out).collect())
     assert got == [("09:59", 15.0, 6.0), ("10:00", 15.0, 6.0)]
-    assert job.dropped_by_watermark(query) > 0
+    assert len(query.recentProgress) <= 2 and dropped == 2  # two windows of one site
 
 
 def _final_watermark(enriched):
@@ -121,6 +131,11 @@ def test_stream_equals_batch(spark, data_root, stream_name, batch_name):
     assert normalize(stream.collect()) == normalize(batch.collect())
 
 
+def test_a_second_backfill_finds_nothing_new(spark, data_root, scratch):
+    first = streams.backfill_available_now(spark, f"{data_root}/sf0.001", scratch).count()
+    assert streams.backfill_available_now(spark, f"{data_root}/sf0.001", scratch).count() == first
+
+
 def test_read_sensor_topic_delivers_every_record(spark, data_root):
     data_dir = f"{data_root}/odd"
     table = spark.read.parquet(f"{data_dir}/sensor_messages.parquet")
@@ -156,15 +171,78 @@ def test_main_job_outputs_agree(spark, data_root):
     assert normalize(aggregated.collect()) == normalize(streams.stream_site_window_averages(spark, data_dir).collect())
 
 
-def test_late_rows_report(spark, data_root):
+def test_late_readings_are_reported_once(spark, scratch):
+    """Of a made-up topic whose readings arrive a second apart, those after their windows closed."""
+    source = os.path.join(scratch, "topic")
+    os.makedirs(source)
+    late = [("10:04:20", "weather", 3)]  # 10:04:50 is the watermark: only its earlier window, to 10:05, is still open
+    for i, rows in enumerate([*LAGGING, late, [*LAGGING[0][:1], ("10:20:00", "weather", 1)]]):
+        _write_batch(source, i, rows)
+    records = topic.arrival(topic.read_topic(spark, path=source))
+    keep = ("partition", "offset", "arrival")
+    rows = job.correlation_rows(job.enriched_stream(records, keep=keep), keep=keep)
+    twice = rows.union(rows.where("offset = 60"))  # a second delivery of one record
+    found = late_readings(twice, os.path.join(scratch, "work"), batch_seconds=1, partitions=2).collect()
+    windows = {r.offset: [w.end.strftime("%H:%M") for w in r.missed_windows] for r in found}
+    assert len(found) == len(windows)
+    assert windows == {60: ["10:01", "10:02"], 61: ["10:01", "10:02"], 110: ["10:01", "10:02"]}
+    whole = late_readings(twice, os.path.join(scratch, "whole"), batch_seconds=10 * 365 * 86400, partitions=2)
+    assert whole.count() == 0  # in one micro-batch nothing can be late
+
+
+def test_late_rows_of_a_topic(spark, data_root):
+    report = streams.stream_late_rows(spark, f"{data_root}/sf0.001").collect()
+    assert report and len({(r.partition, r.offset) for r in report}) == len(report)
+    assert all(w.start <= r.timestamp < w.end for r in report for w in r.missed_windows)
+
+
+def test_record_limit_of_a_file_topic(spark, data_root, scratch):
     data_dir = f"{data_root}/sf0.001"
-    # One slice spanning all arrivals is one micro-batch: nothing can be late.
-    assert streams.stream_late_rows(spark, data_dir, slice_seconds=10 * 365 * 86400).count() == 0
-    report = streams.stream_late_rows(spark, data_dir).collect()
-    again = streams.stream_late_rows(spark, data_dir).collect()
-    assert normalize(report) == normalize(again)
-    assert all(r.rows_dropped == r.rows_in_table - r.rows_counted and 0 < r.rows_dropped <= r.rows_in_table for r in report)
-    assert {r.SensorType for r in report} <= {"air_quality", "weather"}
+    path = f"{data_dir}/sensor_messages.parquet"
+    with pytest.raises(ValueError, match="records"):
+        topic.read_topic_stream(spark, path=path, max_records_per_trigger=100)
+    landed = os.path.join(scratch, "landed")
+    topic.land_records(topic.read_topic(spark, path=path), landed, 4, records_per_file=300)
+    source = topic.read_topic_stream(spark, path=landed, max_records_per_trigger=700)
+    query = job.append_parquet(source, os.path.join(scratch, "out"), os.path.join(scratch, "cp"), Trigger())
+    job.await_queries([query])
+    sizes = [p["numInputRows"] for p in query.recentProgress]
+    assert max(sizes) <= 700 and len(sizes) > 2
+    assert sum(sizes) == spark.read.parquet(path).count()
+    assert streams.read_sensor_topic(spark, data_dir, max_records_per_trigger=1000).count() == sum(sizes)
+
+
+def test_records_of_a_partition_arrive_in_offset_order(spark, data_root, scratch):
+    seen = []
+
+    def note(batch, _batch_id):
+        seen.extend((r.partition, r.offset) for r in batch.select("partition", "offset").collect())
+
+    landed = os.path.join(scratch, "landed")
+    topic.land_records(topic.read_topic(spark, path=f"{data_root}/sf0.001/sensor_messages.parquet"), landed, 5)
+    source = topic.read_topic_stream(spark, path=landed, max_files_per_trigger=1)
+    job.await_queries([job.run_batches(source, note, os.path.join(scratch, "cp"), Trigger())])
+    last = {}
+    for partition, offset in seen:
+        assert last.get(partition, offset) <= offset
+        last[partition] = offset
+
+
+def test_resends_of_a_partition_that_lags_behind(spark, data_root, scratch):
+    """The topic in six micro-batches; one partition's records come an hour of arrivals late."""
+    records = spark.read.parquet(f"{data_root}/sf0.01/sensor_messages.parquet")
+    slow = records.groupBy("partition").count().orderBy(F.desc("count"), "partition").first()["partition"]
+    landed = os.path.join(scratch, "topic")
+    delay = F.when(F.col("partition") == slow, F.expr("INTERVAL 1 HOUR")).otherwise(F.expr("INTERVAL 0 HOUR"))
+    topic.land_by_time(records.withColumn("read", F.col("timestamp") + delay), landed, "read", 4 * 3600 * 1_000_000)
+    source = topic.arrival(topic.read_topic_stream(spark, path=landed, max_files_per_trigger=1))
+    decoded = decode.decode_messages(source, keep=("partition", "offset", "arrival", "value"))
+    out = os.path.join(scratch, "out")
+    query = job.append_parquet(drop_resends(decoded, buckets=16), out, os.path.join(scratch, "cp"), Trigger(), partitions=4)
+    job.await_queries([query])
+    assert len(query.recentProgress) > 4
+    batch = messages.dedupe_messages(spark, f"{data_root}/sf0.01").select("partition", "offset", "arrival", "SensorId", "Timestamp")
+    assert normalize(spark.read.parquet(out).collect()) == normalize(batch.collect())
 
 
 def test_landed_files_replay_in_range_order(spark, data_root, scratch):
