@@ -108,8 +108,29 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return word_starts, np.flatnonzero(ends), np.searchsorted(word_starts, offsets)
 
 
+#: Which bits of eight bytes belong to a stretch that has 0 to 8 bytes left.
+_LEFT = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+
+
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return Stretches(BYTE_VALUES[data]).hash(starts, ends)
+    """Hashes of the stretches ``data[start:end]`` of bytes, however long.
+
+    Eight bytes at a time are mixed with their place in the stretch, so no regular pattern of letters
+    cancels out. That costs less than ``Stretches`` for short stretches, each of which must be named.
+    """
+    padded = np.concatenate((data, np.zeros(8, dtype=np.uint8)))
+    eights = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    sizes = ends - starts
+    total = mix(eights[starts] & _LEFT[np.minimum(sizes, 8)])
+    long = np.flatnonzero(sizes > 8)
+    if len(long):
+        more = (sizes[long] - 1) // 8
+        first = np.cumsum(more) - more
+        place = np.arange(int(more.sum())) - np.repeat(first, more) + 1
+        left = np.repeat(sizes[long], more) - 8 * place
+        values = eights[np.repeat(starts[long], more) + 8 * place] & _LEFT[np.minimum(left, 8)]
+        total[long] += np.add.reduceat(mix(values ^ mix(place)), first)
+    return mix(total + sizes.astype(np.uint64) * np.uint64(_BASES[0]))
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ redacting puts a general label in the place of everything marked.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -170,12 +171,14 @@ def _find_terms(named: np.ndarray):
     return run
 
 
-def _revealing_terms(rows: DataFrame, found: DataFrame, disclosure: float) -> DataFrame:
+def _revealing_terms(rows: DataFrame, found: DataFrame, disclosure: float, chance: float) -> DataFrame:
     """The words that tell at least the share ``disclosure`` of some value's information.
 
     A word tells that share of a value which stands in the part p of all texts if at least
     p ** (1 - disclosure) of the word's texts have the value. That part is taken at the lower end of its
-    95% interval (Wilson's), so a few meetings by chance prove little, but a value found once counts too.
+    95% interval (Wilson's). The meetings must also be too many for chance, among all pairs of word and value
+    that meet: words of a single text with a value are never told apart from ordinary rare words. Texts of
+    the same words count as one meeting.
     """
     total = float(max(1, rows.count()))
     held = found.where(F.size("values") > 0).groupBy("row_key").agg(F.count("*").alias("copies"), *(F.first(x).alias(x) for x in ("values", "terms")))
@@ -189,6 +192,7 @@ def _revealing_terms(rows: DataFrame, found: DataFrame, disclosure: float) -> Da
         .select("value", F.struct(F.xxhash64("n_value", "low", "high").alias("id"), "n_value").alias("group"))
     )
     grouped = values.join(groups, "value").groupBy("row_key").agg(F.collect_set("group").alias("groups"))
+    tried = held.agg(F.sum(F.size("values") * F.size("terms").cast("double"))).first()[0] or 1.0
     counts = rows.select("text").mapInArrow(_text_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
 
     def tells(n_both, n_value):
@@ -197,33 +201,39 @@ def _revealing_terms(rows: DataFrame, found: DataFrame, disclosure: float) -> Da
         least = (share + z**2 / 2 / n - z * F.sqrt(share * (1 - share) / n + (z / 2 / n) ** 2)) / (1 + z**2 / n)
         return least >= F.pow(n_value / total, F.lit(1 - disclosure))
 
+    def by_chance(k, n_value):
+        """The logarithm of a bound on how many pairs would meet ``k`` times if words were dealt out at random."""
+        power = lambda x: F.when(x > 0, x * F.log(x)).otherwise(0.0)
+        n = F.col("n_term")
+        return power(n) - power(k) - power(n - k) + k * F.log(n_value / total) + math.log(tried)
+
     return (
-        held.select("row_key", "copies", F.explode("terms").alias("term"))
+        held.select("row_key", "copies", F.xxhash64("terms").alias("content"), F.explode("terms").alias("term"))
         .join(counts, "term")
         .join(grouped, "row_key")
         # A word in far more texts than the value can't tell it, however often they meet.
-        .select("term", "n_term", "copies", F.explode(F.filter("groups", lambda x: tells(F.least(x["n_value"], "n_term"), x["n_value"]))).alias("group"))
+        .select("term", "n_term", "copies", "content", F.explode(F.filter("groups", lambda x: tells(F.least(x["n_value"], "n_term"), x["n_value"]))).alias("group"))
         .groupBy("group", "term", "n_term")
-        .agg(F.sum("copies").alias("n_both"))
-        .where(tells(F.col("n_both"), F.col("group.n_value")))
+        .agg(F.sum("copies").alias("n_both"), F.approx_count_distinct("content").alias("meetings"))
+        .where(tells(F.col("n_both"), F.col("group.n_value")) & (by_chance(F.col("meetings"), F.col("group.n_value")) <= math.log(chance)))
         .select("term")
         .distinct()
     )
 
 
-def find_personal_data(docs: DataFrame, disclosure: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, disclosure: float = 0.8, chance: float = 0.01, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, row_key, spans`` for each row: what is personal in its text, and where.
 
     ``spans`` holds ``start, kind, end`` in code points (end exclusive), sorted; kinds are numbered
     as in KINDS. A word that tells at least the share ``disclosure`` of the information in some value,
     by the texts in which both stand, is marked as a term at all its places in all texts, except
-    within values. A null or empty text has no spans. Repeated rows have the same spans, and each
+    within values; ``chance`` is the number of words that may be marked by mistake in the whole collection. A null or empty text has no spans. Repeated rows have the same spans, and each
     counts as a text; other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
     rows = texts(docs, id_col, text_col)
     found = scratch.keep(rows.mapInArrow(_find, f"doc_id long, row_key long, spans {_SPANS}, values array<long>, terms array<long>"), "found")
-    revealing = scratch.keep(_revealing_terms(rows, found, disclosure), "revealing")
+    revealing = scratch.keep(_revealing_terms(rows, found, disclosure, chance), "revealing")
     slot = F.col("term").bitwiseAND(_SLOTS - 1)
     blocks = revealing.groupBy(F.shiftright(slot, 15).alias("block")).agg(F.expr(f"bitmap_construct_agg(term & {_BLOCK - 1})").alias("bits")).collect()
     if not blocks:

@@ -105,7 +105,7 @@ class PieceTable:
 
     def look_up(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all pieces end to end, and how many each piece has."""
-        hashes = hashing.Stretches(hashing.mix(points + np.uint64(1))).hash(starts, ends)
+        hashes = hashing.hash_words(points.view(np.uint8), 4 * starts, 4 * ends)
         if len(self.index) > REMEMBERED:
             self._forget()
         at = self.index.get_indexer(hashes)

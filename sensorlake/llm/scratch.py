@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyarrow import fs as filesystems
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,11 @@ class Scratch:
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def open_folder(folder: str) -> tuple[filesystems.FileSystem, str]:
+    """The file system that holds a shared folder, for tasks, and the folder's path in it."""
+    return filesystems.FileSystem.from_uri(folder)
+
+
 def texts(docs: DataFrame, id_col: str, text_col: str, *others: str) -> DataFrame:
     """Ids and texts with a key for joins: ``doc_id, text, row_key``, then ``others``.
 

@@ -21,13 +21,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs as filesystems
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import hashing, pieces
-from sensorlake.llm.scratch import Scratch, texts
+from sensorlake.llm.scratch import Scratch, open_folder, texts
 from sensorlake.llm.word_tokens import vocabulary
 from sensorlake.sources.tables import read_table
 
@@ -79,15 +78,11 @@ def _encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def _open(folder: str) -> tuple[filesystems.FileSystem, str]:
-    return filesystems.FileSystem.from_uri(folder)
-
-
 def _write(definition: str, dictionary: bytes, end_id: int, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
-        store, root = _open(folder)
+        store, root = open_folder(folder)
         context = TaskContext.get()
         name = f"part-{context.partitionId():06d}.tokens"
         # Attempts write files of their own, so a lost or doubled one never harms the finished file.
@@ -119,7 +114,7 @@ class TokenFile:
     """One file of an archive, open for reading."""
 
     def __init__(self, path: str):
-        store, inner = _open(path)
+        store, inner = open_folder(path)
         self.file = store.open_input_file(inner)
         self.file.seek(self.file.size() - struct.calcsize(_FOOTER))
         place, size, self.width, digest, magic = struct.unpack(_FOOTER, self.file.read(struct.calcsize(_FOOTER)))
@@ -193,7 +188,7 @@ def write_tokens(
         dictionary = zstandard.train_dictionary(1 << 16, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too few or too uniform documents: frames do without one
         dictionary = b""
-    store, root = _open(folder)
+    store, root = open_folder(folder)
     store.create_dir(root, recursive=True)
     with store.open_output_stream(f"{root}/{hashlib.sha256(dictionary).hexdigest()}.dictionary") as out:
         out.write(dictionary)

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,13 +44,39 @@ def test_words_that_give_a_value_away_are_marked_and_redacted(spark):
 def test_words_far_from_a_rare_value_are_marked_in_all_texts(spark):
     filler = "and then the people of the town went on with their plain work for the day " * 3
     rows = [(i, f"{filler} {i}") for i in range(2000)]
-    rows += [(i, f"Zyxoria said so. {filler} Write to z@town.org, and {filler} zyxoria") for i in (2000, 2001)]
+    rows += [(2000 + i, f"Zyxoria said so {w}. {filler} Write to z@town.org, and {filler} zyxoria") for i, w in enumerate(("once", "twice"))]
     rows += [(2002, f"é zyxoria {filler}"), (2003, f"Quimbel {filler} at q@town.org")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     clean = {r.doc_id: r.text for r in personal_data.redact(docs, personal_data.find_personal_data(docs)).collect()}
     assert clean[2000].startswith("[term] ") and clean[2000].endswith(" [term]") and "[email], and" in clean[2000]
     assert clean[2002] == f"é [term] {filler}" and clean[7] == rows[7][1]
-    assert clean[2003].startswith("[term] and then")  # its value stands in one text only
+    assert clean[2003] == f"Quimbel {filler} at [email]"  # one meeting of a rare word and a value proves nothing
+
+
+def test_ordinary_rare_words_stay(spark):
+    # Made-up texts: each has words of its own, and every tenth an address that no other text has.
+    rows = [(i, f"word{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)} in plain text" + (f" a{i}@b.org" if i % 10 == 0 else "")) for i in range(3000)]
+    rows += [(5000 + i, "a copied text of quixotic words at c@d.org") for i in range(50)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {s.kind for r in found.collect() for s in r.spans} == {personal_data.KINDS.index("email")}
+
+
+def _judged(text):
+    """The quality rules' counts, worked out word by word."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    repeated = {j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(i, i + 3)}
+    failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
+    return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), sum(x in lines[:i] for i, x in enumerate(lines)), len(repeated), failed
+
+
+def test_quality_counts_match_plain_counting(docs, texts, no_docs):
+    names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    found = quality_rules.judge_quality(docs.withColumn("language", F.lit("xx")), lang_col="language")
+    assert Counter(tuple(r[x] for x in names) for r in found.collect()) == Counter((i, *_judged(t)) for i, t in texts)
+    assert found.where("kept and base_failed").count() == 0
+    assert quality_rules.judge_quality(no_docs).count() == 0
 
 
 def test_quality_counts_and_band(spark):
