@@ -184,7 +184,7 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _encode(definition: str):
+def _encode(definition: str, decoded: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
@@ -192,10 +192,10 @@ def _encode(definition: str):
                 part = batch.slice(row, end - row)
                 ids, sizes = encoder.encode(part.column("text").fill_null("").to_pylist())
                 offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("row_key"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))],
-                    names=["doc_id", "row_key", "token_ids"],
-                )
+                columns = {"doc_id": part.column("doc_id"), "row_key": part.column("row_key"), "token_ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))}
+                if decoded:
+                    columns["decoded"] = pa.array([encoder.decode(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], pa.string())
+                yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
 
     return run
 
@@ -221,13 +221,16 @@ def vocabulary(folder: str | None = None, name: str = "word_bpe_49k.json") -> st
         return file.read()
 
 
-def encode_words(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_words(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``doc_id, row_key, token_ids``: each text's token ids by the vocabulary file ``definition``.
 
+    With ``decoded`` also the text that they stand for, as ``decode_words`` gives it, from the same workers.
+
     A null or empty text has no ids. Special tokens that a text spells out become their ids.
     Repeated rows are encoded alike; other columns are ignored.
     """
-    return texts(docs, id_col, text_col).mapInArrow(_encode(definition), "doc_id long, row_key long, token_ids array<int>")
+    schema = "doc_id long, row_key long, token_ids array<int>" + (", decoded string" if decoded else "")
+    return texts(docs, id_col, text_col).mapInArrow(_encode(definition, decoded), schema)
 
 
 def decode_words(encoded: DataFrame, definition: str) -> DataFrame:
@@ -237,9 +240,7 @@ def decode_words(encoded: DataFrame, definition: str) -> DataFrame:
 
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    definition = vocabulary()
-    decoded = decode_words(encode_words(read_table(spark, data_dir, "documents"), definition), definition)
-    return decoded.select(
+    return encode_words(read_table(spark, data_dir, "documents"), vocabulary(), decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
