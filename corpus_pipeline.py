@@ -14,7 +14,7 @@ from sensorlake.llm.near_duplicates import link_near_duplicates
 from sensorlake.llm.personal_data import find_personal_data, redact
 from sensorlake.llm.quality_rules import judge_quality
 from sensorlake.llm.scratch import Scratch, drop_rows, keep_rows
-from sensorlake.llm.word_tokens import decode_words, encode_words, vocabulary
+from sensorlake.llm.word_tokens import encode_words, vocabulary
 from sensorlake.sources.tables import read_table
 
 
@@ -41,9 +41,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
-    definition = vocabulary()
-    encoded = encode_words(docs, definition).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids")
-    return decode_words(encoded, definition)
+    encoded = encode_words(docs, vocabulary(), decoded=True)
+    return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "decoded")
 
 
 STAGES = [
