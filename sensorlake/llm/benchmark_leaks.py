@@ -25,6 +25,10 @@ from sensorlake.llm.scratch import texts
 from sensorlake.sources.tables import read_table
 
 
+#: From this character on, scripts put no blanks between words (Chinese, Japanese) or seldom need them.
+FIRST_UNSPACED = "\u2e80"
+
+
 def normalised(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """Texts in lower case with one blank between words, in groups with their first row."""
     for row, _, data, offsets in hashing.text_groups(pc.utf8_lower(column)):
@@ -52,12 +56,19 @@ def best_distance(item: str, text: str, most: int) -> int | None:
     return best if best <= most else None
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` isn't part of longer words; scripts written without blanks have no such words."""
+    joined = lambda a, b: all(x.isalnum() and x < FIRST_UNSPACED for x in (a, b))
+    return not (start and joined(text[start - 1], text[start])) and not (end < len(text) and joined(text[end - 1], text[end]))
+
+
 class Matcher:
-    """Finds a block of items in texts."""
+    """Finds a block of items in texts; those under ``exact_below`` characters as whole words without a change."""
 
-    def __init__(self, items: tuple[str, ...], error_rate: float):
+    def __init__(self, items: tuple[str, ...], error_rate: float, exact_below: int):
         self.items = items
-        self.budgets = [int(len(item) * error_rate) for item in items]
+        self.exact_below = exact_below
+        self.budgets = [int(len(item) * error_rate) if len(item) >= exact_below else 0 for item in items]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (item, budget) in enumerate(zip(items, self.budgets)):
             cuts = [len(item) * i // (budget + 1) for i in range(budget + 2)]
@@ -79,6 +90,10 @@ class Matcher:
         found = {}
         for number, starts in places.items():
             item, budget = self.items[number], self.budgets[number]
+            if len(item) < self.exact_below:
+                if any(stands_alone(text, start, start + len(item)) for start in starts):
+                    found[number] = 0
+                continue
             if item in text:
                 found[number] = 0
                 continue
@@ -97,25 +112,26 @@ class Matcher:
 
 
 @functools.lru_cache(maxsize=2)
-def _matcher(items: tuple[str, ...], error_rate: float) -> Matcher:
-    return Matcher(items, error_rate)
+def _matcher(items: tuple[str, ...], error_rate: float, exact_below: int) -> Matcher:
+    return Matcher(items, error_rate, exact_below)
 
 
-def _search(ids: list[int | None], items: tuple[str, ...], error_rate: float):
+def _search(ids: list[int | None], items: tuple[str, ...], error_rate: float, exact_below: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = _matcher(items, error_rate)
+        matcher = _matcher(items, error_rate, exact_below)
         for batch in batches:
-            rows, numbers, distances = [], [], []
+            rows, numbers, distances, sizes = [], [], [], []
             for row, group in normalised(batch.column("text")):
                 for i, text in enumerate(group.to_pylist()):
                     for number, distance in matcher.find(text).items():
                         rows.append(row + i)
                         numbers.append(ids[number])
                         distances.append(distance)
+                        sizes.append(len(items[number]))
             hit = batch.select(["doc_id", "row_key"]).take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [*hit.columns, pa.array(numbers, pa.int64()), pa.array(distances, pa.int32())],
-                names=["doc_id", "row_key", "item_id", "distance"],
+                [*hit.columns, pa.array(numbers, pa.int64()), pa.array(distances, pa.int32()), pa.array(sizes, pa.int32())],
+                names=["doc_id", "row_key", "item_id", "distance", "item_chars"],
             )
 
     return run
@@ -125,19 +141,20 @@ def find_leaks(
     docs: DataFrame,
     items: DataFrame,
     error_rate: float = 0.05,
-    least_chars: int = 40,
+    exact_below: int = 40,
     block_chars: int = 2_000_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
 ) -> DataFrame:
-    """``doc_id, row_key, item_id, distance`` for each text and each item that it contains.
+    """``doc_id, row_key, item_id, distance, item_chars`` for each text and each item that it contains.
 
     An item occurs if some part of the text is within ``error_rate`` times the item's length of it in
-    edit distance; letter case and the kind and amount of white space don't count. Null items, and
-    those of fewer than ``least_chars`` characters, are too short to tell a leak from common phrases
-    and match nothing, nor does a null or empty text. Repeated rows or items give repeated results.
+    edit distance; letter case and the kind and amount of white space don't count. Items of fewer than
+    ``exact_below`` characters must stand there unchanged and as whole words. They can be common phrases,
+    so ``item_chars``, an item's length, lets the caller decide. Null and blank items match nothing, nor
+    does a null or empty text. Repeated rows or items give repeated results.
     Items are matched in blocks of about ``block_chars`` characters. Other columns are ignored.
     """
     chosen = items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).cast("string").alias("text")).where(
@@ -151,9 +168,9 @@ def find_leaks(
         part = chosen.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         column = part.column("text").combine_chunks()
         plain = [text for _, group in normalised(column) for text in group.to_pylist()]
-        kept = [(i, text) for i, text in zip(part.column("item_id").to_pylist(), plain) if len(text) >= least_chars]
-        search = _search([i for i, _ in kept], tuple(text for _, text in kept), error_rate)
-        hits = rows.mapInArrow(search, "doc_id long, row_key long, item_id long, distance int")
+        kept = [(i, text) for i, text in zip(part.column("item_id").to_pylist(), plain) if text]
+        search = _search([i for i, _ in kept], tuple(text for _, text in kept), error_rate, exact_below)
+        hits = rows.mapInArrow(search, "doc_id long, row_key long, item_id long, distance int, item_chars int")
         found = hits if found is None else found.union(hits)
     return found
 

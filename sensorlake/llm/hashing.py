@@ -138,6 +138,10 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
 
 
+#: Bits that hold a piece's place while anchors are searched; longer texts are searched in blocks.
+PLACE_BITS = 26
+
+
 def anchors(pieces: np.ndarray, first_piece: np.ndarray, last_piece: np.ndarray, pieces_per_window: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of every window: its piece with the least hash, the leftmost of equals.
 
@@ -150,19 +154,22 @@ def anchors(pieces: np.ndarray, first_piece: np.ndarray, last_piece: np.ndarray,
     total = int(counts.sum())
     if not total:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    low = np.uint64((1 << 26) - 1)
-    if len(pieces) > int(low):
-        raise ValueError("a text of over 67 million pieces can't be anchored in one array")
-    least = (pieces & ~low) | np.arange(len(pieces), dtype=np.uint64)
-    width = 1
-    while 2 * width <= pieces_per_window:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    rest = pieces_per_window - width
-    if rest:
-        least = np.minimum(least[:-rest], least[rest:])
+    low = np.uint64((1 << PLACE_BITS) - 1)
+    block = int(low) - pieces_per_window
+    places = []
+    for start in range(0, len(pieces) - pieces_per_window + 1, block):
+        part = pieces[start : start + block + pieces_per_window - 1]  # blocks overlap by all but one piece of a window
+        least = (part & ~low) | np.arange(len(part), dtype=np.uint64)
+        width = 1
+        while 2 * width <= pieces_per_window:
+            least = np.minimum(least[:-width], least[width:])
+            width *= 2
+        rest = pieces_per_window - width
+        if rest:
+            least = np.minimum(least[:-rest], least[rest:])
+        places.append((least & low).astype(np.int64) + start)
     windows = np.repeat(first_piece - np.concatenate(([0], np.cumsum(counts)[:-1])), counts) + np.arange(total)
-    return windows, (least[windows] & low).astype(np.int64)
+    return windows, np.concatenate(places)[windows]
 
 
 def join_words(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, kept: np.ndarray) -> pa.Array:

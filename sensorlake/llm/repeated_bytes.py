@@ -5,6 +5,8 @@ A suffix array of all texts would fit no machine, so shards hold what can repeat
 strings of one anchor overlap in one stretch of text. An anchor that occurs once is dropped. Stretches
 that are equal throughout count as one with its number of copies. What differs around the same anchor
 goes to one shard, where induced sorting brings equal strings together, however the texts around differ.
+An anchor with too many different surroundings for one shard gives way to longer ones: its strings are dealt
+by where they start, and by the bytes that all strings starting thereabouts share.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from sensorlake.sources.tables import read_table
 #: A task sorts stretches in shards of about this many bytes; one anchor's stretches stay together.
 SHARD_BYTES = 1 << 21
 
+#: An anchor whose different stretches have more bytes than this is crowded: longer anchors take its place.
+CROWDED_BYTES = 1 << 22
+
 
 def _find_stretches(length: int, piece: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,17 +44,18 @@ def _find_stretches(length: int, piece: int):
                     continue
                 heads = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
                 first, count = windows[heads], np.diff(np.append(heads, len(windows)))
-                inner = (anchor[heads] - first).astype(np.uint64)
+                inner = anchor[heads] - first
                 text = np.searchsorted(offsets, first, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(pieces[anchor[heads]].view(np.int64)),
-                        pa.array(hashing.mix(stretches.hash(first, first + count + length - 1) + inner).view(np.int64)),
+                        pa.array(hashing.mix(stretches.hash(first, first + count + length - 1) + inner.astype(np.uint64)).view(np.int64)),
                         pa.array(keys[row:end][text]),
                         pa.array((first - offsets[text]).astype(np.int32)),
                         pa.array(count.astype(np.int32)),
+                        pa.array(inner.astype(np.int32)),
                     ],
-                    names=["anchor", "stretch", "row_key", "place", "strings"],
+                    names=["anchor", "stretch", "row_key", "place", "strings", "inner"],
                 )
 
     return run
@@ -60,15 +66,15 @@ def _cut_stretches(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list] = [[], [], [], []]
+            out: list[list] = [[], [], [], [], []]
             for text, wanted in zip(batch.column("text"), batch.column("wanted").to_pylist()):
                 raw = text.as_buffer().to_pybytes()
                 for x in wanted:
-                    for values, value in zip(out, (x["anchor"], x["stretch"], x["copies"], raw[x["place"] : x["place"] + x["strings"] + length - 1])):
+                    cut = raw[x["place"] : x["place"] + x["strings"] + length - 1]
+                    for values, value in zip(out, (x["anchor"], x["stretch"], x["copies"], x["inner"], cut)):
                         values.append(value)
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(x, pa.int64()) for x in out[:3]), pa.array(out[3], pa.binary())], names=["anchor", "stretch", "copies", "bytes"]
-            )
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, out, types)], names=["anchor", "stretch", "copies", "inner", "bytes"])
 
     return run
 
@@ -116,6 +122,58 @@ def _sort_shards(length: int):
     return run
 
 
+def _part_crowded(stretches: DataFrame, length: int, width: int) -> DataFrame:
+    """Parts of stretches, each with the strings that start in one range of ``width`` places before the anchor.
+
+    Equal strings start equally far before their anchor, so they meet in one range. All strings of a range
+    share ``length - width + 1`` bytes; these are the part's own anchor, ``part_anchor``.
+    """
+    near = F.col("inner") - F.octet_length("bytes") + length  # how far before the anchor the last string starts
+    ranges = stretches.withColumn("range", F.explode(F.sequence(F.floor(near / width), F.floor(F.col("inner") / width))))
+    ranges = ranges.withColumn("range", F.col("range").cast("int")).withColumn("far", F.least("inner", (F.col("range") + 1) * width - 1))
+    strings = F.col("far") - F.greatest(near, F.col("range") * width) + 1
+    shared = F.substring("bytes", F.col("inner") - F.col("range") * width + 1, F.lit(length - width + 1))
+    return ranges.select(
+        "anchor",
+        "stretch",
+        "copies",
+        (F.col("inner") - F.col("far")).alias("skipped"),
+        F.col("far").alias("inner"),
+        F.xxhash64("anchor", "range", shared).alias("part_anchor"),
+        F.substring("bytes", F.col("inner") - F.col("far") + 1, strings + length - 1).alias("bytes"),
+    ).withColumn("part", F.xxhash64("part_anchor", "inner", "bytes"))
+
+
+def _find_runs(scratch: Scratch, stretches: DataFrame, length: int, width: int) -> DataFrame:
+    """``anchor, stretch, first, strings``: runs of repeated strings in different stretches.
+
+    ``width`` is the number of places before its anchor at which a string may start. At a width of one, an
+    anchor is a whole string and has one stretch, so dealing crowded anchors anew comes to an end.
+    """
+    size = F.sum(F.octet_length("bytes"))
+    crowded = scratch.keep(stretches.groupBy("anchor").agg(size.alias("size")).where(F.col("size") > CROWDED_BYTES).select("anchor"), f"crowded-{width}")
+    dealt = width > 1 and not crowded.isEmpty()
+    runs = (
+        (stretches.join(crowded, "anchor", "left_anti") if dealt else stretches)
+        .select("anchor", "stretch", "copies", "bytes")
+        .repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(_sort_shards(length), "anchor long, stretch long, first int, strings int")
+    )
+    if not dealt:
+        return runs
+    width = max(1, width // 8)
+    parts = scratch.keep(_part_crowded(stretches.join(crowded, "anchor", "left_semi"), length, width), f"parts-{width}")
+    different = parts.groupBy(F.col("part_anchor").alias("anchor"), F.col("part").alias("stretch")).agg(
+        F.sum("copies").alias("copies"), F.min("inner").alias("inner"), F.min("bytes").alias("bytes")
+    )
+    found = _find_runs(scratch, scratch.keep(different, f"stretches-{width}"), length, width)
+    found = found.select(F.col("anchor").alias("part_anchor"), F.col("stretch").alias("part"), "first", "strings")
+    return runs.union(
+        parts.join(found, ["part_anchor", "part"]).select("anchor", "stretch", (F.col("skipped") + F.col("first")).alias("first"), "strings")
+    )
+
+
 def _remove(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,32 +210,35 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, id_col: str = "doc
     """
     scratch = Scratch(docs.sparkSession, "repeated-bytes")
     rows = texts(docs, id_col, text_col)
+    piece = max(1, length // 6)
     all_ = scratch.keep(
         rows.select("row_key", "text").mapInArrow(
-            _find_stretches(length, max(1, length // 6)), "anchor long, stretch long, row_key long, place int, strings int"
+            _find_stretches(length, piece), "anchor long, stretch long, row_key long, place int, strings int, inner int"
         ),
         "all",
     )
-    again = all_.groupBy("anchor").count().where("count > 1").drop("count")
+    # Written first, so that the join reads both sides as they are and can split a frequent anchor.
+    again = scratch.keep(all_.groupBy("anchor").count().where("count > 1").drop("count"), "again")
     shared = scratch.keep(all_.join(again, "anchor"), "shared")
     scratch.drop("all")
     distinct = shared.groupBy("anchor", "stretch").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row_key", "place", "strings")).alias("at")
+        F.count("*").alias("copies"), F.min(F.struct("row_key", "place", "strings", "inner")).alias("at")
     )
-    wanted = distinct.groupBy("at.row_key").agg(F.collect_list(F.struct("anchor", "stretch", "copies", "at.place", "at.strings")).alias("wanted"))
-    runs = scratch.keep(
+    wanted = distinct.groupBy("at.row_key").agg(
+        F.collect_list(F.struct("anchor", "stretch", "copies", "at.place", "at.strings", "at.inner")).alias("wanted")
+    )
+    stretches = scratch.keep(
         rows.select("row_key", "text")
         .dropDuplicates(["row_key"])
         .join(wanted, "row_key")
-        .mapInArrow(_cut_stretches(length), "anchor long, stretch long, copies long, bytes binary")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(_sort_shards(length), "anchor long, stretch long, first int, strings int"),
-        "runs",
+        .mapInArrow(_cut_stretches(length), "anchor long, stretch long, copies long, inner int, bytes binary"),
+        "stretches",
     )
+    runs = scratch.keep(_find_runs(scratch, stretches, length, length - piece + 1), "runs")
+    scratch.drop("stretches")
     packed = F.shiftleft((F.col("place") + F.col("first")).cast("long"), 32) + F.col("n")
     marks = (
-        shared.drop("strings")
+        shared.drop("strings", "inner")
         .join(runs.withColumnRenamed("strings", "n"), ["anchor", "stretch"])
         .groupBy("row_key")
         .agg(F.collect_set(packed).alias("runs"))

@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import hashing, pieces
@@ -34,6 +34,12 @@ _FOOTER = "<QQQ32s8s"
 _MAGIC = b"TOKENS01"
 _INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("size", pa.int64()), ("n_tokens", pa.int64())])
 
+#: A file is sized for about this many bytes of text.
+FILE_BYTES = 128 << 20
+
+#: The dictionary learns from whole documents of at most this many characters, so the sample has a bounded size.
+SAMPLE_CHARS = 20_000
+
 
 class TextEncoder:
     """The tokenizers library, asked once for each distinct piece of common texts."""
@@ -177,13 +183,16 @@ def write_tokens(
     Returns each file's path and the number of ids in all files before it. ``definition`` is the
     content of a tokenizers vocabulary file; ``end_id`` closes every document. A null or empty text has
     the end id alone; rows without an id come first, and rows of one id stay together in any order.
-    The dictionary is trained on ``dictionary_sample`` documents with the least hashes of their ids;
-    that affects file sizes alone. An empty table gives files without documents.
+    The dictionary is trained on ``dictionary_sample`` documents with the least hashes of their ids, of
+    those with at most ``SAMPLE_CHARS`` characters; that affects file sizes alone. Unless ``files`` is
+    given, their number follows the size of the texts. An empty table gives files without documents.
     """
     rows = texts(docs, id_col, text_col).select("doc_id", "text")
-    sample = rows.orderBy(F.xxhash64("doc_id")).limit(dictionary_sample).toArrow().column("text").to_pylist()
+    seen = Observation()
+    sampled = rows.observe(seen, F.sum(F.octet_length("text")).alias("bytes")).where(F.length("text") <= SAMPLE_CHARS)
+    sample = sampled.orderBy(F.xxhash64("doc_id")).limit(dictionary_sample).toArrow().column("text").to_pylist()
     encoder = TextEncoder(definition)
-    samples = [np.append(x, end_id).astype(f"<u{encoder.width}").tobytes() for x in encoder.encode([x or "" for x in sample])]
+    samples = [np.append(x, end_id).astype(f"<u{encoder.width}").tobytes() for x in encoder.encode(sample)]
     try:
         dictionary = zstandard.train_dictionary(1 << 16, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too few or too uniform documents: frames do without one
@@ -193,7 +202,8 @@ def write_tokens(
     with store.open_output_stream(f"{root}/{hashlib.sha256(dictionary).hexdigest()}.dictionary") as out:
         out.write(dictionary)
     spark = docs.sparkSession
-    files = files or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    least_files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    files = files or max(least_files, (seen.get["bytes"] or 0) // FILE_BYTES)
     written = (
         rows.repartitionByRange(files, "doc_id")
         .sortWithinPartitions("doc_id")

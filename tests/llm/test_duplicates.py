@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from sensorlake.llm import hashing, repeated_bytes
 from sensorlake.llm.near_duplicates import link_near_duplicates
 from sensorlake.llm.repeated_bytes import remove_repeated_bytes
 from sensorlake.llm.repeated_passages import remove_repeated_passages
@@ -37,8 +38,9 @@ def test_repeated_passages_match_brute_force(docs, texts, window):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-@pytest.mark.parametrize("length", [12, 60])
-def test_repeated_bytes_match_brute_force(docs, texts, length):
+@pytest.mark.parametrize("length, crowded", [(12, 1 << 22), (60, 1 << 22), (12, 100), (60, 500)])
+def test_repeated_bytes_match_brute_force(docs, texts, length, crowded, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "CROWDED_BYTES", crowded)
     raw = [(t or "").encode() for _, t in texts]
     counts = _counts(raw, length)
     want = []
@@ -67,6 +69,35 @@ def test_near_duplicates_match_brute_force(docs, texts, words, percent):
     assert Counter(got) == Counter((i, n, c, k or (i is None and c is None)) for i, n, c, k in want)
 
 
+def test_a_phrase_in_ever_new_surroundings_is_dealt_to_many_shards(spark, monkeypatch):
+    """Made-up texts that share 50 bytes, and in pairs 70."""
+    monkeypatch.setattr(repeated_bytes, "CROWDED_BYTES", 2000)
+    largest = []
+    find_runs = repeated_bytes._find_runs
+
+    def watched(scratch, stretches, length, width):
+        largest.append(stretches.groupBy("anchor").count().agg({"count": "max"}).first()[0])
+        return find_runs(scratch, stretches, length, width)
+
+    monkeypatch.setattr(repeated_bytes, "_find_runs", watched)
+    rng = np.random.default_rng(5)
+    letters = lambda n: bytes(rng.integers(97, 123, n).astype(np.uint8)).decode()
+    phrase, pairs = letters(50), [letters(20) for _ in range(100)]
+    rows = [(i, letters(80) + phrase + pairs[i // 2] + letters(80)) for i in range(200)]
+    found = repeated_bytes.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"), 60).collect()
+    assert len(found) == 200 and all(r.n_removed in (70, 71, 72, 73) and r.n_spans == 1 for r in found)
+    assert largest[0] >= 100 and largest[-1] <= 10
+
+
+def test_anchors_of_a_long_text_are_found_in_blocks(monkeypatch):
+    pieces = hashing.mix(np.arange(5000, dtype=np.uint64) % np.uint64(700))
+    arguments = (pieces, np.array([0, 3000]), np.array([2950, 4950]), 50)
+    want = hashing.anchors(*arguments)
+    monkeypatch.setattr(hashing, "PLACE_BITS", 8)
+    for a, b in zip(want, hashing.anchors(*arguments), strict=True):
+        assert a.tolist() == b.tolist()
+
+
 def test_empty_tables_give_empty_results(no_docs):
     for operator in (remove_repeated_passages, remove_repeated_bytes, link_near_duplicates):
         assert operator(no_docs).count() == 0

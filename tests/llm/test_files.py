@@ -28,6 +28,13 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     assert [x.tolist() for x in found if x is not None] == [[*library.encode(ODD_TEXTS[2], add_special_tokens=False).ids, 2]]
 
 
+def test_the_number_of_token_files_follows_the_texts(spark, docs, tmp_path, monkeypatch):
+    definition = word_tokens.vocabulary(name="byte_bpe_50k.json")
+    least = len(token_archive.write_tokens(docs, f"file://{tmp_path}/few", definition))
+    monkeypatch.setattr(token_archive, "FILE_BYTES", 100)
+    assert len(token_archive.write_tokens(docs, f"file://{tmp_path}/many", definition)) > least
+
+
 def test_word_tokens_equal_the_librarys(docs):
     definition = word_tokens.vocabulary()
     library = Tokenizer.from_str(definition)

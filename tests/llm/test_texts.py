@@ -121,6 +121,50 @@ def test_benchmark_items_are_found_with_small_changes(spark):
         assert sorted(map(tuple, found)) == [(1, 7, 0), (2, 7, 1)]
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    texts = ["Say  Two plus two, please", "say two plus twofold", "中文的首都是北京。", "two\nplus", "two plus two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "two plus two"), (2, "首都是北京"), (3, " "), (4, "")], "item_id long, text string")
+    found = benchmark_leaks.find_leaks(docs, items).select("doc_id", "item_id", "distance", "item_chars").collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 0, 12), (2, 2, 0, 5), (4, 1, 0, 12)]
+
+
+def test_benchmark_leaks_match_a_search_at_every_place(spark):
+    """Made-up items with random edits, some within the error budget and some beyond it."""
+    rng = random.Random(11)
+    prose = lambda n: "".join(rng.choice("abcd ") for _ in range(n)).strip() or "a"
+    plain = lambda text: " ".join(text.split())
+
+    def edited(text):
+        letters = list(text)
+        for _ in range(rng.randint(0, 6)):
+            at = rng.randrange(len(letters))
+            letters[at : at + rng.randint(0, 1)] = rng.choice(["", "a", "d"])
+        return "".join(letters)
+
+    def distance(item, text):
+        above = [0] * (len(text) + 1)
+        for i, a in enumerate(item, 1):
+            row = [i]
+            for j, b in enumerate(text, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
+            above = row
+        return min(above)
+
+    items = [prose(rng.randint(45, 90)) for _ in range(8)]
+    texts = [prose(rng.randint(0, 60)) + edited(rng.choice(items)) + prose(rng.randint(0, 60)) for _ in range(60)]
+    want = set()
+    for i, text in enumerate(texts):
+        for k, item in enumerate(map(plain, items)):
+            errors = distance(item, plain(text))
+            if len(item) >= 40 and errors <= int(len(item) * 0.05):
+                want.add((i, k, errors))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = benchmark_leaks.find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.distance) for r in found.where("item_chars >= 40").collect()} == want
+    assert 10 < len(want) < 60
+
+
 def test_edit_distance_matches_dynamic_programming():
     for item, text, want in (("abc", "xxabdxx", 1), ("abc", "", 3), ("a", "bbb", 1), ("kitten", "the sitting room", 2)):
         assert benchmark_leaks.best_distance(item, text, 9) == want
