@@ -17,6 +17,9 @@ from sensorlake.llm.scratch import Scratch, drop_rows, keep_rows
 from sensorlake.llm.word_tokens import encode_words, vocabulary
 from sensorlake.sources.tables import read_table
 
+#: Benchmark items of fewer characters don't cost a document its place.
+LEAK_CHARS = 40
+
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
@@ -29,8 +32,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
-    return drop_rows(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+    """Drop documents that contain an item of the benchmark; shorter ones than LEAK_CHARS may be common phrases."""
+    return drop_rows(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")).where(F.col("item_chars") >= LEAK_CHARS))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
