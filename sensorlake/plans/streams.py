@@ -248,4 +248,5 @@ def stream_sensor_sessions(spark: SparkSession, data_dir: str, delay: str = WATE
     """Per-sensor reporting sessions (split by ten minutes of silence), each emitted once closed."""
     work = run_dir(spark, "stream_sensor_sessions")
     enriched = job.enriched_stream(topic_stream(spark, data_dir)).withWatermark("timestamp", delay)
-    return _bounded(analytics.sensor_sessions(enriched), work, label="stream_sensor_sessions")
+    with job.merged_sessions(spark):
+        return _bounded(analytics.sensor_sessions(enriched), work, label="stream_sensor_sessions")

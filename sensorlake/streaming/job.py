@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -93,6 +93,16 @@ class Trigger:
 
 
 @contextmanager
+def session_setting(spark, key: str, value: str):
+    """Start streaming queries inside this block with a session setting, which they keep, and put the old one back."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def state_partitions(spark, partitions: int | None):
     """Start streaming queries inside this block with ``partitions`` shuffle (state) partitions.
 
@@ -101,16 +111,16 @@ def state_partitions(spark, partitions: int | None):
     partitions. Sizing it to the state (for bounded runs: one per core) avoids paying for
     hundreds of near-empty partitions per micro-batch. ``None`` leaves the session as is.
     """
-    if not partitions:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
+    return session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)) if partitions else nullcontext()
+
+
+def merged_sessions(spark):
+    """Start session windows inside this block so that readings combine into sessions before the shuffle.
+
+    A sensor that sends a large share of all readings then sends a few sessions to its task from each
+    input partition, instead of every reading.
+    """
+    return session_setting(spark, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
 
 
 def append_parquet(

@@ -254,6 +254,23 @@ def test_landed_files_replay_in_range_order(spark, data_root, scratch):
     assert times == sorted(times) and len(set(times)) == len(times)
 
 
+def test_sessions_combine_before_the_shuffle(spark, scratch):
+    """Made-up readings of one busy sensor: each input partition passes on one session, not every reading."""
+    from sensorlake.operators import analytics
+
+    start = dt.datetime(2026, 6, 1)
+    rows = [("busy", start + dt.timedelta(seconds=i)) for i in range(2000)] + [("busy", start + dt.timedelta(hours=5))]
+    spark.createDataFrame(rows, "SensorId string, timestamp timestamp").coalesce(1).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("SensorId string, timestamp timestamp").parquet(f"{scratch}/in").withWatermark("timestamp", "1 minute")
+    with job.merged_sessions(spark):
+        query = job.append_parquet(analytics.sensor_sessions(stream), f"{scratch}/out", f"{scratch}/checkpoint", Trigger())
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "MergingSessions" in plan[plan.index("Exchange") :]
+    assert [r.readings for r in spark.read.parquet(f"{scratch}/out").collect()] == [2000]
+    assert spark.conf.get("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition") == "false"
+
+
 def test_stream_sessions_are_closed_batch_sessions(spark, data_root):
     from sensorlake.operators import analytics
 
