@@ -8,6 +8,7 @@ begins a sound record; it returns all later records, and the bytes between as a
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 import zlib
 from collections.abc import Iterator
@@ -206,10 +207,13 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(
         [("file", pa.string()), ("start", pa.int64()), ("size", pa.int64()), ("headers", pa.map_(pa.string(), pa.string())), ("block", pa.binary()), ("gap", pa.string())]
     )
+    log = logging.getLogger(__name__)
     for batch in batches:
         for path in batch.column("file").to_pylist():
             rows, held = [], 0
             for row in records(path):
+                if row["gap"] is not None:
+                    log.warning("%s: skipped %d damaged bytes from byte %d: %s", path, row["size"], row["start"], row["gap"])
                 rows.append(row | {"file": path, "headers": None if row["headers"] is None else list(row["headers"].items())})
                 held += len(row["block"] or b"") + 1000
                 if held > 8 << 20:
@@ -221,17 +225,22 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_archive(spark: SparkSession, files: list[str]) -> DataFrame:
     """``file, start, size, headers, block, gap``: the records of archives, plain or packed, and their damaged stretches.
 
-    Header names are in lower case. A gap has the reason in ``gap`` and neither headers nor block.
+    Header names are in lower case. A gap has the reason in ``gap`` and neither headers nor block; the
+    executor that met it logs a warning.
     """
     listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(max(1, len(files)), "file")
     return listed.mapInArrow(_read, _FIELDS)
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to web archives and return, from the archives, how each page is stored."""
+    """Write all pages to web archives and return, from the archives, how each page is stored.
+
+    These archives are new, so a damaged stretch means lost pages and fails the query.
+    """
     files = write_archive(read_table(spark, data_dir, "pages"), f"{Scratch(spark, 'page-archive').root}/warc")
     named = lambda header: F.regexp_extract(F.col("headers")[header], r"urn:page:(-?\d+)", 1)
-    stored = read_archive(spark, files).where("gap is null")
+    damage = F.raise_error(F.concat_ws(" ", F.lit("damaged archive:"), "file", F.lit("from byte"), "start", "gap"))
+    stored = read_archive(spark, files).where(F.when(F.col("gap").isNull(), F.lit(True)).otherwise(damage.cast("boolean")))
     length = F.regexp_extract(F.decode(F.substring("block", 1, 200), "ISO-8859-1"), r"Content-Length: (\d+)", 1)
     return stored.select(
         F.expr("try_cast(nullif(regexp_extract(headers['warc-record-id'], 'urn:page:(-?[0-9]+)', 1), '') as long)").alias("page_id"),

@@ -1,3 +1,4 @@
+import hashlib
 import os
 
 import pytest
@@ -56,6 +57,28 @@ def test_equal_pages_are_stored_once(spark, tmp_path):
     assert sum(kind == "revisit" for kind, _ in kinds.values()) == 1
 
 
+def test_stored_pages_match_plain_counting(spark, tmp_path):
+    """Made-up pages: equal ones around the least size for revisits, in any order, with nulls and blanks."""
+    pages = ["a" * 99, "a" * 99, "a" * 100, "é" * 50, "é" * 50, None, "", "b\r\n\r\nWARC/1.0\r\n" * 20, "a" * 100, "a" * 100, "c" * 300_000, "c" * 300_000]
+    rows = [(len(pages) - i, "http://made.up/", page) for i, page in enumerate(pages)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3).write.parquet(f"{tmp_path}/pages.parquet")
+    want = []
+    for page_id, _, page in rows:
+        payload = (page or "").encode()
+        first = min(i for i, _, other in rows if (other or "") == (page or ""))
+        again = len(payload) >= 100 and first != page_id
+        want.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *(("revisit", first) if again else ("response", None))))
+    assert sorted(map(tuple, web_archive.page_archive(spark, str(tmp_path)).collect())) == sorted(want)
+
+
+def test_damage_in_a_new_archive_fails_the_query(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    (tmp_path / "bad.warc").write_bytes(b"deliberately corrupted, made up for this test")
+    monkeypatch.setattr(web_archive, "write_archive", lambda *_: [f"file://{tmp_path}/bad.warc"])
+    with pytest.raises(Exception, match="damaged archive"):
+        web_archive.page_archive(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("packed", [True, False])
 def test_reader_salvages_records_after_damage(tmp_path, packed):
     # Deliberately corrupted records, made up for this test.
