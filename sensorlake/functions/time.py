@@ -26,6 +26,20 @@ def parse_event_time(text: Column | str) -> Column:
     return F.when(text.rlike(EVENT_TIME_SHAPE), F.try_to_timestamp(text, F.lit(EVENT_TIME_PATTERN)))
 
 
+# Other ways to write an event time: a blank for the 'T', no fraction or up to 9 digits, an offset with a colon.
+WRITTEN_TIME_SHAPE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,9}))?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)\z"
+
+
+def parse_written_time(text: Column | str) -> Column:
+    """Parse event-time text in the wire format or one of its variants; digits after the sixth are cut off."""
+    text = F.col(text) if isinstance(text, str) else text
+    day, time, fraction, offset = (F.regexp_extract(text, WRITTEN_TIME_SHAPE, i) for i in (1, 2, 3, 4))
+    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0")
+    offset = F.when(offset == "Z", "+0000").otherwise(F.rpad(F.replace(offset, F.lit(":"), F.lit("")), 5, "0"))
+    usual = F.concat(day, F.lit("T"), time, F.lit("."), micros, offset)
+    return F.when(text.rlike(WRITTEN_TIME_SHAPE), F.try_to_timestamp(usual, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSxx")))
+
+
 def _micros(ts: Column | str) -> Column:
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.unix_micros(ts)

@@ -83,8 +83,8 @@ def colocated_pairs(windowed: DataFrame) -> DataFrame:
 TOTALS = ("co_sum", "co_n", "air_rows", "t_sum", "t_n", "weather_rows")
 
 
-def window_totals(windowed: DataFrame) -> DataFrame:
-    """Sums and counts of both sides per (window, lat, lon): what averages need to take in later rows."""
+def window_totals(windowed: DataFrame, *more: Column) -> DataFrame:
+    """Sums and counts of both sides per (window, lat, lon), what averages need to take in later rows; and ``more``."""
     co, temperature = F.when(_is_air(), F.col("CO")), F.when(_is_weather(), F.col("temperature"))
     return windowed.groupBy(*GROUP).agg(
         F.sum(co).alias("co_sum"),
@@ -93,6 +93,7 @@ def window_totals(windowed: DataFrame) -> DataFrame:
         F.sum(temperature).alias("t_sum"),
         F.count(temperature).alias("t_n"),
         F.count_if(_is_weather()).alias("weather_rows"),
+        *more,
     )
 
 
@@ -133,6 +134,32 @@ def changed_averages(added: DataFrame) -> DataFrame:
     )
 
 
+def averages_without_sensor(enriched: DataFrame, averages: DataFrame, sensor_id: str) -> DataFrame:
+    """Stored ``averages`` that a sensor's readings entered, next to what they are without it.
+
+    ``change`` is ``removed`` where no air or no weather reading is left. Only readings of the time in which
+    the sensor was active are read; one aggregation splits each group into its readings and the others.
+    """
+    gone = F.col("SensorId") == sensor_id
+    first, last = enriched.where(gone).agg(F.min("timestamp"), F.max("timestamp")).first()
+    margin = F.expr(f"INTERVAL {WINDOW_DURATION}")
+    near = enriched.where(F.col("timestamp").between(F.lit(first) - margin, F.lit(last) + margin)) if first else enriched.limit(0)
+    rows = with_site_key(correlation_input(near)).select(
+        "timestamp", "lat", "lon", "CO", "temperature", gone.alias("gone"), F.when(~gone, F.col("SensorType")).alias("SensorType")
+    )
+    totals = window_totals(sliding_windows(rows), F.bool_or("gone").alias("touched")).where("touched")
+    both, co, temperature = _averages()
+    old = averages.select(*GROUP, F.col("avg_CO").alias("old_avg_CO"), F.col("avg_temperature").alias("old_avg_temperature"))
+    return old.join(totals, list(GROUP)).select(
+        *GROUP,
+        F.when(both, "revised").otherwise("removed").alias("change"),
+        "old_avg_CO",
+        "old_avg_temperature",
+        co.alias("avg_CO"),
+        temperature.alias("avg_temperature"),
+    )
+
+
 def pair_averages(windowed: DataFrame) -> DataFrame:
     """Join-then-average form: averages over all (air, weather) pairs sharing a window and site.
 

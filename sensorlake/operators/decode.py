@@ -21,6 +21,8 @@ Two modes:
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 ENVELOPE_STRINGS = ("Timestamp", "SensorId", "SensorType", "Status")
 ENVELOPE_OBJECTS = ("Readings", "Location")
+ENVELOPE = (*ENVELOPE_STRINGS, *ENVELOPE_OBJECTS)
 
 REASONS = ("null_or_empty", "not_json", "not_object", "bad_envelope")
 
@@ -54,7 +57,30 @@ def _numbers_beyond_doubles(entries: Column, doc: Column, path: str) -> Column:
     return F.when(infinite, F.transform_values(F.try_variant_get(doc, path, "map<string,variant>"), text)).otherwise(entries)
 
 
-def _fields(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+def _plain_name(name: Column) -> Column:
+    """A field's name without regard to ASCII case and underscores."""
+    return F.translate(name, ascii_uppercase + "_", ascii_lowercase)
+
+
+def _usual_names(doc: Column) -> dict[str, Column]:
+    """The parsed text with an outer object that has the required names, and whether any was spelled otherwise.
+
+    A missing name is filled from the one field whose plain name is the same; with several of them it stays missing.
+    """
+    outer = F.try_variant_get(doc, "$[0]", "map<string,variant>")
+
+    def field(name: str) -> Column:
+        alike = F.filter(F.map_keys(outer), lambda key: _plain_name(key) == name.lower())
+        found = F.when(F.map_contains_key(outer, name), F.lit(name)).when(F.size(alike) == 1, F.try_element_at(alike, F.lit(1)))
+        return F.try_element_at(outer, found).alias(name)
+
+    parts = [F.to_variant_object(F.struct(*map(field, ENVELOPE))), *(F.try_variant_get(doc, f"$[{i}]", "variant") for i in (1, 2))]
+    lacking = ~F.forall(F.array(*map(F.lit, ENVELOPE)), lambda name: F.map_contains_key(outer, name))
+    mended = F.to_variant_object(F.filter(F.array(*parts), lambda part: part.isNotNull()))
+    return {"_doc": mended, "renamed": F.coalesce(lacking, F.lit(False))}
+
+
+def _fields(records: DataFrame, keep: tuple[str, ...], any_spelling: bool = False) -> DataFrame:
     """Parse each record once and extract the envelope fields of its single JSON element.
 
     ``Readings`` and ``Location`` come out as ``MAP<STRING, STRING>``: casting a variant
@@ -72,6 +98,8 @@ def _fields(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     raw = [] if "value" in keep else ["value"]
     docs = records.select(*keep, *raw, F.inline(F.array(F.struct(wrapped.alias("_doc"), mark.alias("_mark")))))
     doc = F.col("_doc")
+    if any_spelling:
+        docs, keep = docs.withColumns(_usual_names(doc)), (*keep, "renamed")
     marked = F.try_variant_get(doc, "$[1]", "long") == F.col("_mark")
     single = F.coalesce(marked & F.try_variant_get(doc, "$[2]", "variant").isNull(), F.lit(False))
     parts = [single.alias("_single")]
@@ -108,16 +136,20 @@ def _has_other(entries: Column) -> Column:
     return F.exists(F.map_values(entries), _is_other)
 
 
-def decode_messages(records: DataFrame, mode: str = "typed", keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def decode_messages(
+    records: DataFrame, mode: str = "typed", keep: tuple[str, ...] = ("partition", "offset"), any_spelling: bool = False
+) -> DataFrame:
     """Decode topic records (a ``value`` column) into sensor records; rejected records are dropped.
 
     Output columns: ``keep``, Timestamp, SensorId, SensorType, Readings, Location, Status,
-    and in typed mode TextReadings.
+    and in typed mode TextReadings. With ``any_spelling`` the required names also count in other
+    case or with underscores, and a column ``renamed`` after ``keep`` tells where that was needed.
     """
     if mode not in ("typed", "strict"):
         raise ValueError(f"unknown decode mode {mode!r}; use 'typed' or 'strict'")
     keep = tuple(keep)
-    accepted = _fields(records, keep).where(_envelope_ok())
+    accepted = _fields(records, keep, any_spelling).where(_envelope_ok())
+    keep = (*keep, "renamed") if any_spelling else keep
     readings, location = F.col("_Readings"), F.col("_Location")
 
     def as_double(_k: Column, v: Column) -> Column:

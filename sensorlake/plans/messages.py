@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import time as event_time
-from sensorlake.operators import analytics, correlate, decode, dedupe, enrich, feed, incidents, quality
+from sensorlake.operators import analytics, correlate, decode, dedupe, enrich, feed, incidents, quality, sites
 from sensorlake.session import run_dir
 from sensorlake.sources import topic
 from sensorlake.sources.tables import read_table, spread
@@ -205,3 +205,9 @@ def correct_sensor_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     incidents.clock_offsets(rows).write.parquet(f"{work}/offsets")
     corrected = incidents.correct_clocks(rows, spark.read.parquet(f"{work}/offsets"))
     return corrected.select("topic", *KEYS, "SensorId", "timestamp", "clock_offset_hours", "corrected_timestamp")
+
+
+def find_measuring_sites(spark: SparkSession, data_dir: str, metres: float = 150.0) -> DataFrame:
+    """Reported positions with the measuring site that they belong to."""
+    rows = distinct_records(topic_records(spark, data_dir))
+    return sites.find_measuring_sites(sites.reported_positions(rows), metres)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.time import utc_date
-from sensorlake.operators import correlate, decode, dedupe, enrich, export
+from sensorlake.operators import correlate, decode, dedupe, enrich, export, recovery
 from sensorlake.plans import archive, messages
 from sensorlake.session import run_dir
 from sensorlake.sources import tables, topic
@@ -172,6 +172,59 @@ def load_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_records(second, first, [f"{work}/day1"], f"{work}/day2")
 
 
+def withdraw_readings(enriched: DataFrame, averages: DataFrame, sensor_id: str, target: str) -> DataFrame:
+    """Take a sensor's readings out of both stored tables and return the averages that this changes.
+
+    The new ``enriched`` and ``averages`` tables and the ``changes`` go to folders of ``target``. The stored
+    tables stay as they are, so a run that fails is repeated with a new target.
+    """
+    spark = enriched.sparkSession
+    correlate.averages_without_sensor(enriched, averages, sensor_id).write.parquet(f"{target}/changes")
+    changes = spark.read.parquet(f"{target}/changes")
+    enriched.where(~F.col("SensorId").eqNullSafe(sensor_id)).write.parquet(f"{target}/enriched")
+    kept = averages.join(changes.select(*correlate.GROUP), list(correlate.GROUP), "left_anti")
+    revised = changes.where("change = 'revised'").select(*kept.columns)
+    kept.unionByName(revised).write.parquet(f"{target}/averages")
+    return changes
+
+
+def withdraw_sensor(spark: SparkSession, data_dir: str, sensor_id: str = "air_quality_0007") -> DataFrame:
+    """Withdraw a faulty sensor from the enriched table and the window averages; the averages that change."""
+    work = run_dir(spark, "withdraw_sensor")
+    messages.distinct_records(messages.topic_records(spark, data_dir)).write.parquet(f"{work}/enriched")
+    enriched = spark.read.parquet(f"{work}/enriched")
+    correlate.site_window_averages(correlate.windowed_sides(enriched)).write.parquet(f"{work}/averages")
+    return withdraw_readings(enriched, spark.read.parquet(f"{work}/averages"), sensor_id, f"{work}/without")
+
+
+def add_recovered(records: DataFrame, enriched: str, target: str) -> DataFrame:
+    """Add the readings that can be recovered from topic records to the enriched table and return those added.
+
+    ``enriched`` is the table's path; its partition column ``timed`` tells rows with an event time from the others.
+    New rows are appended, and positions that the table holds with a time are left out, so a repeated run adds
+    nothing. The rows still without a time go to the folder ``untimed`` of ``target``, in place of those stored.
+    """
+    spark, position = records.sparkSession, list(dedupe.TOPIC_POSITION)
+    recovery.recover_readings(records).write.parquet(f"{target}/recovered")
+    recovered = spark.read.parquet(f"{target}/recovered")
+    timed = lambda rows: recovery.enrich_recovered(rows).withColumn("timed", F.lit(True))
+    table = spark.read.schema(timed(recovered).schema).parquet(enriched)
+    recovery.not_among(recovered, table.where("timed")).write.parquet(f"{target}/added")
+    added = spark.read.parquet(f"{target}/added")
+    timed(added).write.mode("append").partitionBy("timed").parquet(enriched)
+    table.where("NOT timed").join(recovered.select(*position), position, "left_anti").drop("timed").write.parquet(f"{target}/untimed")
+    return added
+
+
+def recover_lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover readings whose field names or event times are written differently, into the enriched table."""
+    work = run_dir(spark, "recover_lost_readings")
+    records = messages.topic_records(spark, data_dir)
+    rows = messages.distinct_records(records).drop("arrival").withColumn("timed", F.col("timestamp").isNotNull())
+    rows.write.partitionBy("timed").parquet(f"{work}/enriched")
+    return add_recovered(records, f"{work}/enriched", f"{work}/recovery")
+
+
 def publish_messages(spark: SparkSession, data_dir: str, brokers: str | None = None, topic_name: str = topic.DEFAULT_TOPIC) -> DataFrame:
     """Publish the stored enriched rows as keyed JSON messages and return what was written.
 

@@ -13,8 +13,9 @@ from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.operators import analytics, decode, export, feed, quality
+from sensorlake.operators import analytics, decode, export, feed, quality, sites
 from sensorlake.plans import messages
 from sensorlake.schema import AIR, TOPIC_SCHEMA, WATERMARK_DELAY, WEATHER
 from sensorlake.session import run_dir
@@ -22,6 +23,7 @@ from sensorlake.sources import topic
 from sensorlake.sources.tables import table_path
 from sensorlake.streaming import dedupe as stream_dedupe
 from sensorlake.streaming import job
+from sensorlake.streaming.board import read_board, replace_board
 from sensorlake.streaming.job import SensorStreamPaths, Trigger
 from sensorlake.streaming.late import LateRows, late_readings
 
@@ -250,3 +252,17 @@ def stream_sensor_sessions(spark: SparkSession, data_dir: str, delay: str = WATE
     enriched = job.enriched_stream(topic_stream(spark, data_dir)).withWatermark("timestamp", delay)
     with job.merged_sessions(spark):
         return _bounded(analytics.sensor_sessions(enriched), work, label="stream_sensor_sessions")
+
+
+def keep_current_conditions(records: DataFrame, board: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Keep the latest value of every reading at each site in the folder ``board``; ``read_board`` reads it at any time."""
+    keep = ("topic", "partition", "offset", "arrival")
+    latest = sites.current_conditions(job.enriched_stream(topic.arrival(records), keep=keep))
+    return job.run_batches(latest, replace_board(board), checkpoint, trigger, "complete", _cores(records))
+
+
+def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The board of current conditions after the whole topic has been streamed."""
+    work = run_dir(spark, "stream_current_conditions")
+    job.await_queries([keep_current_conditions(topic_stream(spark, data_dir), f"{work}/board", f"{work}/checkpoint")])
+    return read_board(spark, f"{work}/board")
