@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import hashing
-from sensorlake.llm.components import components
 from sensorlake.llm.scratch import Scratch, texts
+from sensorlake.operators.components import components
 from sensorlake.sources.tables import read_table
 
 #: Samples in a band, and bands. At a similarity of 0.8 a pair shares no band once in 300,000 times.
@@ -232,7 +232,7 @@ def link_near_duplicates(
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     )
     links = scratch.keep(_confirm(close, sets, percent), "links")
-    groups = components(links, scratch, "first")
+    groups = components(links, scratch.keep, "first")
 
     sizes = groups.groupBy("b").count().select(F.col("b").alias("group"), "count")
     placed = (
@@ -265,7 +265,7 @@ def link_near_duplicates(
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     )
     more = scratch.keep(_confirm(later, sets, percent), "more")
-    groups = components(groups.union(more), scratch, "all")
+    groups = components(groups.union(more), scratch.keep, "all")
 
     named = nodes.select("node", "least").join(groups.withColumnRenamed("a", "node"), "node", "left")
     named = named.select("node", "least", F.coalesce("b", "node").alias("group"))
