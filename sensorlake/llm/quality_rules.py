@@ -174,7 +174,7 @@ def _score(folder: str):
 
 def judge_quality(
     docs: DataFrame,
-    width: float = 12.0,
+    width: float = 3.0,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
@@ -186,7 +186,8 @@ def judge_quality(
     words, or with over half its words in three-word runs that it repeats. Others are kept while
     their mean log-perplexity lies in the band: the median of the language's prose, less ``width``
     times the distance down to its tenth percentile, and plus as many times the distance up to its
-    ninetieth. Every language has a model and a band of its own; rows without a language share one. A null or
+    ninetieth. Where perplexities spread normally, a ``width`` of 3 ends the band at about four standard
+    deviations. Every language has a model and a band of its own; rows without a language share one. A null or
     blank text has counts of 0 and fails. Repeated rows are judged alike; other columns are ignored.
     """
     spark = docs.sparkSession

@@ -101,6 +101,17 @@ def test_random_characters_fall_out_of_the_band_in_any_script(spark):
     assert not found[100].base_failed and [i for i, r in found.items() if not r.kept] == [100]
 
 
+def test_a_largely_garbled_text_falls_out_of_the_band_of_slightly_garbled_ones(spark):
+    # Made-up texts: up to a fifth of the words are random letters, and three fifths of those of the last.
+    rng = random.Random(11)
+    words = "river plain nobody there anything weather market garden window letter morning village bridge".split()
+    noise = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6))
+    text = lambda share: " ".join(noise() if rng.random() < share else rng.choice(words) for _ in range(300))
+    rows = [(i, text(i / 1000), "en") for i in range(200)] + [(200, text(0.6), "en")]
+    found = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [r.doc_id for r in found.where("not kept and not base_failed").collect()] == [200]
+
+
 def test_every_language_has_its_own_band(spark):
     # Made-up languages of a few words each; one text of the last is in another's words.
     rng = random.Random(9)
