@@ -50,10 +50,12 @@ def with_status(enriched: DataFrame) -> DataFrame:
 
     (Column names are case-insensitive in Spark, so the computed label must not be called
     ``status`` next to the stored ``Status``.)
+
+    The label comes from a generator, so a filter on it reads its output. Spark would otherwise push the filter
+    down to the decoding and make the readings map anew for every threshold.
     """
-    return enriched.where(F.col("SensorType").isin(*SENSOR_TYPES)).withColumn(
-        "computed_status", sensor_status(text_readings=_text_readings(enriched))
-    )
+    status = sensor_status(text_readings=_text_readings(enriched)).alias("computed_status")
+    return enriched.where(F.col("SensorType").isin(*SENSOR_TYPES)).select("*", F.inline(F.array(F.struct(status))))
 
 
 def status_mismatch(enriched: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
