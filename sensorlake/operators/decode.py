@@ -21,6 +21,8 @@ Two modes:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -62,22 +64,25 @@ def _plain_name(name: Column) -> Column:
     return F.translate(name, ascii_uppercase + "_", ascii_lowercase)
 
 
-def _usual_names(doc: Column) -> dict[str, Column]:
-    """The parsed text with an outer object that has the required names, and whether any was spelled otherwise.
+def _usual_names(docs: DataFrame) -> DataFrame:
+    """Parsed texts whose outer object has the required names, and whether any was spelled otherwise.
 
     A missing name is filled from the one field whose plain name is the same; with several of them it stays missing.
+    Only objects that lack a name are taken apart, once each.
     """
-    outer = F.try_variant_get(doc, "$[0]", "map<string,variant>")
+    doc, outer = F.col("_doc"), F.col("_outer")
+    lacking = reduce(or_, (F.try_variant_get(doc, f"$[0].{name}", "variant").isNull() for name in ENVELOPE))
+    found = F.when(lacking, F.try_variant_get(doc, "$[0]", "map<string,variant>"))
+    docs = docs.select("*", F.inline(F.array(F.struct(found.alias("_outer")))))
 
     def field(name: str) -> Column:
         alike = F.filter(F.map_keys(outer), lambda key: _plain_name(key) == name.lower())
-        found = F.when(F.map_contains_key(outer, name), F.lit(name)).when(F.size(alike) == 1, F.try_element_at(alike, F.lit(1)))
-        return F.try_element_at(outer, found).alias(name)
+        usual = F.when(F.map_contains_key(outer, name), F.lit(name)).when(F.size(alike) == 1, F.try_element_at(alike, F.lit(1)))
+        return F.try_element_at(outer, usual).alias(name)
 
     parts = [F.to_variant_object(F.struct(*map(field, ENVELOPE))), *(F.try_variant_get(doc, f"$[{i}]", "variant") for i in (1, 2))]
-    lacking = ~F.forall(F.array(*map(F.lit, ENVELOPE)), lambda name: F.map_contains_key(outer, name))
     mended = F.to_variant_object(F.filter(F.array(*parts), lambda part: part.isNotNull()))
-    return {"_doc": mended, "renamed": F.coalesce(lacking, F.lit(False))}
+    return docs.withColumns({"_doc": F.when(outer.isNull(), doc).otherwise(mended), "renamed": outer.isNotNull()}).drop("_outer")
 
 
 def _fields(records: DataFrame, keep: tuple[str, ...], any_spelling: bool = False) -> DataFrame:
@@ -99,7 +104,7 @@ def _fields(records: DataFrame, keep: tuple[str, ...], any_spelling: bool = Fals
     docs = records.select(*keep, *raw, F.inline(F.array(F.struct(wrapped.alias("_doc"), mark.alias("_mark")))))
     doc = F.col("_doc")
     if any_spelling:
-        docs, keep = docs.withColumns(_usual_names(doc)), (*keep, "renamed")
+        docs, keep = _usual_names(docs), (*keep, "renamed")
     marked = F.try_variant_get(doc, "$[1]", "long") == F.col("_mark")
     single = F.coalesce(marked & F.try_variant_get(doc, "$[2]", "variant").isNull(), F.lit(False))
     parts = [single.alias("_single")]
@@ -109,9 +114,7 @@ def _fields(records: DataFrame, keep: tuple[str, ...], any_spelling: bool = Fals
         parts.append(F.try_variant_get(doc, f"$[0].{name}", "string").alias(name))
     for name in ENVELOPE_OBJECTS:
         parts.append(F.try_variant_get(doc, f"$[0].{name}", "map<string,string>").alias(f"_{name}"))
-    fields = docs.select(*keep, *raw, "_doc", F.inline(F.array(F.struct(*parts))))
-    checked = {f"_{name}": _numbers_beyond_doubles(F.col(f"_{name}"), doc, f"$[0].{name}") for name in ENVELOPE_OBJECTS}
-    return fields.withColumns(checked).drop("_doc")
+    return docs.select(*keep, *raw, "_doc", F.inline(F.array(F.struct(*parts))))
 
 
 def _envelope_ok() -> Column:
@@ -149,6 +152,7 @@ def decode_messages(
         raise ValueError(f"unknown decode mode {mode!r}; use 'typed' or 'strict'")
     keep = tuple(keep)
     accepted = _fields(records, keep, any_spelling).where(_envelope_ok())
+    accepted = accepted.withColumns({f"_{x}": _numbers_beyond_doubles(F.col(f"_{x}"), F.col("_doc"), f"$[0].{x}") for x in ENVELOPE_OBJECTS})
     keep = (*keep, "renamed") if any_spelling else keep
     readings, location = F.col("_Readings"), F.col("_Location")
 

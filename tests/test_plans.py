@@ -17,3 +17,8 @@ def _plan(df):
 def test_a_filter_on_the_status_does_not_make_the_readings_again(spark):
     rows = enrich.enrich_messages(decode.decode_messages(spark.createDataFrame([], RECORDS)))
     assert _plan(quality.status_mismatch(rows, keep=())).count("transform_values(") <= _plan(rows).count("transform_values(")
+
+
+def test_recovery_takes_an_object_apart_once(spark):
+    plan = _plan(recover_readings(spark.createDataFrame([], RECORDS)))
+    assert plan.count("$[0], MapType(StringType,VariantType") == 1
