@@ -9,7 +9,7 @@ from sensorlake.functions import time as event_time
 from sensorlake.operators import analytics, correlate, decode, dedupe, enrich, feed, incidents, quality, sites
 from sensorlake.session import run_dir
 from sensorlake.sources import topic
-from sensorlake.sources.tables import read_table, spread
+from sensorlake.sources.tables import deal, read_table, spread
 
 MESSAGES = "sensor_messages"
 KEYS = ("partition", "offset")
@@ -20,6 +20,11 @@ def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, MESSAGES))
 
 
+def dealt_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed topic records in partitions small enough to sort once decoded, copies of a record together."""
+    return deal(read_table(spark, data_dir, MESSAGES), dedupe.TOPIC_POSITION)
+
+
 def decoded(spark: SparkSession, data_dir: str, mode: str = "typed") -> DataFrame:
     return decode.decode_messages(topic_records(spark, data_dir), mode=mode, keep=KEYS)
 
@@ -189,7 +194,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def pollution_by_wind_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean PM2.5 at each site under each wind direction."""
-    return incidents.pollution_by_wind_direction(distinct_records(topic_records(spark, data_dir)))
+    return incidents.pollution_by_wind_direction(distinct_records(dealt_records(spark, data_dir)))
 
 
 def correct_sensor_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +204,7 @@ def correct_sensor_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = run_dir(spark, "correct_sensor_clocks")
     lag = F.unix_micros("arrival") - F.unix_micros("timestamp")
-    rows = distinct_records(topic_records(spark, data_dir)).where(F.col("timestamp").isNotNull())
+    rows = distinct_records(dealt_records(spark, data_dir)).where(F.col("timestamp").isNotNull())
     rows.select("topic", *KEYS, "SensorId", "timestamp", incidents.whole_hours(lag).alias("lag_hours")).write.parquet(f"{work}/rows")
     rows = spark.read.parquet(f"{work}/rows")
     incidents.clock_offsets(rows).write.parquet(f"{work}/offsets")
@@ -209,5 +214,5 @@ def correct_sensor_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_measuring_sites(spark: SparkSession, data_dir: str, metres: float = 150.0) -> DataFrame:
     """Reported positions with the measuring site that they belong to."""
-    rows = distinct_records(topic_records(spark, data_dir))
+    rows = distinct_records(dealt_records(spark, data_dir))
     return sites.find_measuring_sites(sites.reported_positions(rows), metres)

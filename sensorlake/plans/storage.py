@@ -191,7 +191,7 @@ def withdraw_readings(enriched: DataFrame, averages: DataFrame, sensor_id: str,
 def withdraw_sensor(spark: SparkSession, data_dir: str, sensor_id: str = "air_quality_0007") -> DataFrame:
     """Withdraw a faulty sensor from the enriched table and the window averages; the averages that change."""
     work = run_dir(spark, "withdraw_sensor")
-    messages.distinct_records(messages.topic_records(spark, data_dir)).write.parquet(f"{work}/enriched")
+    messages.distinct_records(messages.dealt_records(spark, data_dir)).write.parquet(f"{work}/enriched")
     enriched = spark.read.parquet(f"{work}/enriched")
     correlate.site_window_averages(correlate.windowed_sides(enriched)).write.parquet(f"{work}/averages")
     return withdraw_readings(enriched, spark.read.parquet(f"{work}/averages"), sensor_id, f"{work}/without")
@@ -219,7 +219,7 @@ def add_recovered(records: DataFrame, enriched: str, target: str) -> DataFrame:
 def recover_lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover readings whose field names or event times are written differently, into the enriched table."""
     work = run_dir(spark, "recover_lost_readings")
-    records = messages.topic_records(spark, data_dir)
+    records = messages.dealt_records(spark, data_dir)
     rows = messages.distinct_records(records).drop("arrival").withColumn("timed", F.col("timestamp").isNotNull())
     rows.write.partitionBy("timed").parquet(f"{work}/enriched")
     return add_recovered(records, f"{work}/enriched", f"{work}/recovery")

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.session import run_dir
 
+#: Rows that a task sorts, about: some 150 MB of decoded messages.
+ROWS_PER_TASK = 250_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -110,3 +115,14 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def deal(df: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Deal rows by the columns ``by`` into partitions of about ROWS_PER_TASK rows, one per core at least.
+
+    This is for stages that sort decoded messages. Messages compress so well that a file split of usual size holds
+    millions of them, and sorting these takes gigabytes in one task. A later grouping on ``by`` needs no
+    further shuffle. Counting the rows of a Parquet table reads only its footers.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, math.ceil(df.count() / ROWS_PER_TASK)), *by)

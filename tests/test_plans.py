@@ -22,3 +22,11 @@ def test_a_filter_on_the_status_does_not_make_the_readings_again(spark):
 def test_recovery_takes_an_object_apart_once(spark):
     plan = _plan(recover_readings(spark.createDataFrame([], RECORDS)))
     assert plan.count("$[0], MapType(StringType,VariantType") == 1
+
+
+def test_dealt_rows_fill_small_partitions_and_keep_copies_together(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 50)
+    rows = spark.range(2000).select((F.col("id") % 1000).alias("offset"))
+    dealt = tables.deal(rows, ("offset",)).groupBy("offset", F.spark_partition_id().alias("part")).count()
+    assert dealt.count() == 1000 and dealt.groupBy("part").agg(F.sum("count").alias("n")).agg(F.max("n")).first()[0] < 150
+    assert "Exchange" not in tables.deal(rows, ("offset",)).groupBy("offset").count()._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
