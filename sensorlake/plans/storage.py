@@ -91,7 +91,7 @@ def sql_over_outputs(spark: SparkSession, data_dir: str, sql: str = OUTPUTS_SUMM
 def write_enriched_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched rows partitioned by UTC event date; rows written per date."""
     target = f"{run_dir(spark, 'write_enriched_by_date')}/enriched"
-    rows = messages.enriched(spark, data_dir, keep=()).withColumn("event_date", utc_date("timestamp"))
+    rows = enrich.enrich_messages(decode.decode_messages(messages.dealt_records(spark, data_dir))).withColumn("event_date", utc_date("timestamp"))
     tables.write_partitioned_by_date(rows, target)
     return spark.read.parquet(target).groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
 
