@@ -16,8 +16,8 @@ from sensorlake.streaming import job
 
 POSITION = ("partition", "offset")
 
-#: Rows of a replayed file, about; a micro-batch has as many files as this takes.
-ROWS_PER_FILE = 1_000_000
+#: Rows of a replayed file, about; a micro-batch has as many files as this takes, and they are read in parallel.
+ROWS_PER_FILE = 100_000
 
 
 class LateRows(StreamingQueryListener):

@@ -30,3 +30,13 @@ def test_dealt_rows_fill_small_partitions_and_keep_copies_together(spark, monkey
     dealt = tables.deal(rows, ("offset",)).groupBy("offset", F.spark_partition_id().alias("part")).count()
     assert dealt.count() == 1000 and dealt.groupBy("part").agg(F.sum("count").alias("n")).agg(F.max("n")).first()[0] < 150
     assert "Exchange" not in tables.deal(rows, ("offset",)).groupBy("offset").count()._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
+
+
+def test_a_busy_hour_is_replayed_from_several_files(spark, scratch):
+    at = F.timestamp_seconds(1_780_272_000 + F.col("id") % 3600)
+    rows = spark.range(300_000).select(
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), at.alias("arrival"), at.alias("timestamp"),
+        F.lit("weather").alias("SensorType"), F.lit(1.0).alias("lat"), F.lit(2.0).alias("lon"),
+    )
+    assert late.late_readings(rows, scratch, partitions=2).count() == 0
+    assert len(spark.read.parquet(f"{scratch}/by_arrival").inputFiles()) == 3
