@@ -100,7 +100,7 @@ def merge_into_enriched_archive(spark: SparkSession, data_dir: str) -> DataFrame
     """Upsert the decoded readings into the stored enriched table and return the rewritten table."""
     records = topic.arrival(messages.topic_records(spark, data_dir))
     keep = ("partition", "offset", "arrival")
-    source = enrich.enrich_messages(decode.decode_messages(records, keep=keep), keep=keep)
+    source = enrich.enrich_messages(decode.decode_messages(records, keep=keep), keep=keep).drop("TextReadings")
     work = run_dir(spark, "merge_into_enriched_archive")
     # The merge reads its source three times; a written table spares decoding it each time.
     source.write.parquet(f"{work}/decoded")
