@@ -14,7 +14,7 @@ from sensorlake.operators import correlate, decode, dedupe, enrich, export, reco
 from sensorlake.plans import archive, messages
 from sensorlake.session import run_dir
 from sensorlake.sources import tables, topic
-from sensorlake.sources.tables import spread, table_path
+from sensorlake.sources.tables import deal, table_path
 
 # A summary an analyst might run over both stored tables.
 OUTPUTS_SUMMARY_SQL = """
@@ -148,7 +148,7 @@ def load_records(records: DataFrame, landed: DataFrame, loads: list[str], target
     """
     spark = records.sparkSession
     position = list(dedupe.TOPIC_POSITION)
-    fresh = messages.distinct_records(spread(records)).join(landed.select(*position), position, "left_anti")
+    fresh = messages.distinct_records(deal(records, dedupe.TOPIC_POSITION)).join(landed.select(*position), position, "left_anti")
     correlate.window_totals(correlate.windowed_sides(fresh)).withColumn("date", utc_date("window.start")).write.parquet(f"{target}/new")
     new = spark.read.parquet(f"{target}/new")
     dates = [row["date"] for row in new.select("date").distinct().collect()]
