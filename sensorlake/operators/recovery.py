@@ -26,6 +26,15 @@ def recover_readings(records: DataFrame) -> DataFrame:
     return timed.where(F.col("timestamp").isNotNull()).select(*RECOVERED).dropDuplicates(list(TOPIC_POSITION))
 
 
+def not_timed(records: DataFrame, timed: DataFrame) -> DataFrame:
+    """The topic ``records`` without a row in ``timed``, the enriched rows made of them that have an event time.
+
+    Only these can need recovery, and they are few: comparing positions spares parsing all the others again.
+    """
+    position = list(TOPIC_POSITION)
+    return records.join(timed.select(*position), position, "left_anti")
+
+
 def not_among(rows: DataFrame, table: DataFrame) -> DataFrame:
     """The ``rows`` whose topic position ``table`` doesn't hold.
 

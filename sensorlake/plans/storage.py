@@ -222,7 +222,8 @@ def recover_lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     records = messages.dealt_records(spark, data_dir)
     rows = messages.distinct_records(records).drop("arrival").withColumn("timed", F.col("timestamp").isNotNull())
     rows.write.partitionBy("timed").parquet(f"{work}/enriched")
-    return add_recovered(records, f"{work}/enriched", f"{work}/recovery")
+    timed = spark.read.schema(rows.schema).parquet(f"{work}/enriched").where("timed")
+    return add_recovered(recovery.not_timed(records, timed), f"{work}/enriched", f"{work}/recovery")
 
 
 def publish_messages(spark: SparkSession, data_dir: str, brokers: str | None = None, topic_name: str = topic.DEFAULT_TOPIC) -> DataFrame:

@@ -92,6 +92,25 @@ def test_recovered_readings_are_added_once(spark, data_root, scratch):
     assert left.join(stored, ["topic", "partition", "offset"]).count() == 0
 
 
+def test_only_records_without_a_timed_row_are_parsed_again(spark, data_root, monkeypatch):
+    parsed, recover = [], recovery.recover_readings
+    monkeypatch.setattr(recovery, "recover_readings", lambda records: parsed.append(records) or recover(records))
+    data_dir = f"{data_root}/sf0.001"
+    storage.recover_lost_readings(spark, data_dir)
+    records = messages.topic_records(spark, data_dir)
+    position = ["topic", "partition", "offset"]
+    timed = messages.distinct_records(records).where(F.col("timestamp").isNotNull()).select(*position)
+    assert 0 < parsed[0].count() == records.join(timed, position, "left_anti").count() < records.count() / 2
+
+
+def test_records_without_a_position_or_in_copies_are_not_taken_for_timed(spark):
+    position = "topic string, partition int, offset long"
+    records = spark.createDataFrame([("t", 0, 1), ("t", 0, 2), ("t", 0, 2), ("t", None, 1), (None, 0, 1)], position)
+    timed = spark.createDataFrame([("t", 0, 1), ("t", None, 1), (None, 0, 1)], position)
+    left = [tuple(r) for r in recovery.not_timed(records, timed).select("topic", "partition", "offset").collect()]
+    assert sorted(left, key=str) == [("t", 0, 2), ("t", 0, 2), ("t", None, 1), (None, 0, 1)]
+
+
 @pytest.mark.parametrize("sensor", ["air_quality_0007", "nobody"])
 def test_withdrawing_a_sensor_equals_computing_without_it(spark, data_root, scratch, sensor):
     averages = lambda rows: correlate.site_window_averages(correlate.windowed_sides(rows))
