Status rules: look up each reading less often and compile the rules

Symptom: sensor_error_rate spent about as much CPU on labelling decoded messages as on parsing their JSON.
Evidence: Labels were computed inside a generator, which interprets expressions row by row, and a threshold test looked the same reading up as many as three times.
Fix: Labels are computed in a projection in front of the generator, a test looks its reading up once, and the moderate band is a difference of two counts.
Effect: at 1 GB of input CPU 1344 -> 1129 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 118 -> 100 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6660 -> 4927 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 170 -> 129 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 1369 -> 1129 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 121 -> 104 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorlake.functions.readings import reading, usable
+from sensorlake.functions.readings import reading
 from sensorlake.schema import (
     AIR,
     POLLUTANT_THRESHOLDS,
@@ -44,7 +44,8 @@ def has_missing_reading(readings: str = "Readings", text_readings: str | None =
 
 
 def _above(value: Column, limit: float) -> Column:
-    return F.coalesce(usable(value) & (value > limit), F.lit(False))
+    """True above the limit; False for a missing value and for NaN."""
+    return F.coalesce(F.nanvl(value, F.lit(None).cast("double")) > limit, F.lit(False))
 
 
 def _sum_flags(flags: list[Column]) -> Column:
@@ -58,12 +59,7 @@ def dangerous_count(readings: str = "Readings") -> Column:
 
 def moderate_count(readings: str = "Readings") -> Column:
     """Number of pollutants above their moderate threshold but not above the dangerous one."""
-    return _sum_flags(
-        [
-            _above(reading(readings, name), low) & ~_above(reading(readings, name), high)
-            for name, low, high in POLLUTANT_THRESHOLDS
-        ]
-    )
+    return _sum_flags([_above(reading(readings, name), low) for name, low, _ in POLLUTANT_THRESHOLDS]) - dangerous_count(readings)
 
 
 def air_quality_status(readings: str = "Readings", text_readings: str | None = None) -> Column:

@@ -51,11 +51,13 @@ def with_status(enriched: DataFrame) -> DataFrame:
     (Column names are case-insensitive in Spark, so the computed label must not be called
     ``status`` next to the stored ``Status``.)
 
-    The label comes from a generator, so a filter on it reads its output. Spark would otherwise push the filter
-    down to the decoding and make the readings map anew for every threshold.
+    The label comes out of a generator, so a filter on it reads its output. Spark would otherwise push the filter
+    down to the decoding and make the readings map anew for every threshold. It is computed in front of the
+    generator, which would interpret the rules for each row instead of compiling them.
     """
-    status = sensor_status(text_readings=_text_readings(enriched)).alias("computed_status")
-    return enriched.where(F.col("SensorType").isin(*SENSOR_TYPES)).select("*", F.inline(F.array(F.struct(status))))
+    known = enriched.where(F.col("SensorType").isin(*SENSOR_TYPES))
+    labelled = known.withColumn("_status", sensor_status(text_readings=_text_readings(enriched)))
+    return labelled.select("*", F.inline(F.array(F.struct(F.col("_status").alias("computed_status"))))).drop("_status")
 
 
 def status_mismatch(enriched: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

@@ -19,6 +19,13 @@ def test_a_filter_on_the_status_does_not_make_the_readings_again(spark):
     assert _plan(quality.status_mismatch(rows, keep=())).count("transform_values(") <= _plan(rows).count("transform_values(")
 
 
+def test_status_rules_are_compiled_and_look_up_few_readings(spark):
+    rows = spark.createDataFrame([], "SensorType string, Readings map<string,double>, Location map<string,double>")
+    plan = _plan(quality.with_status(rows))
+    assert plan.count("PM2_5") <= 6
+    assert not any("PM2_5" in line for line in plan.splitlines() if "Generate inline" in line)
+
+
 def test_recovery_takes_an_object_apart_once(spark):
     plan = _plan(recover_readings(spark.createDataFrame([], RECORDS)))
     assert plan.count("$[0], MapType(StringType,VariantType") == 1

@@ -127,3 +127,11 @@ def _python_status(rec):
         _usable(readings.get("temperature")) and readings["temperature"] > 32.2
     )
     return "WARNING" if outside and hot else "OK"
+
+
+def test_counts_leave_out_missing_values_and_nan(spark):
+    nan, infinity = float("nan"), float("inf")
+    rows = [({"PM2_5": nan, "PM10": None, "ozone": infinity, "CO": 35.0, "NO2": 50.0},), ({},), (None,), ({"PM2_5": 60.5, "ozone": 175.5},)]
+    counts = status.moderate_count().alias("m"), status.dangerous_count().alias("d")
+    got = spark.createDataFrame(rows, "Readings map<string,double>").select(*counts).collect()
+    assert [tuple(r) for r in got] == [(1, 1), (0, 0), (0, 0), (1, 1)]
