@@ -30,9 +30,10 @@ def not_timed(records: DataFrame, timed: DataFrame) -> DataFrame:
     """The topic ``records`` without a row in ``timed``, the enriched rows made of them that have an event time.
 
     Only these can need recovery, and they are few: comparing positions spares parsing all the others again.
+    Positions are many but small as files, so that Spark would send them all to every executor without the hint.
     """
     position = list(TOPIC_POSITION)
-    return records.join(timed.select(*position), position, "left_anti")
+    return records.join(timed.select(*position).hint("merge"), position, "left_anti")
 
 
 def not_among(rows: DataFrame, table: DataFrame) -> DataFrame:

@@ -107,7 +107,9 @@ def test_records_without_a_position_or_in_copies_are_not_taken_for_timed(spark):
     position = "topic string, partition int, offset long"
     records = spark.createDataFrame([("t", 0, 1), ("t", 0, 2), ("t", 0, 2), ("t", None, 1), (None, 0, 1)], position)
     timed = spark.createDataFrame([("t", 0, 1), ("t", None, 1), (None, 0, 1)], position)
-    left = [tuple(r) for r in recovery.not_timed(records, timed).select("topic", "partition", "offset").collect()]
+    rows = recovery.not_timed(records, timed).select("topic", "partition", "offset")
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+    left = [tuple(r) for r in rows.collect()]
     assert sorted(left, key=str) == [("t", 0, 2), ("t", 0, 2), ("t", None, 1), (None, 0, 1)]
 
 
